@@ -12,7 +12,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from vendora.functions import half_up_div, month_label, parse_decimal, parse_iso_date, parse_whole
+from vendora.functions import half_up_div, is_blank, month_label, parse_decimal, parse_iso_date, parse_whole
 from vendora.operators.dedupe import latest_by
 from vendora.operators.joins import lookup_join
 
@@ -109,17 +109,22 @@ def impute_sale_price(sales: DataFrame, products: DataFrame, hot_keys: list | No
     )
 
 
-def sales_processed(sales: DataFrame, products: DataFrame, run_ts=None,
-                    hot_keys: list | None = None) -> DataFrame:
-    """Cleaned current sales: typed, prices and quantities filled, revenue and sale month.
+def product_costs(products: DataFrame) -> DataFrame:
+    """(product_id, product_cost): each distinct product's imputed cost, the price-fill lookup."""
+    return impute_cost_by_category(products).select(
+        "product_id", F.col("imputed_cost").alias("product_cost"))
+
 
-    Sales of products missing from the catalog are kept (their price falls back to 0).
+def clean_sales(sales: DataFrame, costs: DataFrame, run_ts=None, hot_keys: list | None = None) -> DataFrame:
+    """Latest version of each sale in ``sales``, typed, with prices and quantities filled.
+
+    ``costs`` is ``product_costs(products)``.  A missing price is the product's imputed
+    cost × 1.3 (exact product_id match), else 0; a missing quantity is 0.  Sales of
+    products missing from the catalog are kept.
     """
     current = conform_sales_types(latest_sales(sales))
-    costs = impute_cost_by_category(products).select(
-        "product_id", F.col("imputed_cost").alias("_cost"))
     joined = lookup_join(current, costs, "product_id", hot_keys)
-    price = F.coalesce("sale_price", price_from_cost("_cost"),
+    price = F.coalesce("sale_price", price_from_cost("product_cost"),
                        F.lit(Decimal("0.00")).cast("decimal(10,2)"))
     quantity = F.coalesce("quantity", F.lit(0))
     return (joined
@@ -133,6 +138,12 @@ def sales_processed(sales: DataFrame, products: DataFrame, run_ts=None,
             ))
 
 
+def sales_processed(sales: DataFrame, products: DataFrame, run_ts=None,
+                    hot_keys: list | None = None) -> DataFrame:
+    """Cleaned current sales: typed, prices and quantities filled, revenue and sale month."""
+    return clean_sales(sales, product_costs(products), run_ts, hot_keys)
+
+
 def sales_rollup(processed_sales: DataFrame) -> DataFrame:
     """Per product code of the cleaned sales: number of sales, units, price sum and mean price.
 
@@ -208,3 +219,20 @@ def product_markup(processed_products: DataFrame) -> DataFrame:
         markup("avg_sale_price").alias("markup_pct"),
         markup("list_price").alias("list_markup_pct"),
     )
+
+
+def quarantine_bad_sales(sales: DataFrame) -> DataFrame:
+    """Current sales with at least one present but unreadable quantity, price or date text.
+
+    Missing values (NULL, empty or white space only) are not bad; the raw texts are kept.
+    """
+    def present(c: str) -> Column:
+        return F.col(c).isNotNull() & ~is_blank(c)
+
+    bad_q = present("quantity") & parse_whole("quantity").isNull()
+    bad_p = present("sale_price") & parse_decimal("sale_price").isNull()
+    bad_d = present("sale_date") & parse_iso_date("sale_date").isNull()
+    flagged = latest_sales(sales).select(
+        "sale_id", "quantity", "sale_price", "sale_date",
+        bad_q.alias("bad_quantity"), bad_p.alias("bad_price"), bad_d.alias("bad_date"))
+    return flagged.where(F.col("bad_quantity") | F.col("bad_price") | F.col("bad_date"))
