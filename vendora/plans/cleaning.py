@@ -115,14 +115,16 @@ def product_costs(products: DataFrame) -> DataFrame:
         "product_id", F.col("imputed_cost").alias("product_cost"))
 
 
-def clean_sales(sales: DataFrame, costs: DataFrame, run_ts=None, hot_keys: list | None = None) -> DataFrame:
+def clean_sales(sales: DataFrame, costs: DataFrame, run_ts=None, hot_keys: list | None = None,
+                latest_only: bool = True) -> DataFrame:
     """Latest version of each sale in ``sales``, typed, with prices and quantities filled.
 
     ``costs`` is ``product_costs(products)``.  A missing price is the product's imputed
     cost × 1.3 (exact product_id match), else 0; a missing quantity is 0.  Sales of
-    products missing from the catalog are kept.
+    products missing from the catalog are kept.  ``latest_only=False`` cleans every row
+    as it is, for stores that keep all versions and pick the newest when read.
     """
-    current = conform_sales_types(latest_sales(sales))
+    current = conform_sales_types(latest_sales(sales) if latest_only else sales)
     joined = lookup_join(current, costs, "product_id", hot_keys)
     price = F.coalesce("sale_price", price_from_cost("product_cost"),
                        F.lit(Decimal("0.00")).cast("decimal(10,2)"))

@@ -7,11 +7,20 @@ make an output location; see ``vendora.plans.sinks`` and ``vendora.streaming``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+import logging
 
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from vendora import schemas
 from vendora.operators.joins import heavy_keys
-from vendora.plans import cleaning, reports
+from vendora.plans import checks, cleaning, estimates, orders, regional, reports, sinks, staff
+from vendora.session import work_dir
 from vendora.sources.feeds import FeedFolder
+from vendora.sources.warehouse import Warehouse
+from vendora.streaming import sales as streaming
+
+log = logging.getLogger(__name__)
 
 #: A product code holding at least this share of the sales rows is joined through a
 #: broadcast of its own catalog row instead of the shuffle (at most 1/share such codes).
@@ -75,16 +84,47 @@ def impute_sale_price(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.impute_sale_price(inputs.sales, inputs.products, inputs.hot_keys())
 
 
+def _scratch_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+    root = work_dir(spark, purpose)
+    return Warehouse(spark, root, database=f"vendora_{root.rstrip('/').rsplit('-', 1)[-1]}")
+
+
+def _load_and_read(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    wh = _scratch_warehouse(spark, name)
+    wh.refresh(name, df, schemas.WAREHOUSE_TABLES[name])
+    return wh.table(name)
+
+
+def report_repeated_products(products: DataFrame) -> int:
+    """Log the product codes the feed repeats (one row is kept per code); returns their number."""
+    dup = checks.check_primary_key_products(products)
+    row = dup.agg(F.count(F.lit(1)).alias("keys"),
+                  F.coalesce(F.sum(F.when(F.col("distinct_rows") > 1, 1).otherwise(0)), F.lit(0))
+                  .alias("conflicting")).first()
+    if row.keys:
+        log.warning("products feed repeats %d product codes (%d with differing rows); one row is kept per code",
+                    row.keys, row.conflicting)
+    return int(row.keys)
+
+
 def sales_processed(spark: SparkSession, folder: str) -> DataFrame:
-    return SalesInputs(spark, folder).sales_processed()
+    """Clean the sales and write them as table sales_processed; returns the table."""
+    inputs = SalesInputs(spark, folder, sinks.now_utc())
+    return _load_and_read(spark, "sales_processed", inputs.sales_processed())
 
 
 def products_processed(spark: SparkSession, folder: str) -> DataFrame:
-    return SalesInputs(spark, folder).products_processed()
+    """Report repeated product codes, clean the products with their sales totals and write
+    them as table products_processed; returns the table."""
+    inputs = SalesInputs(spark, folder, sinks.now_utc())
+    report_repeated_products(inputs.products)
+    return _load_and_read(spark, "products_processed", inputs.products_processed())
 
 
 def sales_report(spark: SparkSession, folder: str) -> DataFrame:
-    return SalesInputs(spark, folder).sales_report()
+    """Build the per-sale report and write it as table sales_report; returns the table."""
+    inputs = SalesInputs(spark, folder, sinks.now_utc())
+    return _load_and_read(spark, "sales_report", inputs.sales_report())
 
 
 def sales_with_product_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,3 +220,243 @@ def report_summary(spark: SparkSession, folder: str) -> DataFrame:
         reports.top_channel(inputs.sales_processed()),
         reports.avg_markup_by_category(inputs.product_markup()),
     )
+
+
+
+# ---------------------------------------------------------------- data-quality checks
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = FeedFolder(spark, folder)
+    return checks.feed_null_profile(feeds.products(), feeds.sales())
+
+
+def check_primary_key_products(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_primary_key_products(FeedFolder(spark, folder).products())
+
+
+def check_primary_key_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_primary_key_sales(FeedFolder(spark, folder).sales())
+
+
+def check_primary_key_order_details(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_primary_key_order_details(FeedFolder(spark, folder).order_details())
+
+
+def check_foreign_key_sales_products(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = FeedFolder(spark, folder)
+    return checks.check_foreign_key_sales_products(feeds.sales(), feeds.products())
+
+
+def check_foreign_key_order_details(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = FeedFolder(spark, folder)
+    return checks.check_foreign_key_order_details(feeds.order_details(), feeds.shop_orders(), feeds.products())
+
+
+def check_foreign_key_employees(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_foreign_key_employees(FeedFolder(spark, folder).employees())
+
+
+def check_foreign_key_products_categories(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = FeedFolder(spark, folder)
+    return checks.check_foreign_key_products_categories(feeds.products(), feeds.categories())
+
+
+def check_column_rules_products(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_column_rules_products(FeedFolder(spark, folder).products())
+
+
+def check_column_rules_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_column_rules_categories(FeedFolder(spark, folder).categories())
+
+
+def check_column_rules_order_details(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_column_rules_order_details(FeedFolder(spark, folder).order_details())
+
+
+def quarantine_bad_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the current sales with unreadable fields to table quarantined_sales; returns it."""
+    wh = _scratch_warehouse(spark, "quarantine")
+    return sinks.quarantine_job(FeedFolder(spark, folder).sales(), wh)
+
+
+# ---------------------------------------------------------------- store orders and staff
+
+def order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = FeedFolder(spark, folder)
+    return orders.order_totals(feeds.shop_orders(), feeds.order_details())
+
+
+def late_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.late_shipments(FeedFolder(spark, folder).shop_orders())
+
+
+def employee_sales_performance(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = FeedFolder(spark, folder)
+    return orders.employee_sales_performance(feeds.employees(), feeds.shop_orders(), feeds.order_details())
+
+
+def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = FeedFolder(spark, folder)
+    return orders.customer_order_summary(feeds.shop_orders(), feeds.order_details())
+
+
+def revenue_by_ship_country_month(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = FeedFolder(spark, folder)
+    return orders.revenue_by_ship_country_month(feeds.shop_orders(), feeds.order_details())
+
+
+def freight_by_shipper_month(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.freight_by_shipper_month(FeedFolder(spark, folder).shop_orders())
+
+
+def employee_hierarchy_levels(spark: SparkSession, folder: str) -> DataFrame:
+    return staff.employee_hierarchy_levels(FeedFolder(spark, folder).employees())
+
+
+def employee_subordinate_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return staff.employee_subordinate_counts(FeedFolder(spark, folder).employees())
+
+
+def manager_rollup_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = FeedFolder(spark, folder)
+    return staff.manager_rollup_revenue(feeds.employees(), feeds.shop_orders(), feeds.order_details())
+
+
+# ---------------------------------------------------------------- regional feed
+
+def _regional_clean(spark: SparkSession, folder: str) -> DataFrame:
+    return regional.clean_regional_sales(FeedFolder(spark, folder).regional_sales())
+
+
+def regional_revenue_by_region_month(spark: SparkSession, folder: str) -> DataFrame:
+    return regional.regional_revenue_by_region_month(_regional_clean(spark, folder))
+
+
+def regional_best_seller_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return regional.regional_best_seller_by_region(_regional_clean(spark, folder))
+
+
+def regional_sales_etl(spark: SparkSession, folder: str) -> DataFrame:
+    """The regional daily job: load the cleaned feed as a table and report revenue per region."""
+    wh = _scratch_warehouse(spark, "regional")
+    return sinks.regional_sales_etl(spark, FeedFolder(spark, folder).path("regional_sales"), wh)
+
+
+# ---------------------------------------------------------------- approximate reports
+
+def approx_distinct_products_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_distinct_products_by_month(SalesInputs(spark, folder).sales_processed())
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_distinct_customers_by_month(FeedFolder(spark, folder).shop_orders())
+
+
+def approx_median_sale_price_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = SalesInputs(spark, folder)
+    priced = cleaning.impute_sale_price(inputs.sales, inputs.products, inputs.hot_keys())
+    return estimates.approx_median_sale_price_by_category(priced, inputs.products_processed())
+
+
+def approx_heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.heavy_hitter_products(SalesInputs(spark, folder).sales_processed())
+
+
+# ---------------------------------------------------------------- staging, loads and exports
+
+def extract_products(spark: SparkSession, folder: str) -> DataFrame:
+    return sinks.extract_products(spark, folder, work_dir(spark, "stage"))
+
+
+def extract_product_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return sinks.extract_product_sales(spark, folder, work_dir(spark, "stage"))
+
+
+def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    return sinks.load_warehouse(spark, folder, work_dir(spark, "warehouse"))
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return sinks.load_reconciliation(spark, folder, work_dir(spark, "warehouse"))
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return sinks.full_refresh(spark, folder, work_dir(spark, "daily"))
+
+
+def low_performers(spark: SparkSession, folder: str) -> DataFrame:
+    """Products with fewer than two sales, logged as an alert and saved as table low_performers."""
+    inputs = SalesInputs(spark, folder)
+    return sinks.low_performers_job(spark, inputs.products, inputs.sales_processed(),
+                                    _scratch_warehouse(spark, "low_performers"))
+
+
+def export_category_report(spark: SparkSession, folder: str) -> DataFrame:
+    return sinks.export_category_report(spark, SalesInputs(spark, folder).sales_report(),
+                                        work_dir(spark, "export") + "/category_report")
+
+
+def export_sales_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    return sinks.export_sales_partitioned(SalesInputs(spark, folder).sales_processed(),
+                                          work_dir(spark, "export") + "/sales_by_month")
+
+
+def merge_sales_corrections(spark: SparkSession, folder: str,
+                            cutoff: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
+    """Store the sales landed before ``cutoff`` and upsert everything landed later."""
+    feeds = FeedFolder(spark, folder)
+    return sinks.merge_sales_corrections(spark, feeds.products(), feeds.sales(),
+                                         work_dir(spark, "merge") + "/sales", cutoff)
+
+
+def incremental_daily_load(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = FeedFolder(spark, folder)
+    return sinks.incremental_daily_load(spark, feeds.products(), feeds.sales(), work_dir(spark, "incremental"))
+
+
+def jdbc_sales_report_roundtrip(spark: SparkSession, folder: str, url: str | None = None,
+                                properties: dict | None = None) -> DataFrame:
+    """Write the sales report to a database table and read it back in parallel ranges.
+
+    Without ``url`` the embedded Derby database bundled with Spark is used, in memory;
+    it lives inside the driver JVM, so this default only suits a local session.
+    """
+    if url is None:
+        name = work_dir(spark, "jdbc").rstrip("/").rsplit("-", 1)[-1]
+        url = f"jdbc:derby:memory:vendora_{name};create=true"
+        properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    report = SalesInputs(spark, folder).sales_report()
+    return sinks.jdbc_sales_report_roundtrip(report, url, "SALES_REPORT", properties=properties)
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_setup(spark: SparkSession, folder: str):
+    feeds = FeedFolder(spark, folder)
+    costs = cleaning.product_costs(feeds.products()).checkpoint()
+    return feeds.path("product_sales"), costs
+
+
+def streaming_sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    sales_path, costs = _stream_setup(spark, folder)
+    root = work_dir(spark, "stream-ingest")
+    store = streaming.ingest_latest_sales(spark, sales_path, costs, f"{root}/sales", f"{root}/checkpoint")
+    return store.drop("processed_at")
+
+
+def streaming_revenue_by_channel_day(spark: SparkSession, folder: str) -> DataFrame:
+    sales_path, costs = _stream_setup(spark, folder)
+    totals = streaming.stream_revenue_by_day_channel(spark, sales_path, costs, work_dir(spark, "stream-revenue"))
+    return streaming.revenue_report(totals)
+
+
+def windowed_revenue_with_lateness(spark: SparkSession, folder: str, allowed_days: int = 3) -> DataFrame:
+    sales_path, costs = _stream_setup(spark, folder)
+    totals = streaming.stream_revenue_by_day_channel(spark, sales_path, costs, work_dir(spark, "stream-late"),
+                                                     accept=streaming.accepted_within(allowed_days))
+    return streaming.revenue_report(totals)
+
+
+def streaming_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return streaming.stream_landing_counts(spark, FeedFolder(spark, folder).path("product_sales"),
+                                           work_dir(spark, "stream-landing"))

@@ -10,11 +10,13 @@ reconciliation yields exactly the rows that were loaded.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from vendora import schemas
+from vendora.operators.dedupe import latest_by
 from vendora.operators.quality import multiset_difference
 from vendora.operators.upsert import read_store, upsert_latest
 from vendora.plans import checks, cleaning, regional, reports
@@ -259,48 +261,102 @@ BATCH_LOG_SCHEMA = T.StructType([T.StructField("landing_date", T.DateType()),
 
 
 def committed_days(spark: SparkSession, log_path: str) -> DataFrame:
-    try:
-        return read_table(spark, log_path).select(*[f.name for f in BATCH_LOG_SCHEMA.fields])
-    except FileNotFoundError:
+    """The batch log: one JSON record file per committed landing day."""
+    if not _exists(spark, log_path):
         return spark.createDataFrame([], BATCH_LOG_SCHEMA)
+    return (spark.read.schema(BATCH_LOG_SCHEMA).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+            .json(log_path).select(*[f.name for f in BATCH_LOG_SCHEMA.fields]))
+
+
+def _record_day(spark: SparkSession, log_path: str, day: dt.date, rows: int) -> None:
+    """Commit one day to the batch log: write its record under a hidden name, then rename it.
+
+    The rename is the commit, so a stop leaves either no record or a whole one.  The
+    record is one short line written through the cluster file system from the driver.
+    """
+    line = json.dumps({"landing_date": day.isoformat(), "rows_landed": rows,
+                       "committed_at": now_utc().strftime("%Y-%m-%dT%H:%M:%S.%f")})
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    final = jvm.org.apache.hadoop.fs.Path(f"{log_path}/{day.isoformat()}.json")
+    temp = jvm.org.apache.hadoop.fs.Path(f"{log_path}/_{day.isoformat()}.json.tmp")
+    fs = final.getFileSystem(conf)
+    out = fs.create(temp, True)
+    out.write(bytearray((line + "\n").encode("utf-8")))
+    out.close()
+    if fs.exists(final):
+        fs.delete(final, False)
+    if not fs.rename(temp, final):
+        raise OSError(f"could not commit batch record {final}")
+
+
+def stage_by_landing_day(sales: DataFrame, stage_path: str) -> None:
+    """Write the feed once, split into one folder per landing day (UTC date of extracted_at).
+
+    Every later batch then reads only its own day's folder (partition pruning), so the
+    whole load reads the feed once instead of once per day.
+    """
+    (sales.withColumn("landing_date", F.to_date("extracted_at"))
+        .repartition("landing_date")
+        .write.mode("overwrite").partitionBy("landing_date").parquet(stage_path))
+
+
+def incremental_sales_table(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The merged sales table of an incremental load: the newest version of every sale over
+    all committed days' batches (merge on read)."""
+    versions = read_store(spark, f"{root}/versions", schema)
+    return latest_by(versions.drop("landing_date"), SALES_KEY, SALES_VERSION)
 
 
 def incremental_daily_load(spark: SparkSession, products: DataFrame, sales: DataFrame, root: str,
                            run_ts=None, max_days: int | None = None) -> DataFrame:
-    """Load the sales one landing day (UTC date of extracted_at) at a time, in date order.
-
-    Each day's rows are cleaned, upserted into ``root/sales`` by sale_id (newest version
-    wins) and then recorded in ``root/batch_log``.  A restarted run skips the recorded
-    days, so no day is applied twice; a day that stopped between its upsert and its
-    record is applied again, which the idempotent upsert makes harmless.  ``max_days``
-    stops after that many days (to resume later).  Returns the batch log.
+    """Load the sales one landing day at a time, in date order, with a record of committed days.
+
+    The feed is first staged by landing day (``root/stage``).  Each day's rows are cleaned
+    and written as that day's folder of the versions store (``root/versions``), replacing
+    any earlier attempt of the same day; then the day's record is committed to
+    ``root/batch_log``.  The sales table merges by sale_id on
+    read (``incremental_sales_table``): per sale the newest extracted_at wins, so a day's
+    corrections supersede earlier days' versions.  Each day costs only its own rows,
+    whatever the size of the table already loaded.
+
+    A restarted run skips the recorded days, so no day is applied twice; a day that
+    stopped between its write and its record is written again, which replaces the same
+    folder.  ``max_days`` stops after that many days (to resume later).  Returns the log.
     """
     from pyspark.sql import Observation
     run_ts = run_ts or now_utc()
-    log_path, store_path = f"{root}/batch_log", f"{root}/sales"
-    costs = cleaning.product_costs(products).checkpoint()
-    landing = F.to_date("extracted_at")
+    log_path, versions_path, stage_path = f"{root}/batch_log", f"{root}/versions", f"{root}/stage"
     done = {r[0] for r in committed_days(spark, log_path).select("landing_date").collect()}
+    if not _exists(spark, f"{stage_path}/_SUCCESS"):
+        stage_by_landing_day(sales, stage_path)
+    staged = spark.read.parquet(stage_path)
+    costs = cleaning.product_costs(products).checkpoint()
     # One row per landing day: a few hundred per year, independent of the data volume.
-    days = [r[0] for r in sales.select(landing.alias("d")).distinct().orderBy("d").collect()]
+    days = [r[0] for r in staged.select("landing_date").distinct().orderBy("landing_date").collect()]
     applied = 0
     for day in days:
         if day in done:
             continue
         if max_days is not None and applied >= max_days:
             break
-        start = dt.datetime.combine(day, dt.time())
-        batch = sales.where((F.col("extracted_at") >= F.lit(start))
-                            & (F.col("extracted_at") < F.lit(start + dt.timedelta(days=1))))
         obs = Observation(f"landed_{day.isoformat()}")
-        batch = batch.observe(obs, F.count(F.lit(1)).alias("rows"))
-        upsert_latest(spark, store_path, cleaning.clean_sales(batch, costs, run_ts), SALES_KEY, SALES_VERSION)
-        entry = spark.createDataFrame([(day, int(obs.get["rows"]), now_utc())], BATCH_LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(log_path)
+        batch = (staged.where(F.col("landing_date") == F.lit(day)).drop("landing_date")
+                 .observe(obs, F.count(F.lit(1)).alias("rows")))
+        # Every row is kept as a version (no shuffle): the newest per sale wins on read.
+        cleaned = cleaning.clean_sales(batch, costs, run_ts, latest_only=False)
+        cleaned.write.mode("overwrite").parquet(f"{versions_path}/landing_date={day.isoformat()}")
+        _record_day(spark, log_path, day, int(obs.get["rows"]))
         applied += 1
     return committed_days(spark, log_path).select("landing_date", "rows_landed")
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 # ---------------------------------------------------------------- external database
 
 def jdbc_sales_report_roundtrip(report: DataFrame, url: str, table: str, partitions: int = 4,
