@@ -303,26 +303,36 @@ def stage_by_landing_day(sales: DataFrame, stage_path: str) -> None:
 
 def incremental_sales_table(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """The merged sales table of an incremental load: the newest version of every sale over
-    all committed days' batches (merge on read)."""
-    versions = read_store(spark, f"{root}/versions", schema)
-    return latest_by(versions.drop("landing_date"), SALES_KEY, SALES_VERSION)
+    the committed days' batches (merge on read).  A day written but not yet committed is
+    not visible."""
+    days = committed_days(spark, f"{root}/batch_log").select("landing_date")
+    try:
+        versions = read_table(spark, f"{root}/versions")
+    except FileNotFoundError:
+        return spark.createDataFrame([], schema)
+    visible = versions.join(F.broadcast(days), "landing_date", "left_semi")
+    return latest_by(visible.select(*[f.name for f in schema.fields]), SALES_KEY, SALES_VERSION)
 
 
 def incremental_daily_load(spark: SparkSession, products: DataFrame, sales: DataFrame, root: str,
-                           run_ts=None, max_days: int | None = None) -> DataFrame:
-    """Load the sales one landing day at a time, in date order, with a record of committed days.
-
-    The feed is first staged by landing day (``root/stage``).  Each day's rows are cleaned
-    and written as that day's folder of the versions store (``root/versions``), replacing
-    any earlier attempt of the same day; then the day's record is committed to
-    ``root/batch_log``.  The sales table merges by sale_id on
-    read (``incremental_sales_table``): per sale the newest extracted_at wins, so a day's
-    corrections supersede earlier days' versions.  Each day costs only its own rows,
+                           run_ts=None, max_days: int | None = None, days_per_job: int = 31) -> DataFrame:
+    """Load the sales one landing day (UTC date of extracted_at) at a time, in date order,
+    with a record of committed days.
+
+    The feed is first staged by landing day (``root/stage``), so every day is read from
+    its own folder.  Each day's rows are cleaned and written as that day's folder of the
+    versions store (``root/versions/landing_date=<day>``), replacing any earlier attempt
+    of the same day; then the day's record is committed to ``root/batch_log``, in date
+    order.  Readers see committed days only, and merge by sale_id on read
+    (``incremental_sales_table``): per sale the newest extracted_at wins, so a day's
+    corrections supersede earlier days' versions.  A day costs only its own rows,
     whatever the size of the table already loaded.
 
-    A restarted run skips the recorded days, so no day is applied twice; a day that
-    stopped between its write and its record is written again, which replaces the same
-    folder.  ``max_days`` stops after that many days (to resume later).  Returns the log.
+    To spare one Spark job per day, the folders of up to ``days_per_job`` consecutive
+    pending days are written by one job (each day still its own folder) before those
+    days are committed one by one.  A restarted run skips the committed days and rewrites
+    the others' folders, so no day is lost or applied twice.  ``max_days`` stops after
+    that many days (to resume later).  Returns the batch log.
     """
     from pyspark.sql import Observation
     run_ts = run_ts or now_utc()
@@ -334,20 +344,23 @@ def incremental_daily_load(spark: SparkSession, products: DataFrame, sales: Data
     costs = cleaning.product_costs(products).checkpoint()
     # One row per landing day: a few hundred per year, independent of the data volume.
     days = [r[0] for r in staged.select("landing_date").distinct().orderBy("landing_date").collect()]
-    applied = 0
-    for day in days:
-        if day in done:
-            continue
-        if max_days is not None and applied >= max_days:
-            break
-        obs = Observation(f"landed_{day.isoformat()}")
-        batch = (staged.where(F.col("landing_date") == F.lit(day)).drop("landing_date")
-                 .observe(obs, F.count(F.lit(1)).alias("rows")))
+    pending = [d for d in days if d not in done]
+    if max_days is not None:
+        pending = pending[:max_days]
+    for start in range(0, len(pending), max(1, days_per_job)):
+        group = pending[start:start + max(1, days_per_job)]
+        obs = Observation(f"landed_{group[0].isoformat()}")
+        counts = [F.sum(F.when(F.col("landing_date") == F.lit(d), 1).otherwise(0)).alias(d.isoformat())
+                  for d in group]
+        batch = staged.where(F.col("landing_date").isin(group)).observe(obs, *counts)
         # Every row is kept as a version (no shuffle): the newest per sale wins on read.
-        cleaned = cleaning.clean_sales(batch, costs, run_ts, latest_only=False)
-        cleaned.write.mode("overwrite").parquet(f"{versions_path}/landing_date={day.isoformat()}")
-        _record_day(spark, log_path, day, int(obs.get["rows"]))
-        applied += 1
+        cleaned = cleaning.clean_sales(batch.drop("landing_date"), costs, run_ts, latest_only=False)
+        (cleaned.withColumn("landing_date", F.to_date("extracted_at"))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("landing_date").parquet(versions_path))
+        landed = obs.get
+        for d in group:
+            _record_day(spark, log_path, d, int(landed[d.isoformat()] or 0))
     return committed_days(spark, log_path).select("landing_date", "rows_landed")
 
 
