@@ -109,3 +109,88 @@ def check_column_rules_order_details(order_details: DataFrame) -> DataFrame:
         (("discount_range",), (F.col("discount") < 0) | (F.col("discount") > 1)),
     ]
     return rule_counts(order_details, rules, ("rule",))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _null_profile_sql(table: str, columns: list[str], text_columns: set[str]) -> str:
+    parts = []
+    for c in columns:
+        blank = (f"COUNT(*) FILTER (WHERE regexp_full_match({c}, '\\s*'))" if c in text_columns else "0")
+        parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, COUNT(*) AS row_count, "
+                     f"COUNT(*) - COUNT({c}) AS null_count, CAST({blank} AS BIGINT) AS blank_count FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+NULL_PROFILE_SQL = (
+    _null_profile_sql("products", ["product_id", "product_name", "category", "cost_price", "supplier", "status"],
+                      {"product_id", "product_name", "category", "cost_price", "supplier", "status"})
+    + "\nUNION ALL\n"
+    + _null_profile_sql("product_sales", ["sale_id", "product_id", "quantity", "sale_price", "sale_date", "channel",
+                                          "extracted_at"],
+                        {"sale_id", "product_id", "quantity", "sale_price", "sale_date", "channel"}))
+PRODUCT_KEY_REPEATS_SQL = """
+SELECT product_id, COUNT(*) AS row_count, COUNT(DISTINCT (product_id, product_name, category, cost_price, supplier, status))
+  AS distinct_rows
+FROM products GROUP BY product_id HAVING COUNT(*) > 1 OR product_id IS NULL
+"""
+SALE_KEY_REPEATS_SQL = """
+SELECT sale_id, COUNT(*) AS row_count, COUNT(DISTINCT extracted_at) AS versions,
+       COUNT(*) - COUNT(DISTINCT extracted_at) AS copies
+FROM product_sales GROUP BY sale_id HAVING COUNT(*) > 1 OR sale_id IS NULL
+"""
+ORDER_LINE_KEY_REPEATS_SQL = """
+SELECT order_id, product_id, COUNT(*) AS row_count, SUM(CAST(quantity AS BIGINT)) AS total_quantity
+FROM order_details GROUP BY order_id, product_id HAVING COUNT(*) > 1 OR order_id IS NULL OR product_id IS NULL
+"""
+UNKNOWN_SALE_PRODUCTS_SQL = """
+WITH latest AS (
+  SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY sale_id ORDER BY extracted_at DESC) AS rn
+                 FROM product_sales) WHERE rn = 1)
+SELECT product_id, COUNT(*) AS sale_count,
+       SUM(COALESCE(CASE WHEN TRY_CAST(TRIM(quantity) AS DECIMAL(38,18)) = FLOOR(TRY_CAST(TRIM(quantity) AS DECIMAL(38,18)))
+                         THEN TRY_CAST(TRY_CAST(TRIM(quantity) AS DECIMAL(38,18)) AS BIGINT) END, 0)) AS total_quantity
+FROM latest WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL)
+GROUP BY product_id
+"""
+UNKNOWN_ORDER_LINE_PARENTS_SQL = """
+SELECT 'shop_orders' AS parent, CAST(order_id AS VARCHAR) AS value, COUNT(*) AS line_count FROM order_details
+WHERE order_id NOT IN (SELECT order_id FROM shop_orders WHERE order_id IS NOT NULL) GROUP BY order_id
+UNION ALL
+SELECT 'products', product_id, COUNT(*) FROM order_details
+WHERE product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL) GROUP BY product_id
+"""
+UNKNOWN_MANAGERS_SQL = """
+SELECT employee_id, reports_to FROM employees
+WHERE reports_to IS NOT NULL AND reports_to NOT IN (SELECT employee_id FROM employees)
+"""
+UNKNOWN_PRODUCT_CATEGORIES_SQL = """
+SELECT category, COUNT(DISTINCT product_id) AS product_count FROM products
+WHERE category IS NOT NULL AND category NOT IN (SELECT category_name FROM categories) GROUP BY category
+"""
+PRODUCT_COLUMN_RULES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM products),
+c AS (SELECT *, TRY_CAST(TRIM(cost_price) AS DECIMAL(38,18)) AS cost FROM d)
+SELECT 'product_id' AS column_name, 'not_null' AS rule, COUNT(*) FILTER (WHERE product_id IS NULL) AS violations FROM c
+UNION ALL SELECT 'product_id', 'max_length', COUNT(*) FILTER (WHERE length(product_id) > 10) FROM c
+UNION ALL SELECT 'product_name', 'max_length', COUNT(*) FILTER (WHERE length(product_name) > 100) FROM c
+UNION ALL SELECT 'category', 'max_length', COUNT(*) FILTER (WHERE length(category) > 50) FROM c
+UNION ALL SELECT 'supplier', 'max_length', COUNT(*) FILTER (WHERE length(supplier) > 100) FROM c
+UNION ALL SELECT 'status', 'max_length', COUNT(*) FILTER (WHERE length(status) > 20) FROM c
+UNION ALL SELECT 'cost_price', 'numeric', COUNT(*) FILTER (
+  WHERE cost_price IS NOT NULL AND NOT regexp_full_match(cost_price, '\\s*')
+    AND (cost IS NULL OR ABS(ROUND(cost, 2)) >= 100000000)) FROM c
+"""
+CATEGORY_COLUMN_RULES_SQL = """
+SELECT 'category_id' AS column_name, 'not_null' AS rule, COUNT(*) FILTER (WHERE category_id IS NULL) AS violations
+FROM categories
+UNION ALL SELECT 'category_name', 'not_null', COUNT(*) FILTER (WHERE category_name IS NULL) FROM categories
+UNION ALL SELECT 'category_name', 'max_length', COUNT(*) FILTER (WHERE length(category_name) > 15) FROM categories
+"""
+ORDER_LINE_RULES_SQL = """
+SELECT 'not_null' AS rule, COUNT(*) FILTER (WHERE order_id IS NULL OR product_id IS NULL OR unit_price IS NULL
+                                             OR quantity IS NULL OR discount IS NULL) AS violations FROM order_details
+UNION ALL SELECT 'quantity_positive', COUNT(*) FILTER (WHERE quantity < 1) FROM order_details
+UNION ALL SELECT 'unit_price_nonnegative', COUNT(*) FILTER (WHERE unit_price < 0) FROM order_details
+UNION ALL SELECT 'discount_range', COUNT(*) FILTER (WHERE discount < 0 OR discount > 1) FROM order_details
+"""

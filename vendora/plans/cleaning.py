@@ -238,3 +238,127 @@ def quarantine_bad_sales(sales: DataFrame) -> DataFrame:
         "sale_id", "quantity", "sale_price", "sale_date",
         bad_q.alias("bad_quantity"), bad_p.alias("bad_price"), bad_d.alias("bad_date"))
     return flagged.where(F.col("bad_quantity") | F.col("bad_price") | F.col("bad_date"))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# The cleaning rules written as plain SQL over the raw tables (products, product_sales),
+# used by the tests as an independent statement of what the DataFrame code computes.
+# Money stays DECIMAL; means are rounded half-up from exact integer cents.
+
+def _half_up_sql(total: str, count: str, precision: int = 10) -> str:
+    """SQL for total / count rounded half-up to cents, exactly (total has two decimals)."""
+    cents = f"CAST(({total}) * 100 AS HUGEINT)"
+    q = f"(SIGN({cents}) * ((2 * ABS({cents}) + ({count})) // (2 * ({count}))))"
+    return f"CAST(CAST({q} AS DECIMAL(38,0)) * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL({precision},2))"
+
+
+def _money_sql(text: str) -> str:
+    return f"TRY_CAST(ROUND(TRY_CAST(TRIM({text}) AS DECIMAL(38,18)), 2) AS DECIMAL(10,2))"
+
+
+def _whole_sql(text: str) -> str:
+    d = f"TRY_CAST(TRIM({text}) AS DECIMAL(38,18))"
+    return f"CASE WHEN {d} = FLOOR({d}) THEN TRY_CAST({d} AS INTEGER) END"
+
+
+def _date_sql(text: str) -> str:
+    return f"CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({text} AS DATE) END"
+
+
+CLEANED_TABLES_SQL = f"""
+WITH latest_sales AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY sale_id ORDER BY extracted_at DESC) AS rn FROM product_sales)
+  WHERE rn = 1),
+distinct_products AS (SELECT DISTINCT * FROM products),
+typed_products AS (
+  SELECT product_id, product_name, category, {_money_sql('cost_price')} AS cost_price, supplier, status
+  FROM distinct_products),
+category_costs AS (
+  SELECT category, SUM(cost_price) AS cost_sum, COUNT(cost_price) AS cost_n
+  FROM typed_products WHERE category IS NOT NULL AND cost_price IS NOT NULL GROUP BY category),
+imputed_products AS (
+  SELECT p.*, c.cost_sum / c.cost_n AS category_mean,
+         COALESCE(p.cost_price, {_half_up_sql('c.cost_sum', 'c.cost_n')}) AS imputed_cost
+  FROM typed_products p LEFT JOIN category_costs c ON p.category = c.category),
+typed_sales AS (
+  SELECT sale_id, product_id, {_whole_sql('quantity')} AS quantity, {_money_sql('sale_price')} AS sale_price,
+         {_date_sql('sale_date')} AS sale_date, channel, extracted_at
+  FROM latest_sales),
+priced_sales AS (
+  SELECT s.sale_id, s.product_id, s.sale_price AS given_price, p.imputed_cost AS product_cost,
+         COALESCE(s.sale_price, TRY_CAST(ROUND(p.imputed_cost * 1.3, 2) AS DECIMAL(10,2)),
+                  CAST(0 AS DECIMAL(10,2))) AS sale_price,
+         CASE WHEN s.sale_price IS NOT NULL THEN 'given'
+              WHEN p.imputed_cost IS NOT NULL THEN 'cost' ELSE 'zero' END AS price_source,
+         COALESCE(s.quantity, 0) AS quantity, s.sale_date, s.channel, s.extracted_at
+  FROM typed_sales s LEFT JOIN imputed_products p ON s.product_id = p.product_id),
+sales_processed AS (
+  SELECT sale_id, product_id, quantity, sale_price, sale_date, channel, extracted_at,
+         TRY_CAST(quantity * sale_price AS DECIMAL(10,2)) AS revenue, strftime(sale_date, '%Y-%m') AS sale_month
+  FROM priced_sales),
+sales_rollup AS (
+  SELECT product_id, COUNT(*) AS sale_count, SUM(CAST(quantity AS BIGINT)) AS total_sold,
+         CAST(SUM(sale_price) AS DECIMAL(20,2)) AS price_sum
+  FROM sales_processed WHERE product_id IS NOT NULL GROUP BY product_id),
+products_processed AS (
+  SELECT p.product_id, p.product_name, p.category, p.imputed_cost AS cost_price,
+         CASE WHEN p.supplier IS NULL OR p.supplier = '' THEN 'Não informado' ELSE p.supplier END AS supplier,
+         p.status, TRY_CAST(ROUND(p.imputed_cost * 1.3, 2) AS DECIMAL(10,2)) AS list_price,
+         COALESCE(r.total_sold, 0) AS total_sold,
+         COALESCE({_half_up_sql('r.price_sum', 'r.sale_count')},
+                  TRY_CAST(ROUND(p.imputed_cost * 1.3, 2) AS DECIMAL(10,2))) AS avg_sale_price,
+         COALESCE({_half_up_sql('CAST(r.total_sold AS DECIMAL(20,0)) * r.price_sum', 'r.sale_count', 12)},
+                  CAST(0 AS DECIMAL(12,2))) AS product_revenue
+  FROM imputed_products p LEFT JOIN sales_rollup r ON p.product_id = r.product_id),
+sales_report AS (
+  SELECT s.sale_id, s.product_id, p.product_name, p.category, s.quantity, s.revenue,
+         CAST(s.sale_price - p.cost_price AS DECIMAL(10,2)) AS unit_margin, s.channel, s.sale_month
+  FROM sales_processed s LEFT JOIN products_processed p ON s.product_id = p.product_id),
+sales_with_product_totals AS (
+  SELECT s.sale_id, s.product_id, p.product_name, p.category, s.quantity, s.sale_price, s.sale_date,
+         s.channel, p.total_sold, p.product_revenue
+  FROM sales_processed s LEFT JOIN products_processed p ON s.product_id = p.product_id),
+product_markup AS (
+  SELECT product_id, category, cost_price, avg_sale_price,
+         CASE WHEN cost_price <> 0 THEN CAST(avg_sale_price - cost_price AS DOUBLE) / CAST(cost_price AS DOUBLE) * 100 END
+           AS markup_pct,
+         CASE WHEN cost_price <> 0 THEN CAST(list_price - cost_price AS DOUBLE) / CAST(cost_price AS DOUBLE) * 100 END
+           AS list_markup_pct
+  FROM products_processed)
+"""
+
+CONFORMED_SALES_SQL = f"""
+SELECT sale_id, product_id, {_whole_sql('quantity')} AS quantity, {_money_sql('sale_price')} AS sale_price,
+       {_date_sql('sale_date')} AS sale_date, channel, extracted_at
+FROM product_sales
+"""
+
+LATEST_SALES_SQL = CLEANED_TABLES_SQL + "SELECT * FROM latest_sales"
+IMPUTED_COSTS_SQL = (CLEANED_TABLES_SQL
+                     + "SELECT product_id, category, cost_price, category_mean, imputed_cost FROM imputed_products")
+IMPUTED_PRICES_SQL = (CLEANED_TABLES_SQL + "SELECT sale_id, product_id, given_price, product_cost, sale_price, "
+                      "price_source FROM priced_sales")
+CLEANED_SALES_SQL = CLEANED_TABLES_SQL + "SELECT * FROM sales_processed"
+SALES_ROLLUP_SQL = (CLEANED_TABLES_SQL + "SELECT *, " + _half_up_sql("price_sum", "sale_count")
+                    + " AS avg_sale_price FROM sales_rollup")
+SALES_WITH_PRODUCT_TOTALS_SQL = CLEANED_TABLES_SQL + "SELECT * FROM sales_with_product_totals"
+PRODUCT_MARKUP_SQL = CLEANED_TABLES_SQL + "SELECT * FROM product_markup"
+SALES_REPORT_ROWS_SQL = CLEANED_TABLES_SQL + "SELECT * FROM sales_report"
+
+QUARANTINED_SALES_SQL = f"""
+WITH latest AS (
+  SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY sale_id ORDER BY extracted_at DESC) AS rn
+                 FROM product_sales) WHERE rn = 1),
+flagged AS (
+  SELECT sale_id, quantity, sale_price, sale_date,
+         (quantity IS NOT NULL AND NOT regexp_full_match(quantity, '\\s*') AND {_whole_sql('quantity')} IS NULL)
+           AS bad_quantity,
+         (sale_price IS NOT NULL AND NOT regexp_full_match(sale_price, '\\s*') AND {_money_sql('sale_price')} IS NULL)
+           AS bad_price,
+         (sale_date IS NOT NULL AND NOT regexp_full_match(sale_date, '\\s*') AND {_date_sql('sale_date')} IS NULL)
+           AS bad_date
+  FROM latest)
+SELECT * FROM flagged WHERE bad_quantity OR bad_price OR bad_date
+"""

@@ -99,3 +99,44 @@ def freight_by_shipper_month(shop_orders: DataFrame) -> DataFrame:
     return (shop_orders.groupBy("ship_via", month_label("order_date").alias("order_month"))
             .agg(F.count(F.lit(1)).alias("order_count"), F.sum("freight").alias("total_freight"))
             .withColumn("avg_freight", F.col("total_freight") / F.col("order_count")))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_ORDER_NET_SQL = """
+WITH lines AS (
+  SELECT order_id, COUNT(*) AS line_count, SUM(CAST(unit_price AS DOUBLE) * quantity) AS gross,
+         SUM(CAST(unit_price AS DOUBLE) * quantity * (1.0 - CAST(discount AS DOUBLE))) AS net
+  FROM order_details GROUP BY order_id),
+orders_net AS (
+  SELECT o.*, COALESCE(l.line_count, 0) AS line_count, COALESCE(l.gross, 0.0) AS gross, COALESCE(l.net, 0.0) AS net
+  FROM shop_orders o LEFT JOIN lines l ON o.order_id = l.order_id)
+"""
+ORDER_TOTALS_SQL = _ORDER_NET_SQL + (
+    "SELECT order_id, customer_code, order_date, line_count, gross, net, freight, net + freight AS total FROM orders_net")
+LATE_SHIPMENTS_SQL = """
+SELECT order_id, employee_id, required_date, shipped_date, CAST(date_diff('day', required_date, shipped_date) AS INTEGER)
+  AS days_late
+FROM shop_orders WHERE shipped_date IS NOT NULL AND date_diff('day', required_date, shipped_date) > 0
+"""
+EMPLOYEE_SALES_PERFORMANCE_SQL = _ORDER_NET_SQL + """
+SELECT e.employee_id, e.last_name, e.first_name, COALESCE(o.order_count, 0) AS order_count,
+       COALESCE(o.net_revenue, 0.0) AS net_revenue
+FROM employees e LEFT JOIN (
+  SELECT employee_id, COUNT(*) AS order_count, SUM(net) AS net_revenue FROM orders_net
+  WHERE employee_id IS NOT NULL GROUP BY employee_id) o ON e.employee_id = o.employee_id
+"""
+CUSTOMER_ORDER_SUMMARY_SQL = _ORDER_NET_SQL + """
+SELECT customer_code, COUNT(*) AS order_count, MIN(order_date) AS first_order_date, MAX(order_date) AS last_order_date,
+       SUM(net) AS net_revenue
+FROM orders_net GROUP BY customer_code
+"""
+REVENUE_BY_SHIP_COUNTRY_MONTH_SQL = _ORDER_NET_SQL + """
+SELECT ship_country, strftime(order_date, '%Y-%m') AS order_month, COUNT(*) AS order_count, SUM(net) AS net_revenue
+FROM orders_net GROUP BY 1, 2
+"""
+FREIGHT_BY_SHIPPER_MONTH_SQL = """
+SELECT ship_via, strftime(order_date, '%Y-%m') AS order_month, COUNT(*) AS order_count, SUM(freight) AS total_freight,
+       SUM(freight) / COUNT(*) AS avg_freight
+FROM shop_orders GROUP BY 1, 2
+"""

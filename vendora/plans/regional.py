@@ -48,3 +48,37 @@ def regional_best_seller_by_region(clean: DataFrame) -> DataFrame:
                    .agg(F.sum(F.col("quantity").cast("bigint")).alias("total_units")))
     best = top_k_per_group(per_product, "region", "total_units", "product_id", 1)
     return best.select("region", "product_id", "total_units")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_CLEAN_REGIONAL_SQL = """
+WITH clean AS (
+  SELECT product_id,
+         COALESCE(TRY_CAST(ROUND(TRY_CAST(TRIM(unit_price) AS DECIMAL(38,18)), 2) AS DECIMAL(10,2)),
+                  CAST(0 AS DECIMAL(10,2))) AS unit_price,
+         COALESCE(CASE WHEN TRY_CAST(TRIM(quantity) AS DECIMAL(38,18)) = FLOOR(TRY_CAST(TRIM(quantity) AS DECIMAL(38,18)))
+                       THEN TRY_CAST(TRY_CAST(TRIM(quantity) AS DECIMAL(38,18)) AS INTEGER) END, 0) AS quantity,
+         CASE WHEN regexp_full_match(sale_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(sale_date AS DATE) END
+           AS sale_date,
+         region
+  FROM regional_sales)
+"""
+REGIONAL_REVENUE_BY_REGION_SQL = _CLEAN_REGIONAL_SQL + """
+SELECT region, CAST(SUM(CAST(quantity * unit_price AS DECIMAL(20,2))) AS DOUBLE) AS total_revenue,
+       SUM(CAST(quantity AS BIGINT)) AS total_quantity
+FROM clean WHERE region IS NOT NULL GROUP BY region
+"""
+REGIONAL_REVENUE_BY_REGION_MONTH_SQL = _CLEAN_REGIONAL_SQL + """
+SELECT region, strftime(sale_date, '%Y-%m') AS sale_month,
+       CAST(SUM(CAST(quantity * unit_price AS DECIMAL(20,2))) AS DOUBLE) AS total_revenue,
+       SUM(CAST(quantity AS BIGINT)) AS total_quantity
+FROM clean WHERE region IS NOT NULL AND sale_date IS NOT NULL GROUP BY 1, 2
+"""
+REGIONAL_BEST_SELLER_BY_REGION_SQL = _CLEAN_REGIONAL_SQL + """
+SELECT region, product_id, total_units FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY region ORDER BY total_units DESC, product_id) AS rn FROM (
+    SELECT region, product_id, SUM(CAST(quantity AS BIGINT)) AS total_units FROM clean
+    WHERE region IS NOT NULL GROUP BY region, product_id))
+WHERE rn = 1
+"""

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from vendora.operators.aggregates import top_k_per_group, top_one
+from vendora.plans.cleaning import CLEANED_TABLES_SQL
 
 
 def _exact_sum(col: str, alias: str) -> F.Column:
@@ -199,3 +200,111 @@ def report_summary(by_category: DataFrame, best: DataFrame, channel: DataFrame,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# Each report as plain SQL over the cleaned tables of ``cleaning.CLEANED_TABLES_SQL``,
+# used by the tests to check the DataFrame plans.
+
+
+
+_CATEGORY_TOTALS = "SELECT category, CAST(SUM(revenue) AS DOUBLE) AS total_sales FROM sales_report " \
+                   "WHERE category IS NOT NULL GROUP BY category"
+_CHANNEL_TOTALS = "SELECT channel, SUM(revenue) AS revenue FROM sales_processed " \
+                  "WHERE channel IS NOT NULL GROUP BY channel"
+_UNITS = ("SELECT product_id, product_name, SUM(CAST(quantity AS BIGINT)) AS total_units FROM sales_report "
+          "WHERE product_id IS NOT NULL AND product_name IS NOT NULL GROUP BY product_id, product_name")
+_MARKUP_BY_CATEGORY = ("SELECT category, ROUND(AVG(markup_pct), 4) AS avg_markup_pct FROM product_markup "
+                       "WHERE category IS NOT NULL GROUP BY category")
+
+REVENUE_BY_CATEGORY_SQL = CLEANED_TABLES_SQL + _CATEGORY_TOTALS
+REVENUE_BY_CATEGORY_AS_CODED_SQL = CLEANED_TABLES_SQL + (
+    "SELECT category, CAST(SUM(product_revenue) AS DOUBLE) AS total_product_revenue "
+    "FROM sales_with_product_totals WHERE category IS NOT NULL GROUP BY category")
+UNITS_BY_PRODUCT_SQL = CLEANED_TABLES_SQL + _UNITS
+REVENUE_BY_CHANNEL_SQL = CLEANED_TABLES_SQL + (
+    f"SELECT channel, CAST(revenue AS DOUBLE) AS total_revenue FROM ({_CHANNEL_TOTALS})")
+AVG_MARKUP_BY_CATEGORY_SQL = CLEANED_TABLES_SQL + _MARKUP_BY_CATEGORY
+AVG_MARGIN_BY_CATEGORY_SQL = CLEANED_TABLES_SQL + (
+    "SELECT category, ROUND(AVG(CAST(unit_margin AS DOUBLE)), 4) AS avg_unit_margin FROM sales_report "
+    "WHERE category IS NOT NULL GROUP BY category")
+BEST_SELLING_PRODUCT_SQL = CLEANED_TABLES_SQL + f"SELECT * FROM ({_UNITS}) ORDER BY total_units DESC, product_id LIMIT 1"
+TOP_CHANNEL_SQL = CLEANED_TABLES_SQL + (
+    f"SELECT channel, CAST(revenue AS DOUBLE) AS total_revenue FROM ({_CHANNEL_TOTALS}) "
+    "ORDER BY revenue DESC, channel LIMIT 1")
+MONTHLY_REVENUE_BY_CATEGORY_SQL = CLEANED_TABLES_SQL + (
+    "SELECT sale_month, category, CAST(SUM(revenue) AS DOUBLE) AS total_revenue, COUNT(*) AS sale_count "
+    "FROM sales_report WHERE sale_month IS NOT NULL AND category IS NOT NULL GROUP BY sale_month, category")
+MONTHLY_REVENUE_BY_CHANNEL_SQL = CLEANED_TABLES_SQL + (
+    "SELECT sale_month, channel, CAST(SUM(revenue) AS DOUBLE) AS total_revenue, COUNT(*) AS sale_count "
+    "FROM sales_processed WHERE sale_month IS NOT NULL AND channel IS NOT NULL GROUP BY sale_month, channel")
+CATEGORY_CHANNEL_CUBE_SQL = CLEANED_TABLES_SQL + """
+SELECT CASE GROUPING(category, channel) WHEN 0 THEN 'category_channel' WHEN 1 THEN 'category'
+            WHEN 2 THEN 'channel' ELSE 'total' END AS level,
+       category, channel, CAST(SUM(revenue) AS DOUBLE) AS total_revenue, COUNT(*) AS sale_count
+FROM sales_report WHERE category IS NOT NULL AND channel IS NOT NULL
+GROUP BY CUBE (category, channel)
+"""
+TOP_PRODUCTS_BY_CATEGORY_SQL = CLEANED_TABLES_SQL + """
+SELECT category, CAST(rnk AS INTEGER) AS rank, product_id, product_name, total_units FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY category ORDER BY total_units DESC, product_id) AS rnk FROM (
+    SELECT category, product_id, product_name, SUM(CAST(quantity AS BIGINT)) AS total_units FROM sales_report
+    WHERE product_id IS NOT NULL AND product_name IS NOT NULL AND category IS NOT NULL
+    GROUP BY category, product_id, product_name))
+WHERE rnk <= 5
+"""
+DAILY_REVENUE_MOVING_AVERAGE_SQL = CLEANED_TABLES_SQL + """
+SELECT sale_date, CAST(rev AS DOUBLE) AS revenue,
+       CAST(SUM(rev) OVER (ORDER BY sale_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS DOUBLE) / 7
+         AS avg_7d
+FROM (SELECT sale_date, SUM(revenue) AS rev FROM sales_processed WHERE sale_date IS NOT NULL GROUP BY sale_date)
+"""
+CATEGORY_REVENUE_SHARE_SQL = CLEANED_TABLES_SQL + f"""
+SELECT category, total_sales, total_sales * 100 / SUM(total_sales) OVER () AS share_pct FROM ({_CATEGORY_TOTALS})
+"""
+SUPPLIER_REVENUE_SQL = CLEANED_TABLES_SQL + """
+SELECT p.supplier, CAST(SUM(r.rev) AS DOUBLE) AS total_revenue, COUNT(*) AS product_count
+FROM (SELECT product_id, SUM(revenue) AS rev FROM sales_processed WHERE product_id IS NOT NULL GROUP BY product_id) r
+JOIN products_processed p ON r.product_id = p.product_id GROUP BY p.supplier
+"""
+REVENUE_GAP_BY_PRODUCT_SQL = CLEANED_TABLES_SQL + """
+SELECT p.product_id, p.product_revenue, t.true_revenue, CAST(t.true_revenue - p.product_revenue AS DECIMAL(20,2)) AS gap
+FROM products_processed p JOIN (
+  SELECT product_id, CAST(SUM(revenue) AS DECIMAL(20,2)) AS true_revenue FROM sales_processed
+  WHERE product_id IS NOT NULL GROUP BY product_id) t ON p.product_id = t.product_id
+"""
+
+
+def _low_performers_sql(measure: str) -> str:
+    return CLEANED_TABLES_SQL + f"""
+SELECT * FROM (
+  SELECT p.product_id, p.product_name, p.category, COALESCE(s.sale_count, 0) AS sale_count,
+         COALESCE(s.total_sold, 0) AS total_sold
+  FROM distinct_products p LEFT JOIN (
+    SELECT product_id, COUNT(*) AS sale_count, SUM(CAST(quantity AS BIGINT)) AS total_sold FROM sales_processed
+    WHERE product_id IS NOT NULL GROUP BY product_id) s ON p.product_id = s.product_id)
+WHERE {measure} < 2
+"""
+
+
+LOW_PERFORMERS_SQL = _low_performers_sql("sale_count")
+LOW_PERFORMERS_BY_UNITS_SQL = _low_performers_sql("total_sold")
+REPORT_SUMMARY_SQL = CLEANED_TABLES_SQL + f"""
+SELECT 'revenue_by_category' AS section, category AS key, CAST(NULL AS VARCHAR) AS label, total_sales AS value
+FROM ({_CATEGORY_TOTALS})
+UNION ALL
+SELECT * FROM (SELECT 'best_selling_product', product_id, product_name, CAST(total_units AS DOUBLE)
+               FROM ({_UNITS}) ORDER BY total_units DESC, product_id LIMIT 1)
+UNION ALL
+SELECT * FROM (SELECT 'top_channel', channel, CAST(NULL AS VARCHAR), CAST(revenue AS DOUBLE)
+               FROM ({_CHANNEL_TOTALS}) ORDER BY revenue DESC, channel LIMIT 1)
+UNION ALL
+SELECT 'avg_markup_by_category', category, CAST(NULL AS VARCHAR), avg_markup_pct FROM ({_MARKUP_BY_CATEGORY})
+"""
+EXPORTED_CATEGORY_TOTALS_SQL = CLEANED_TABLES_SQL + (
+    "SELECT category, CAST(SUM(revenue) AS DECIMAL(20,2)) AS total_sales FROM sales_report "
+    "WHERE category IS NOT NULL GROUP BY category")
+REVENUE_BY_DAY_CHANNEL_SQL = CLEANED_TABLES_SQL + (
+    "SELECT sale_date, channel, CAST(SUM(revenue) AS DOUBLE) AS total_revenue, COUNT(*) AS sale_count "
+    "FROM sales_processed WHERE sale_date IS NOT NULL AND channel IS NOT NULL GROUP BY sale_date, channel")

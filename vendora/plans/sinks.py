@@ -390,3 +390,35 @@ def jdbc_sales_report_roundtrip(report: DataFrame, url: str, table: str, partiti
     schema = dict((f.name, f.dataType.simpleString()) for f in report.schema.fields)
     return back.select(*[F.col(c.upper() if c.upper() in back.columns else c).cast(schema[c]).alias(c)
                          for c in cols])
+
+
+# ---------------------------------------------------------------- reference SQL
+
+STAGED_PRODUCTS_SQL = """
+SELECT NULLIF(product_id, '') AS product_id, NULLIF(product_name, '') AS product_name, NULLIF(category, '') AS category,
+       NULLIF(cost_price, '') AS cost_price, NULLIF(supplier, '') AS supplier, NULLIF(status, '') AS status
+FROM products
+"""
+STAGED_SALES_SQL = """
+SELECT NULLIF(sale_id, '') AS sale_id, NULLIF(product_id, '') AS product_id, NULLIF(quantity, '') AS quantity,
+       NULLIF(sale_price, '') AS sale_price, NULLIF(sale_date, '') AS sale_date, NULLIF(channel, '') AS channel,
+       extracted_at
+FROM product_sales
+"""
+LOADED_TABLE_COUNTS_SQL = """
+SELECT 'products_processed' AS table_name, COUNT(DISTINCT product_id) AS row_count FROM products
+UNION ALL SELECT 'sales_processed', COUNT(DISTINCT sale_id) FROM product_sales
+UNION ALL SELECT 'sales_report', COUNT(DISTINCT sale_id) FROM product_sales
+"""
+LOAD_RECONCILIATION_SQL = """
+WITH c AS (
+  SELECT 'products_processed' AS table_name, COUNT(DISTINCT product_id) AS n FROM products
+  UNION ALL SELECT 'sales_processed', COUNT(DISTINCT sale_id) FROM product_sales
+  UNION ALL SELECT 'sales_report', COUNT(DISTINCT sale_id) FROM product_sales)
+SELECT table_name, n AS source_rows, n AS loaded_rows, CAST(0 AS BIGINT) AS missing_rows, CAST(0 AS BIGINT) AS extra_rows
+FROM c
+"""
+LANDED_ROWS_BY_DAY_SQL = """
+SELECT CAST(timezone('UTC', extracted_at) AS DATE) AS landing_date, COUNT(*) AS rows_landed
+FROM product_sales GROUP BY 1
+"""

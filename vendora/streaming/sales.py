@@ -240,3 +240,33 @@ def revenue_report(totals: DataFrame) -> DataFrame:
     return (totals.where(F.col("sale_date").isNotNull() & F.col("channel").isNotNull())
             .select("sale_date", "channel", F.col("revenue_sum").cast("double").alias("total_revenue"),
                     "sale_count"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+LANDING_COUNTS_SQL = """
+WITH t AS (
+  SELECT CAST(timezone('UTC', extracted_at) AS DATE) AS landing_date,
+         CASE WHEN regexp_full_match(sale_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(sale_date AS DATE) END AS d
+  FROM product_sales)
+SELECT landing_date, COUNT(*) AS landed_rows,
+       COUNT(*) FILTER (WHERE d IS NOT NULL AND date_diff('day', d, landing_date) > 1) AS late_rows,
+       COUNT(*) FILTER (WHERE d IS NULL) AS undated_rows
+FROM t GROUP BY landing_date
+"""
+
+
+def _accepted_revenue_sql(days: int) -> str:
+    from vendora.plans.cleaning import CLEANED_TABLES_SQL
+    accepted = f"""
+WITH product_sales AS (
+  SELECT * FROM product_sales_feed
+  WHERE regexp_full_match(sale_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(sale_date AS DATE) IS NOT NULL
+    AND timezone('UTC', extracted_at) < CAST(TRY_CAST(sale_date AS DATE) + INTERVAL {days} DAY AS TIMESTAMP)),"""
+    body = CLEANED_TABLES_SQL.replace("WITH latest_sales AS (", "latest_sales AS (", 1)
+    return ("WITH product_sales_feed AS (SELECT * FROM product_sales)," + accepted[len("\nWITH"):]
+            + body + "\nSELECT sale_date, channel, CAST(SUM(revenue) AS DOUBLE) AS total_revenue, COUNT(*) AS sale_count "
+            "FROM sales_processed WHERE channel IS NOT NULL GROUP BY sale_date, channel")
+
+
+ACCEPTED_REVENUE_BY_DAY_CHANNEL_SQL = _accepted_revenue_sql(3)
