@@ -52,3 +52,16 @@ def test_no_python_udfs_in_parsing_plan(spark):
     df = spark.range(3).select(F.col("id").cast("string").alias("t"))
     plan = df.select(parse_decimal("t"), parse_whole("t"), parse_iso_date("t"))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_lookup_join_matches_plain_join(spark):
+    from vendora.operators.joins import heavy_keys, lookup_join
+    facts = spark.createDataFrame([(i, "HOT" if i % 3 else f"K{i % 7}") for i in range(60)] + [(99, None), (98, "ZZ")],
+                                  "id int, k string")
+    dim = spark.createDataFrame([("HOT", 1), ("K0", 2), ("K3", 3), ("K5", None)], "k string, v int")
+    hot = heavy_keys(facts, "k", 0.3)
+    assert hot == ["HOT"]
+    for how in ("left", "inner"):
+        want = sorted(facts.join(dim, "k", how).select("id", "k", "v").collect())
+        got = sorted(lookup_join(facts, dim, "k", hot, how).select("id", "k", "v").collect())
+        assert got == want

@@ -41,14 +41,37 @@ def lookup_join(facts: DataFrame, dim: DataFrame, key: str, hot_keys: list | Non
 
     Rows with a key in ``hot_keys`` are joined to a broadcast of the matching ``dim``
     rows, which has at most ``len(hot_keys)`` rows; the others use the ordinary join.
+    For a text key both joins run over one scan of ``facts``: a hot row's key for the
+    ordinary join is replaced by a text that matches no dimension key and is spread by a
+    hash of the row, so hot rows are spread over all tasks instead of meeting in one.
     The result has the same rows as ``facts.join(dim, key, how)``.
     """
     if how not in ("left", "inner"):
         raise ValueError("lookup_join supports how='left' or 'inner'")
     if not hot_keys:
         return facts.join(dim, key, how)
-    in_hot = F.col(key).isin(list(hot_keys))
-    hot_dim = F.broadcast(dim.where(in_hot))
-    hot_part = facts.where(in_hot).join(hot_dim, key, how)
+    hot = list(hot_keys)
+    if dict(facts.dtypes).get(key) != "string" or dict(dim.dtypes).get(key) != "string":
+        return _split_join(facts, dim, key, hot, how)
+    dim_cols = [c for c in dim.columns if c != key]
+    in_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    hot_dim = F.broadcast(dim.where(F.col(key).isin(hot))
+                          .select(F.col(key).alias("__hot_key"), *[F.col(c).alias(f"__h_{c}") for c in dim_cols]))
+    cold_dim = (dim.where(~F.col(key).isin(hot))
+                .select(F.col(key).alias("__cold_key"), *[F.col(c).alias(f"__c_{c}") for c in dim_cols]))
+    # A leading NUL byte keeps the spread keys apart from every real key.
+    spread = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in facts.columns]).cast("string"))
+    staged = facts.withColumn("__join_key", F.when(in_hot, spread).otherwise(F.col(key)))
+    joined = (staged.join(hot_dim, F.col(key) == F.col("__hot_key"), "left")
+              .join(cold_dim, F.col("__join_key") == F.col("__cold_key"), "left"))
+    if how == "inner":
+        joined = joined.where(F.col("__hot_key").isNotNull() | F.col("__cold_key").isNotNull())
+    return joined.select(*facts.columns, *[F.when(in_hot, F.col(f"__h_{c}")).otherwise(F.col(f"__c_{c}")).alias(c)
+                                           for c in dim_cols])
+
+
+def _split_join(facts: DataFrame, dim: DataFrame, key: str, hot: list, how: str) -> DataFrame:
+    in_hot = F.col(key).isin(hot)
+    hot_part = facts.where(in_hot).join(F.broadcast(dim.where(in_hot)), key, how)
     cold_part = facts.where(~F.coalesce(in_hot, F.lit(False))).join(dim.where(~in_hot), key, how)
     return hot_part.unionByName(cold_part)
