@@ -285,7 +285,8 @@ def _record_day(spark: SparkSession, log_path: str, day: dt.date, rows: int) ->
     out.write(bytearray((line + "\n").encode("utf-8")))
     out.close()
     if fs.exists(final):
-        fs.delete(final, False)
+        fs.delete(temp, False)
+        return
     if not fs.rename(temp, final):
         raise OSError(f"could not commit batch record {final}")
 
