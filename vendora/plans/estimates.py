@@ -53,13 +53,16 @@ def heavy_hitter_products(processed_sales: DataFrame, min_share: float = HEAVY_S
 
     Units per product are a partial + final aggregate (one partial row per product and
     partition), which is already as small as a frequency sketch would be and exact; the
-    grand total is one more aggregate over that table.  The estimate is therefore exact.
+    grand total is one scalar aggregate, read back as a single number.  The estimate is
+    therefore exact.
     """
-    per_product = (processed_sales.where(F.col("product_id").isNotNull())
-                   .groupBy("product_id").agg(F.sum(F.col("quantity").cast("bigint")).alias("est_units")))
-    total = per_product.agg(F.sum("est_units").alias("_total"))
-    return (per_product.crossJoin(total)
-            .where(F.col("_total") > 0)
-            .where(F.col("est_units") >= F.col("_total") * F.lit(min_share))
+    sold = processed_sales.where(F.col("product_id").isNotNull())
+    total = sold.agg(F.sum(F.col("quantity").cast("bigint"))).first()[0]
+    per_product = sold.groupBy("product_id").agg(F.sum(F.col("quantity").cast("bigint")).alias("est_units"))
+    if not total or total <= 0:
+        return per_product.where(F.lit(False)).select(
+            "product_id", "est_units", F.lit(None).cast("double").alias("share_pct"))
+    return (per_product
+            .where(F.col("est_units") >= F.lit(total) * F.lit(min_share))
             .select("product_id", "est_units",
-                    (F.col("est_units") * 100.0 / F.col("_total")).alias("share_pct")))
+                    (F.col("est_units") * 100.0 / F.lit(total)).alias("share_pct")))

@@ -31,9 +31,11 @@ class SalesInputs:
     """The cleaned tables of one feed folder, built lazily and shared by the reports."""
 
     def __init__(self, spark: SparkSession, folder: str, run_ts=None):
+        self.spark = spark
         self.feeds = FeedFolder(spark, folder)
         self.run_ts = run_ts
         self._hot = None
+        self._staged_sales = None
 
     @property
     def products(self) -> DataFrame:
@@ -49,8 +51,23 @@ class SalesInputs:
         return self._hot
 
     def sales_processed(self) -> DataFrame:
+        if self._staged_sales is not None:
+            return self._staged_sales
         return cleaning.sales_processed(self.sales, self.products, self.run_ts, self.hot_keys())
 
+    def stage_sales(self) -> "SalesInputs":
+        """Write the cleaned sales once to the shared work folder and read them from there.
+
+        For jobs that use the cleaned sales more than once: the dedupe, parsing and price
+        lookup then run once, each later use reads only the Parquet columns it needs, and
+        a lost executor costs a re-read of the written files, not a re-clean of the feed.
+        """
+        if self._staged_sales is None:
+            path = work_dir(self.spark, "sales-stage") + "/sales_processed"
+            self.sales_processed().write.parquet(path)
+            self._staged_sales = self.spark.read.parquet(path)
+        return self
+
     def products_processed(self) -> DataFrame:
         return cleaning.products_processed(self.products, self.sales_processed(), self.run_ts)
 
@@ -128,7 +145,7 @@ def sales_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_with_product_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return SalesInputs(spark, folder).sales_with_product_totals()
+    return SalesInputs(spark, folder).stage_sales().sales_with_product_totals()
 
 
 def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +157,7 @@ def product_markup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_gap_by_product(spark: SparkSession, folder: str) -> DataFrame:
-    inputs = SalesInputs(spark, folder)
+    inputs = SalesInputs(spark, folder).stage_sales()
     return reports.revenue_gap_by_product(inputs.sales_processed(), inputs.products_processed())
 
 
@@ -149,7 +166,7 @@ def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_category_as_coded(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.revenue_by_category_as_coded(SalesInputs(spark, folder).sales_with_product_totals())
+    return reports.revenue_by_category_as_coded(SalesInputs(spark, folder).stage_sales().sales_with_product_totals())
 
 
 def units_by_product(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,7 +229,7 @@ def category_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_summary(spark: SparkSession, folder: str) -> DataFrame:
-    inputs = SalesInputs(spark, folder)
+    inputs = SalesInputs(spark, folder).stage_sales()
     report = inputs.sales_report()
     return reports.report_summary(
         reports.revenue_by_category(report),
@@ -359,7 +376,7 @@ def approx_median_sale_price_by_category(spark: SparkSession, folder: str) -> Da
 
 
 def approx_heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
-    return estimates.heavy_hitter_products(SalesInputs(spark, folder).sales_processed())
+    return estimates.heavy_hitter_products(SalesInputs(spark, folder).stage_sales().sales_processed())
 
 
 # ---------------------------------------------------------------- staging, loads and exports

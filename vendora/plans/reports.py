@@ -135,10 +135,11 @@ def daily_revenue_moving_average(processed_sales: DataFrame) -> DataFrame:
 
 def category_revenue_share(by_category: DataFrame) -> DataFrame:
     """Each category's percentage share of all category revenue."""
-    total = by_category.agg(F.sum("total_sales").alias("_all"))
-    return (by_category.crossJoin(F.broadcast(total))
-            .select("category", "total_sales",
-                    (F.col("total_sales") * 100 / F.col("_all")).alias("share_pct")))
+    # One row per category, so the grand total is a window over a small table.
+    everything = Window.partitionBy()
+    return by_category.select(
+        "category", "total_sales",
+        (F.col("total_sales") * 100 / F.sum("total_sales").over(everything)).alias("share_pct"))
 
 
 def supplier_revenue(processed_sales: DataFrame, processed_products: DataFrame) -> DataFrame:

@@ -71,6 +71,25 @@ def processed_tables(products: DataFrame, sales: DataFrame, run_ts, hot_keys=Non
     return {"products_processed": pp, "sales_processed": sp, "sales_report": sr}
 
 
+def load_processed_tables(warehouse: Warehouse, products: DataFrame, sales: DataFrame, run_ts,
+                          hot_keys=None) -> dict[str, DataFrame]:
+    """Load the three warehouse tables, cleaning the sales feed once.
+
+    sales_processed is written first; the products and report tables are then built from
+    that written table (same columns and types as the cleaning plan), so the sales
+    dedupe, parsing and price lookup run once rather than once per table.  Returns each
+    table's source query, for ``reconcile``.
+    """
+    sp = cleaning.sales_processed(sales, products, run_ts, hot_keys)
+    warehouse.refresh("sales_processed", sp, schemas.WAREHOUSE_TABLES["sales_processed"])
+    loaded = warehouse.table("sales_processed")
+    pp = cleaning.products_processed(products, loaded, run_ts)
+    warehouse.refresh("products_processed", pp, schemas.WAREHOUSE_TABLES["products_processed"])
+    sr = cleaning.sales_report(loaded, pp, run_ts, hot_keys)
+    warehouse.refresh("sales_report", sr, schemas.WAREHOUSE_TABLES["sales_report"])
+    return {"products_processed": pp, "sales_processed": sp, "sales_report": sr}
+
+
 def load_tables(warehouse: Warehouse, sources: dict[str, DataFrame]) -> None:
     """Create the declared tables if absent and replace their rows."""
     for name, df in sources.items():
@@ -111,9 +130,8 @@ def load_warehouse(spark: SparkSession, folder: str, warehouse_root: str, run_ts
     from vendora.plans.jobs import SalesInputs
     inputs = SalesInputs(spark, folder)
     run_ts = run_ts or now_utc()
-    sources = processed_tables(inputs.products, inputs.sales, run_ts, inputs.hot_keys())
     wh = Warehouse(spark, warehouse_root)
-    load_tables(wh, sources)
+    sources = load_processed_tables(wh, inputs.products, inputs.sales, run_ts, inputs.hot_keys())
     reconcile(wh, sources)
     return table_counts(wh, list(sources))
 
@@ -123,9 +141,8 @@ def load_reconciliation(spark: SparkSession, folder: str, warehouse_root: str, r
     from vendora.plans.jobs import SalesInputs
     inputs = SalesInputs(spark, folder)
     run_ts = run_ts or now_utc()
-    sources = processed_tables(inputs.products, inputs.sales, run_ts, inputs.hot_keys())
     wh = Warehouse(spark, warehouse_root)
-    load_tables(wh, sources)
+    sources = load_processed_tables(wh, inputs.products, inputs.sales, run_ts, inputs.hot_keys())
     return reconcile(wh, sources)
 
 
@@ -217,9 +234,8 @@ def full_refresh(spark: SparkSession, folder: str, out_root: str, run_ts=None) -
     if repeated.keys:
         log.warning("products feed repeats %d product codes (%d with differing rows); one row is kept per code",
                     repeated.keys, repeated.conflicting)
-    sources = processed_tables(inputs.products, inputs.sales, run_ts, inputs.hot_keys())
     wh = Warehouse(spark, f"{out_root}/warehouse")
-    load_tables(wh, sources)
+    sources = load_processed_tables(wh, inputs.products, inputs.sales, run_ts, inputs.hot_keys())
     reconcile(wh, sources)
     report = wh.table("sales_report")
     summary = reports.report_summary(
