@@ -22,7 +22,7 @@ def plain_links(rows, cosine):
     return {i: (len(links[i]), group[i]) for i in links}
 
 
-@pytest.mark.parametrize("block, centres", [(2048, 4096), (16, 8)])
+@pytest.mark.parametrize("block, centres", [(8192, 4096), (16, 8)])
 def test_links_match_all_pairs(spark, block, centres):
     chance = np.random.default_rng(4)
     base = chance.normal(size=(60, 12))
@@ -40,9 +40,9 @@ def test_cover_tree_levels():
     chance = np.random.default_rng(8)
     points = vector_links._unit(chance.normal(size=(200, 5)))
     tree = vector_links.CoverTree(points, 0.1)
-    assert sorted(tree.levels[-1][0]) == list(range(200))
-    for (above, _, _, _), (below, _, _, _) in zip(tree.levels, tree.levels[1:]):
-        assert set(above) <= set(below)
+    assert sorted(tree.nodes[-1]) == list(range(200))
+    for level, (above, below) in enumerate(zip(tree.nodes, tree.nodes[1:]), 1):
+        assert set(above) <= set(below) and tree.cover[level].max() <= 2 / 2 ** level + 1e-9
     a, b = (np.concatenate(x) for x in zip(*vector_links.linked_vectors(tree, tree, 0.9)))
     expected = np.nonzero(points @ points.T >= 0.9)
     assert set(zip(a, b)) == set(zip(*expected))

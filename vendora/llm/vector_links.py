@@ -18,90 +18,71 @@ class CoverTree:
     """Nested levels of a set of unit vectors, where each level's radius is half that of the level above.
 
     Every vector is within a level's radius of one of its nodes, and a node stays a node on all
-    levels below.  ``levels`` holds the nodes' rows, the place of each node's parent on the
-    level above, and the covering radius: the distance to the farthest vector below the node.
+    levels below; on the last level each vector is a node.  Of each level, ``nodes`` holds the
+    nodes' rows, ``cover`` the distance to the farthest vector below each, and ``children`` the
+    places of each node's children on the next level.  Trees with the same ``smallest`` radius
+    have equally many levels.
     """
 
     def __init__(self, points: np.ndarray, smallest: float):
-        self.points, self.levels = points, []
-        place = np.zeros(len(points), np.int64)  # of each vector's node on the level above
-        nodes, radius = np.zeros(min(len(points), 1), np.int64), 2.0
-        self._add(nodes, place[nodes], place)
-        while radius > smallest and len(nodes) < len(points):
-            radius /= 2
-            nodes, below = self._level(nodes, place, radius)
-            self._add(nodes, place[nodes], below)
-            place = below
-        self._add(np.arange(len(points)), place, np.arange(len(points)))
-
-    def _level(self, above: np.ndarray, place: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-        """Choose nodes until all vectors are within ``radius`` of a node with the same parent."""
-        below, nodes = np.full(len(self.points), -1), []
-        for parent, own in enumerate(above):
-            left = np.flatnonzero(place == parent)
-            node = own  # nested: a parent is its own first child
+        self.points, self.nodes, self.cover, self.children = points, [], [], []
+        everything = np.arange(len(points))
+        place, nodes, radius = np.zeros(len(points), np.int64), everything[:1], 2.0
+        while True:
+            cover = np.zeros(len(nodes))
+            np.maximum.at(cover, place, np.sqrt(np.maximum(2 - 2 * np.einsum("ij,ij->i", points, points[nodes[place]]), 0)))
+            self.nodes.append(nodes)
+            self.cover.append(cover)
+            if radius == 0:
+                break
+            radius = radius / 2 if radius > smallest else 0
+            below, next_place = self._halve(nodes, place, radius) if radius else (everything, everything)
+            parents = place[below]
+            self.children.append(np.split(np.argsort(parents, kind="stable"), np.cumsum(np.bincount(parents, minlength=len(nodes)))[:-1]))
+            nodes, place = below, next_place
+
+    def _halve(self, above: np.ndarray, place: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+        """Choose nodes below each node of a level until its vectors are within ``radius`` of one of them."""
+        nodes, below = [], np.empty(len(place), np.int64)
+        members = np.split(np.argsort(place, kind="stable"), np.cumsum(np.bincount(place, minlength=len(above)))[:-1])
+        for node, left in zip(above, members):
             while len(left):
-                near = _distance(self.points[left], self.points[node]) <= radius
-                near |= left == node
+                near = self.points[left] @ self.points[node] >= 1 - radius * radius / 2
+                near[left == node] = True
                 below[left[near]] = len(nodes)
                 nodes.append(node)
                 left = left[~near]
                 node = left[0] if len(left) else node
-        return np.array(nodes), below
+        return np.array(nodes, np.int64), below
 
-    def _add(self, nodes: np.ndarray, parents: np.ndarray, place: np.ndarray) -> None:
-        cover = np.zeros(len(nodes))
-        if len(nodes):
-            np.maximum.at(cover, place, _distance(self.points, self.points[nodes[place]]))
-        order = np.argsort(parents, kind="stable")
-        first = np.searchsorted(parents[order], np.arange(len(self.levels[-1][0]) + 1 if self.levels else 1))
-        self.levels.append((nodes, order, first, cover))
 
-
-def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(((a - b) ** 2).sum(-1), 0))
-
-
-def _children(order: np.ndarray, first: np.ndarray, parents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of ``parents`` each child comes from, and the child."""
-    many = first[parents + 1] - first[parents]
-    which = np.repeat(np.arange(len(parents)), many)
-    return which, order[first[parents][which] + np.arange(len(which)) - np.repeat(np.cumsum(many) - many, many)]
-
-
-def linked_vectors(a: CoverTree, b: CoverTree, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def linked_vectors(a: CoverTree, b: CoverTree, cosine: float, batch: int = 1024) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Rows of all pairs (from ``a``, from ``b``) with at least that cosine, in batches.
 
     Both trees are descended together.  Two nodes can have linked vectors below them only if
     they are no farther apart than the link distance and both covering radii together; other
     pairs of nodes are dropped with all that is below them.
     """
-    reach = np.sqrt(max(2 - 2 * cosine, 0)) + 1e-9
-    last = max(len(a.levels), len(b.levels)) - 1
-    todo = [(0, np.zeros(1, np.int64), np.zeros(1, np.int64))] if len(a.points) and len(b.points) else []
+    reach = np.sqrt(max(2 - 2 * cosine, 0)) + 1e-6
+    last = len(a.nodes) - 1
+    todo = [(0, 0, np.zeros(1, np.int64))] if len(a.points) and len(b.points) else []
     while todo:
-        depth, x, y = todo.pop()
-        if len(x) > 50_000:  # bounds memory
-            todo += [(depth, x[i:i + 50_000], y[i:i + 50_000]) for i in range(0, len(x), 50_000)]
-            continue
-        (nodes_a, _, _, cover_a), (nodes_b, _, _, cover_b) = a.levels[min(depth, len(a.levels) - 1)], b.levels[min(depth, len(b.levels) - 1)]
-        p, q = a.points[nodes_a[x]], b.points[nodes_b[y]]
-        if depth == last:
-            near = (p * q).sum(1) >= cosine
-            yield nodes_a[x[near]], nodes_b[y[near]]
-            continue
-        near = _distance(p, q) <= reach + cover_a[x] + cover_b[y]
-        x, y = x[near], y[near]
-        for tree, first in ((a, True), (b, False)):
-            if depth + 1 < len(tree.levels) and len(x):
-                _, order, start, _ = tree.levels[depth + 1]
-                which, child = _children(order, start, x if first else y)
-                x, y = (child, y[which]) if first else (x[which], child)
-        if len(x):
-            todo.append((depth + 1, x, y))
-
-
-def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, block: int = 2048, centres: int = 4096) -> DataFrame:
+        depth, node, partners = todo.pop()
+        below = depth + 1
+        own, other = a.children[depth][node], np.concatenate([b.children[depth][p] for p in partners])
+        for start in range(0, len(own), batch):  # bounds memory
+            x = own[start:start + batch]
+            together = a.points[a.nodes[below][x]] @ b.points[b.nodes[below][other]].T
+            if below == last:
+                i, j = np.nonzero(together >= cosine)
+                yield a.nodes[below][x[i]], b.nodes[below][other[j]]
+                continue
+            far = np.minimum(reach + a.cover[below][x][:, None] + b.cover[below][other][None, :], 2)
+            near = together >= 1 - far * far / 2 - 1e-12
+            todo += [(below, x[i], other[near[i]]) for i in np.flatnonzero(near.any(1))]
+
+
+def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, block: int = 8192, centres: int = 4096) -> DataFrame:
     """Link the rows of ``vectors`` (``vec_id``, ``embedding``, ``label``) of equal labels by cosine.
 
     Two rows are linked if their labels are equal and not null and the cosine of their
@@ -148,7 +129,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, block: int
                 if known is not None:
                     points = _unit(np.stack(frame["v"].to_numpy()[at]))
                     cell[at] = (points @ known.T).argmax(1)
-                    far[at] = _distance(points, known[cell[at]])
+                    far[at] = np.sqrt(((points - known[cell[at]]) ** 2).sum(1))
                     for i in at:
                         centre[i] = known[cell[i]]
             yield frame.assign(size=size, cell=cell, far=far, centre=centre)
