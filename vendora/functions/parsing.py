@@ -14,7 +14,7 @@ from pyspark.sql import Column, functions as F, types as T
 # '1,5', 'N/A' and '' do not parse and give NULL.
 _WIDE = T.DecimalType(38, 18)
 
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c) -> Column:

@@ -42,24 +42,25 @@ def check_primary_key_order_details(order_details: DataFrame) -> DataFrame:
 
 
 def check_foreign_key_sales_products(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Product codes of current sales that name no catalog product, with sales and units under them."""
-    current = latest_sales(sales).select("product_id", "quantity")
-    orphans = dangling_references(current, products, "product_id", "product_id")
-    return (orphans.groupBy("product_id")
-            .agg(F.count(F.lit(1)).alias("sale_count"),
-                 F.coalesce(F.sum(F.coalesce(parse_whole("quantity", "bigint"), F.lit(0))), F.lit(0))
-                 .cast("bigint").alias("total_quantity")))
+    """Product codes of current sales that name no catalog product, with sales and units under them.
+
+    Sales are counted per product first, so only one row per product takes part in the lookup.
+    """
+    sold = latest_sales(sales).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("sale_count"),
+        F.sum(F.coalesce(parse_whole("quantity"), F.lit(0)).cast("bigint")).alias("total_quantity"))
+    return dangling_references(sold, products, "product_id", "product_id").select("product_id", "sale_count", "total_quantity")
 
 
 def check_foreign_key_order_details(order_details: DataFrame, shop_orders: DataFrame,
                                     products: DataFrame) -> DataFrame:
     """Missing parents of order lines: unknown orders and unknown products, with line counts."""
-    no_order = (dangling_references(order_details, shop_orders, "order_id", "order_id")
-                .groupBy(F.col("order_id").cast("string").alias("value")).count()
-                .select(F.lit("shop_orders").alias("parent"), "value", F.col("count").alias("line_count")))
-    no_product = (dangling_references(order_details, products, "product_id", "product_id")
-                  .groupBy(F.col("product_id").alias("value")).count()
-                  .select(F.lit("products").alias("parent"), "value", F.col("count").alias("line_count")))
+    def missing(parents: DataFrame, key: str, name: str) -> DataFrame:
+        lines = order_details.groupBy(key).agg(F.count(F.lit(1)).alias("line_count"))
+        return dangling_references(lines, parents, key, key).select(
+            F.lit(name).alias("parent"), F.col(key).cast("string").alias("value"), "line_count")
+
+    no_order, no_product = missing(shop_orders, "order_id", "shop_orders"), missing(products, "product_id", "products")
     return no_order.unionByName(no_product)
 
 

@@ -123,6 +123,9 @@ def clean_sales(sales: DataFrame, costs: DataFrame, run_ts=None, hot_keys: list
     cost × 1.3 (exact product_id match), else 0; a missing quantity is 0.  Sales of
     products missing from the catalog are kept.  ``latest_only=False`` cleans every row
     as it is, for stores that keep all versions and pick the newest when read.
+
+    Revenue is wide enough for any quantity and price.  Loading a table with a narrower
+    column fails on a value that does not fit, so no revenue goes missing.
     """
     current = conform_sales_types(latest_sales(sales) if latest_only else sales)
     joined = lookup_join(current, costs, "product_id", hot_keys)
@@ -134,7 +137,7 @@ def clean_sales(sales: DataFrame, costs: DataFrame, run_ts=None, hot_keys: list
             .withColumn("quantity", quantity)
             .select(
                 "sale_id", "product_id", "quantity", "sale_price", "sale_date", "channel", "extracted_at",
-                (F.col("quantity") * F.col("sale_price")).try_cast("decimal(10,2)").alias("revenue"),
+                (F.col("quantity") * F.col("sale_price")).cast("decimal(20,2)").alias("revenue"),
                 month_label("sale_date").alias("sale_month"),
                 run_timestamp(run_ts).alias("processed_at"),
             ))
@@ -175,7 +178,7 @@ def products_processed(products: DataFrame, processed_sales: DataFrame, run_ts=N
         "product_id", "product_name", "category", "cost_price", "supplier", "status", "list_price",
         F.coalesce("total_sold", F.lit(0).cast("bigint")).alias("total_sold"),
         F.coalesce("avg_sale_price", "list_price").alias("avg_sale_price"),
-        F.coalesce(revenue, F.lit(0)).cast("decimal(12,2)").alias("product_revenue"),
+        F.coalesce(revenue, F.lit(0)).cast("decimal(20,2)").alias("product_revenue"),
         run_timestamp(run_ts).alias("processed_at"),
     )
 
@@ -296,7 +299,7 @@ priced_sales AS (
   FROM typed_sales s LEFT JOIN imputed_products p ON s.product_id = p.product_id),
 sales_processed AS (
   SELECT sale_id, product_id, quantity, sale_price, sale_date, channel, extracted_at,
-         TRY_CAST(quantity * sale_price AS DECIMAL(10,2)) AS revenue, strftime(sale_date, '%Y-%m') AS sale_month
+         CAST(quantity * sale_price AS DECIMAL(20,2)) AS revenue, strftime(sale_date, '%Y-%m') AS sale_month
   FROM priced_sales),
 sales_rollup AS (
   SELECT product_id, COUNT(*) AS sale_count, SUM(CAST(quantity AS BIGINT)) AS total_sold,
@@ -310,7 +313,7 @@ products_processed AS (
          COALESCE({_half_up_sql('r.price_sum', 'r.sale_count')},
                   TRY_CAST(ROUND(p.imputed_cost * 1.3, 2) AS DECIMAL(10,2))) AS avg_sale_price,
          COALESCE({_half_up_sql('CAST(r.total_sold AS DECIMAL(20,0)) * r.price_sum', 'r.sale_count', 12)},
-                  CAST(0 AS DECIMAL(12,2))) AS product_revenue
+                  CAST(0 AS DECIMAL(20,2))) AS product_revenue
   FROM imputed_products p LEFT JOIN sales_rollup r ON p.product_id = r.product_id),
 sales_report AS (
   SELECT s.sale_id, s.product_id, p.product_name, p.category, s.quantity, s.revenue,

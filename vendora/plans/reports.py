@@ -134,12 +134,12 @@ def daily_revenue_moving_average(processed_sales: DataFrame) -> DataFrame:
 
 
 def category_revenue_share(by_category: DataFrame) -> DataFrame:
-    """Each category's percentage share of all category revenue."""
+    """Each category's percentage share of all category revenue; NULL when there is no revenue at all."""
     # One row per category, so the grand total is a window over a small table.
     everything = Window.partitionBy()
     return by_category.select(
         "category", "total_sales",
-        (F.col("total_sales") * 100 / F.sum("total_sales").over(everything)).alias("share_pct"))
+        F.try_divide(F.col("total_sales") * 100, F.sum("total_sales").over(everything)).alias("share_pct"))
 
 
 def supplier_revenue(processed_sales: DataFrame, processed_products: DataFrame) -> DataFrame:

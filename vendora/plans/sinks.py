@@ -166,11 +166,15 @@ def export_category_report(spark: SparkSession, report: DataFrame, export_path:
 
 
 def export_sales_partitioned(processed_sales: DataFrame, out_path: str) -> DataFrame:
-    """Write the cleaned sales split into one folder per sale_month (NULL month in its own) and read back."""
+    """Write the cleaned sales split into one folder per sale_month (NULL month in its own) and read back.
+
+    The whole earlier export is replaced, months that are absent now included.  A month with
+    many sales is written by several tasks.
+    """
     cols = [c for c in processed_sales.columns if c != "processed_at"]
     (processed_sales.select(*cols)
-        .repartition("sale_month")
-        .write.mode("overwrite").partitionBy("sale_month").parquet(out_path))
+        .hint("rebalance", "sale_month")
+        .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("sale_month").parquet(out_path))
     schema = T.StructType([f for f in processed_sales.select(*cols).schema.fields])
     spark = processed_sales.sparkSession
     return spark.read.schema(schema).parquet(out_path).select(*cols)

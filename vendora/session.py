@@ -47,7 +47,7 @@ def apply_job_conf(spark: SparkSession) -> None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, setting a local one only when none is set."""
+    """Return the session's checkpoint folder; a local session without one gets a temporary folder."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
@@ -55,6 +55,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         if current:
             sc.setCheckpointDir(current)
     if not current:
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="vendora-ckpt-")
         sc.setCheckpointDir(current)
         spark.conf.set("spark.checkpoint.dir", current)

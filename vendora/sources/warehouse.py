@@ -12,19 +12,24 @@ checkpoint folder), never a machine-local folder.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vendora.schemas import column_names, ddl_columns
 
 
 class Warehouse:
-    """The tables of one warehouse database, stored under ``root``."""
+    """The tables of one warehouse database, stored under ``root``.
+
+    Each root has a database of its own, named after it unless ``database`` is given.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "vendora"):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.database = database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}'")
+        self.database = database or f"vendora_{zlib.crc32(self.root.encode()):08x}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
 
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
