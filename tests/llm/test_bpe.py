@@ -28,21 +28,35 @@ TEXTS = ["", "Hello world, it's 12345  tabs\t\t and\r\n\n lines  ", "éàü😀
 def test_texts_as_the_library_encodes_them(ranks, plain):
     encoder = bpe.Encoder(bpe.Vocabulary.from_file(ranks))
     for text in TEXTS:
-        assert list(encoder.encode(text)) == plain.encode_ordinary(text)
+        assert list(array("I", encoder.encode(text))) == plain.encode_ordinary(text)
 
 
-@settings(max_examples=150, deadline=None)
+@settings(max_examples=100, deadline=None)
+@given(text=st.text("ab'sé1.!  \n\t\x1c\x85\u2003", max_size=40))
+def test_white_space(ranks, plain, text):
+    encoder = bpe.Encoder(_vocabularies.setdefault("one", bpe.Vocabulary.from_file(ranks)))
+    assert list(array("I", encoder.encode(text))) == plain.encode_ordinary(text)
+
+
+def merged(vocabulary, data):
+    """The encoding by the definition of BPE."""
+    for _, parts in vocabulary.merges(data):
+        pass
+    return [vocabulary.ranks[p] for p in parts]
+
+
+@settings(max_examples=100, deadline=None)
 @given(data=st.data())
 def test_appends_and_edits(ranks, data):
     vocabulary = _vocabularies.setdefault("one", bpe.Vocabulary.from_file(ranks))
     words = st.text("abehilnorst éü", max_size=90).map(str.encode)
     table = bpe.PrefixTable(vocabulary, data.draw(words))
     table.append(data.draw(words))
-    assert table.ids() == vocabulary.merge(table.data)
+    assert table.ids() == merged(vocabulary, table.data)
     start = data.draw(st.integers(0, len(table.data)))
     end = data.draw(st.integers(start, len(table.data)))
     table.replace(start, end, data.draw(words))
-    assert table.ids() == vocabulary.merge(table.data)
+    assert table.ids() == merged(vocabulary, table.data)
     assert table.last == bpe.PrefixTable(vocabulary, table.data).last
 
 

@@ -9,9 +9,10 @@ edit only the entries from there on can change.
 from __future__ import annotations
 
 import base64
-from array import array
+import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -20,43 +21,77 @@ from pyspark.sql import DataFrame
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+_NEVER = 1 << 62  # the rank of a pair that is no token
+
+
 class Vocabulary:
     """Tokens and ranks, with the test whether two tokens may stand side by side."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
+    def __init__(self, ranks: dict[bytes, int], remembered: int = 600_000):
+        self.ranks, self.remembered = ranks, remembered
         self.tokens = {rank: token for token, rank in ranks.items()}
+        #: Lengths, from long to short, of the tokens that end in three given bytes.
+        endings: dict[bytes, set[int]] = {}
+        for token in ranks:
+            if len(token) > 2:
+                endings.setdefault(token[-3:], {1, 2}).add(len(token))
+        self.endings = {ending: sorted(lengths, reverse=True) for ending, lengths in endings.items()}
         self.longest = max(map(len, ranks), default=1)
-        self._fits: dict[tuple[int | None, int], bool] = {}
+        self.known_fits: dict[tuple[int | None, int], bool] = {}
+        self._histories: dict[int, list[tuple[int, bytes, bytes]] | None] = {}
 
     @classmethod
     def from_file(cls, data: bytes) -> Vocabulary:
         """Read the lines "base64 token, rank" of a rank file's content."""
         return cls({base64.b64decode(token): int(rank) for token, rank in (line.split() for line in data.splitlines() if line)})
 
-    def merge(self, data: bytes) -> list[int]:
-        """Encode by the definition of BPE: merge the leftmost pair of least rank until none is left."""
+    def merges(self, data: bytes) -> Iterator[tuple[int, list[bytes]]]:
+        """BPE by its definition: merge the leftmost pair of least rank until none is left.
+
+        Yields the rank of each merge and the parts after it, first of all the single bytes.
+        """
         parts = [data[i:i + 1] for i in range(len(data))]
+        yield -1, parts
         while len(parts) > 1:
-            rank, at = min((self.ranks.get(parts[i] + parts[i + 1], 1 << 62), i) for i in range(len(parts) - 1))
-            if rank == 1 << 62:
+            pairs = [self.ranks.get(a + b, _NEVER) for a, b in zip(parts, parts[1:])]
+            if (rank := min(pairs)) == _NEVER:
                 break
+            at = pairs.index(rank)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ranks[p] for p in parts]
+            yield rank, parts
+
+    def _history(self, token: int) -> list[tuple[int, bytes, bytes]] | None:
+        """The rank of each merge that makes a token, with the first and last part after it; None if merging never makes it."""
+        if token not in self._histories:
+            steps = [(rank, parts[0], parts[-1]) for rank, parts in self.merges(self.tokens[token])]
+            self._histories[token] = steps if steps[-1][1] == self.tokens[token] else None
+        return self._histories[token]
 
     def fits(self, left: int | None, right: int) -> bool:
         """Whether the encoding of both tokens' bytes together is just these two tokens.
 
         Without a left one: whether the right token's bytes are encoded as this one token.
+        Each side merges as it does alone until a pair across the border is the next to merge.
         """
-        known = self._fits.get((left, right))
-        if known is None:
-            if len(self._fits) > 2_000_000:
-                self._fits.clear()
-            known = self._fits[left, right] = (
-                self.merge(self.tokens[right]) == [right] if left is None
-                else self.merge(self.tokens[left] + self.tokens[right]) == [left, right])
-        return known
+        if len(self.known_fits) >= self.remembered:
+            self.known_fits.clear()
+        a, b = self._history(right) if left is None else self._history(left), self._history(right)
+        fits = a is not None and b is not None
+        i = j = 0
+        while fits and left is not None:
+            next_a = a[i + 1][0] if i + 1 < len(a) else _NEVER
+            next_b = b[j + 1][0] if j + 1 < len(b) else _NEVER
+            across = self.ranks.get(a[i][2] + b[j][1], _NEVER)
+            if across < next_a and across <= next_b and across != _NEVER:
+                fits = False
+            elif next_a == next_b == _NEVER:
+                break
+            elif next_a <= next_b:
+                i += 1
+            else:
+                j += 1
+        self.known_fits[left, right] = fits
+        return fits
 
 
 class PrefixTable:
@@ -72,13 +107,18 @@ class PrefixTable:
         self._fill(len(self.data))
 
     def _fill(self, stop: int) -> None:
-        data, last, find, fits, longest = self.data, self.last, self.vocabulary.ranks.get, self.vocabulary.fits, self.vocabulary.longest
+        data, last, vocabulary = self.data, self.last, self.vocabulary
+        find, known, endings = vocabulary.ranks.get, vocabulary.known_fits, vocabulary.endings
         for end in range(len(last) + 1, stop + 1):
-            for begin in range(end - longest if end > longest else 0, end):
-                token = find(data[begin:end])
-                if token is not None and fits(last[begin - 1] if begin else None, token):
-                    last.append(token)
-                    break
+            for length in endings.get(data[end - 3:end], (2, 1)) if end > 2 else (2, 1):
+                begin = end - length
+                token = find(data[begin:end]) if begin >= 0 else None
+                if token is not None:
+                    left = last[begin - 1] if begin else None
+                    fits = known.get((left, token))
+                    if fits or fits is None and vocabulary.fits(left, token):
+                        last.append(token)
+                        break
             else:
                 raise ValueError("the vocabulary lacks a single byte")
 
@@ -108,31 +148,56 @@ class PrefixTable:
         return found[::-1]
 
 
+class Recent(dict):
+    """Results of ``make`` for recent keys.  When it is full, what was not used lately goes."""
+
+    def __init__(self, make, most: int):
+        super().__init__()
+        self.make, self.most, self.older = make, most, {}
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        if len(key) <= 64:
+            if len(self) >= self.most:
+                self.older = dict(self)
+                self.clear()
+            self[key] = value
+        return value
+
+
+#: A space between two characters that are not white space.  No piece reaches across it from the left.
+_BREAK = re.compile(r"(?<=\S) (?=\S)")
+_UNEVEN = re.compile(r"\s | \s|\A | \Z")
+
+
 class Encoder:
-    """Encodes texts piece by piece; remembers the encodings of recent pieces."""
+    """Encodes texts piece by piece; ids are little-endian unsigned 32-bit integers.
+
+    A text is first cut at single spaces, where ``pattern`` always begins a new piece, so that
+    a word met before needs neither the pattern nor a prefix table.
+    """
 
-    def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, remembered: int = 500_000):
-        self.vocabulary, self.pieces = vocabulary, regex.compile(pattern).findall
-        self.remembered, self.known = remembered, {}
+    def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, remembered: int = 120_000):
+        self.vocabulary, self.split = vocabulary, regex.compile(pattern).findall
+        self.pieces = Recent(self._piece, remembered)
+        self.words = Recent(lambda word: self._pieces(" " + word), remembered)
 
-    def piece(self, piece: str) -> list[int]:
+    def _piece(self, piece: str) -> bytes:
         data = piece.encode("utf-8", "surrogatepass")
         whole = self.vocabulary.ranks.get(data)
-        ids = [whole] if whole is not None else PrefixTable(self.vocabulary, data).ids()
-        if len(data) <= 64:
-            if len(self.known) >= self.remembered:
-                self.known.clear()
-            self.known[piece] = ids
-        return ids
+        return np.array([whole] if whole is not None else PrefixTable(self.vocabulary, data).ids(), "<u4").tobytes()
+
+    def _pieces(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
-    def encode(self, text: str) -> array:
-        ids, known, encode = array("I"), self.known, self.piece
-        for piece in self.pieces(text):
-            ids.extend(known.get(piece) or encode(piece))
-        return ids
+    def encode(self, text: str) -> bytes:
+        first, *words = _BREAK.split(text) if _UNEVEN.search(text) else text.split(" ")
+        return self._pieces(first) + b"".join(map(self.words.__getitem__, words))
 
-    def decode(self, ids) -> bytes:
-        return b"".join(map(self.vocabulary.tokens.__getitem__, ids))
+    def decode(self, ids: bytes) -> bytes:
+        return b"".join(map(self.vocabulary.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 _encoders: dict[tuple[int, str], Encoder] = {}
@@ -158,7 +223,7 @@ def encode_texts(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(shared.value, pattern)
         for batch in batches:
-            ids = pa.array((encoder.encode(t.as_py() or "").tobytes() for t in batch.column(at)), pa.binary())
+            ids = pa.array((encoder.encode(t.as_py() or "") for t in batch.column(at)), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns[:at], ids, *batch.columns[at + 1:]], names)
 
     names = ["ids" if c == "text" else c for c in docs.columns]
@@ -174,7 +239,7 @@ def decode_ids(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(shared.value, SPLIT_PATTERN)
         for batch in batches:
-            decoded = pa.array((encoder.decode(array("I", ids.as_py())) for ids in batch.column(at)), pa.binary())
+            decoded = pa.array((encoder.decode(ids.as_py()) for ids in batch.column(at)), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, decoded], names)
 
     names = [*encoded.columns, "decoded"]
