@@ -96,7 +96,7 @@ def fit_contexts(counts: pd.DataFrame, max_costs: int = 16_000_000) -> ContextMo
 
     even = np.full(size, 1 / 256)
     even[0] = 1 - len(seen) / 256
-    shorter, known, tables = np.tile(even, (1, len(languages), 1)), np.zeros(1, np.int64), []
+    shorter, known, costs = np.tile(even, (1, len(languages), 1)), np.zeros(1, np.int64), []
     row, rows = np.zeros(1, np.int64), 0
     for order in range(ORDER + 1):
         context = np.zeros(len(s), np.int64)
@@ -106,24 +106,30 @@ def fit_contexts(counts: pd.DataFrame, max_costs: int = 16_000_000) -> ContextMo
         if order == ORDER:
             most = max(1, max_costs // (size * len(languages)))
             keys = np.sort(keys[np.argsort(-np.bincount(at, n), kind="stable")[:most]])
-        use = np.isin(context, keys)
-        table = np.zeros((len(keys), len(languages), size))
-        np.add.at(table, (np.searchsorted(keys, context[use]), lang[use], s[use, ORDER]), n[use])
-        total, different = table.sum(2, keepdims=True), (table > 0).sum(2, keepdims=True)
-        free = np.where(table > 0, 0, shorter[np.searchsorted(known, keys % size ** max(order - 1, 0))])
-        left = free.sum(2, keepdims=True)
-        escape = np.where(total > 0, different / np.maximum(total + different, 1), 1)
-        table = table / np.maximum(total + different, 1) + np.divide(free, left, out=np.zeros_like(free), where=left > 0) * escape
-        table /= table.sum(2, keepdims=True)  # a context that every byte has followed has no escape
+        use = np.flatnonzero(np.isin(context, keys))
+        use = use[np.argsort(context[use], kind="stable")]
+        exact = []
+        for start in range(0, len(keys), 1000):  # bounds the memory beside the result
+            part = keys[start:start + 1000]
+            own = use[slice(*np.searchsorted(context[use], [part[0], part[-1] + 1]))]
+            table = np.zeros((len(part), len(languages), size))
+            np.add.at(table, (np.searchsorted(part, context[own]), lang[own], s[own, ORDER]), n[own])
+            total, different = table.sum(2, keepdims=True), (table > 0).sum(2, keepdims=True)
+            free = np.where(table > 0, 0, shorter[np.searchsorted(known, part % size ** max(order - 1, 0))])
+            left = free.sum(2, keepdims=True)
+            escape = np.where(total > 0, different / np.maximum(total + different, 1), 1)
+            table = table / np.maximum(total + different, 1) + np.divide(free, left, out=np.zeros_like(free), where=left > 0) * escape
+            table /= table.sum(2, keepdims=True)  # a context that every byte has followed has no escape
+            if order < ORDER:
+                exact.append(table.copy())
+            table[:, :, 0] /= max(256 - len(seen), 1)  # one of the unseen bytes
+            costs.append(-np.log2(np.maximum(table, 1e-30)).transpose(0, 2, 1).astype(np.float32).reshape(-1, len(languages)))
         row = np.tile(row, size) if order else row
         row[keys] = rows + np.arange(len(keys))
         rows += len(keys)
-        tables.append(table.astype(np.float32))
-        shorter, known = table, keys
-    chance = np.concatenate(tables)
-    chance[:, :, 0] /= max(256 - len(seen), 1)  # one of the unseen bytes
-    cost = -np.log2(np.maximum(chance, 1e-30)).transpose(0, 2, 1).reshape(-1, len(languages))
-    return ContextModel(languages, symbol, row.astype(np.int32), np.ascontiguousarray(cost))
+        if order < ORDER:
+            shorter, known = np.concatenate(exact), keys
+    return ContextModel(languages, symbol, row.astype(np.int32), np.concatenate(costs))
 
 
 def predict(model: ContextModel | None, text: str | None) -> tuple[str, float]:
