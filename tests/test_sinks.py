@@ -1,11 +1,12 @@
 import datetime as dt
 import logging
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
 
 from vendora import schemas
-from vendora.operators.upsert import read_store, upsert_latest
+from vendora.operators.upsert import compact, read_store, upsert_latest
 from vendora.plans import cleaning, sinks
 from vendora.sources import csv_stage
 from vendora.sources.feeds import MissingInputError, read_table
@@ -52,17 +53,41 @@ def test_refresh_keeps_declared_schema_and_is_idempotent(spark, tmp_dir):
     assert t.schema.simpleString() == "struct<k:string,v:decimal(10,2)>"
 
 
-def test_upsert_newest_wins_and_reapply_is_noop(spark, tmp_dir):
-    path = f"{tmp_dir}/store"
+def _files(path):
+    return {f: f.stat().st_mtime_ns for f in pathlib.Path(path).rglob("*.parquet")}
+
+
+def test_upsert_newest_wins_and_leaves_old_files_alone(spark, tmp_dir):
+    path, columns = f"{tmp_dir}/store", "k string, ts timestamp, v int"
     t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 5)
-    first = spark.createDataFrame([("a", t0, 1), ("b", t0, 2)], "k string, ts timestamp, v int")
-    upsert_latest(spark, path, first, "k", "ts", buckets=4)
-    later = spark.createDataFrame([("a", t1, 10), ("b", dt.datetime(2023, 1, 1), 20), ("c", t1, 30)],
-                                  "k string, ts timestamp, v int")
-    upsert_latest(spark, path, later, "k", "ts", buckets=4)
-    upsert_latest(spark, path, later, "k", "ts", buckets=4)
-    got = {r.k: r.v for r in read_store(spark, path, first.schema).collect()}
-    assert got == {"a": 10, "b": 2, "c": 30}
+    first = spark.createDataFrame([("a", t0, 1), ("b", t0, 2)], columns)
+    stored = lambda **only: {r.k: r.v for r in read_store(spark, path, first.schema, "k", "ts", **only).collect()}
+    assert stored() == {}
+    upsert_latest(spark, path, first)
+    before = _files(path)
+    later = spark.createDataFrame([("a", t1, 10), ("b", t0, 20), ("c", t1, 30)], columns)
+    upsert_latest(spark, path, later)
+    upsert_latest(spark, path, later)
+    assert before.items() <= _files(path).items()
+    assert stored() == {"a": 10, "b": 2, "c": 30}
+    assert stored(before=1) == {"a": 1, "b": 2}
+    compact(spark, path, first.schema, "k", "ts")
+    upsert_latest(spark, path, spark.createDataFrame([("c", t0, 40), ("d", t0, 4)], columns))
+    assert stored() == {"a": 10, "b": 2, "c": 30, "d": 4}
+    assert stored(keys=later) == {"a": 10, "b": 2, "c": 30}
+
+
+def test_upsert_that_stopped_part_way_is_invisible_until_repeated(spark, tmp_dir):
+    path, columns = f"{tmp_dir}/store", "k string, ts int, v int"
+    old, new = (spark.createDataFrame([(k, ts, ts) for k in keys], columns) for keys, ts in (("abc", 1), ("bcd", 2)))
+    stored = lambda: {r.k: r.v for r in read_store(spark, path, old.schema, "k", "ts").collect()}
+    upsert_latest(spark, path, old, batch=0)
+    upsert_latest(spark, path, new, batch=1)
+    pathlib.Path(path, "batch-1", "_SUCCESS").unlink()  # as if the job had stopped before it was whole
+    assert stored() == {"a": 1, "b": 1, "c": 1}
+    upsert_latest(spark, path, new, batch=1)
+    upsert_latest(spark, path, old, batch=1)  # already whole: skipped
+    assert stored() == {"a": 1, "b": 2, "c": 2, "d": 2}
 
 
 def _feed(spark):
@@ -80,9 +105,9 @@ def _feed(spark):
 def test_incremental_load_resumes_without_loss_or_repeats(spark, tmp_dir):
     products, sales = _feed(spark)
     root = f"{tmp_dir}/inc"
-    part = sinks.incremental_daily_load(spark, products, sales, root, RUN, max_days=2, days_per_job=1)
+    part = sinks.incremental_daily_load(spark, products, sales, root, RUN, max_days=2)
     assert part.count() == 2
-    log = sinks.incremental_daily_load(spark, products, sales, root, RUN, days_per_job=2)
+    log = sinks.incremental_daily_load(spark, products, sales, root, RUN)
     assert sorted((r.landing_date.day, r.rows_landed) for r in log.collect()) == [(1, 1), (2, 2), (4, 1), (5, 1)]
     expected = cleaning.sales_processed(sales, products, RUN)
     table = sinks.incremental_sales_table(spark, root, expected.schema)
@@ -91,6 +116,29 @@ def test_incremental_load_resumes_without_loss_or_repeats(spark, tmp_dir):
     assert again.count() == 4
 
 
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_incremental_load_finds_days_that_land_later(spark, tmp_dir, mode):
+    products, sales = _feed(spark)
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    try:
+        early = sales.where("extracted_at < '2024-03-03'")
+        assert sinks.incremental_daily_load(spark, products, early, tmp_dir, RUN).count() == 2
+        committed = _files(f"{tmp_dir}/versions")
+        assert sinks.incremental_daily_load(spark, products, sales, tmp_dir, RUN).count() == 4
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+    assert committed.items() <= _files(f"{tmp_dir}/versions").items()
+    expected = cleaning.sales_processed(sales, products, RUN)
+    assert sorted(sinks.incremental_sales_table(spark, tmp_dir, expected.schema).collect()) == sorted(expected.collect())
+
+
+def test_incremental_load_refuses_sales_without_landing_time(spark, tmp_dir):
+    products, sales = _feed(spark)
+    with pytest.raises(ValueError, match="5 sales"):
+        sinks.incremental_daily_load(spark, products, sales.withColumn("extracted_at", F.lit(None).cast("timestamp")), tmp_dir, RUN)
+
+
 def test_merge_corrections_equals_full_clean(spark, tmp_dir):
     products, sales = _feed(spark)
     merged = sinks.merge_sales_corrections(spark, products, sales, f"{tmp_dir}/m", dt.datetime(2024, 3, 3), RUN)

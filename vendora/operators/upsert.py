@@ -1,64 +1,77 @@
-"""Keyed upserts into a Parquet table without a transactional table format.
-
-The stored table is split into ``buckets`` folders by a hash of the key, so one key
-always lives in one bucket.  An upsert reads only the buckets its incoming keys touch,
-keeps the newest version of each key (the stored row wins a tie, so re-applying the
-same rows changes nothing), cuts the lineage with ``checkpoint()`` (the result no longer
-depends on the files about to be replaced) and overwrites just those buckets with
-dynamic partition overwrite.  Re-running an upsert that stopped part way is safe: the
-merge is idempotent.
+"""Keyed upserts into Parquet files, merged on read.
+
+Every upsert adds one folder, ``batch-<number>``, and leaves all earlier files alone.  A batch
+counts once Spark has put its ``_SUCCESS`` marker there, which it does after all rows are in
+place.  A write that stopped part way stays invisible and is replaced when the batch runs again;
+a batch that is already whole is not written again.
+
+Readers keep the newest version of each key.  ``compact`` writes that result as a new starting
+point, so that reads do not slow down as batches add up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from vendora.operators.dedupe import latest_by
 
-BUCKET_COLUMN = "key_bucket"
+BATCH_COLUMN = "_stored_in_batch"
+
+
+def committed_batches(spark: SparkSession, path: str, kind: str = "batch") -> list[int]:
+    """Numbers of the whole batches at ``path``, in order."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{kind}-*/_SUCCESS")
+    found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
+    return sorted(int(f.getPath().getParent().getName().rsplit("-", 1)[1]) for f in found or [])
+
+
+def commit_batch(df: DataFrame, path: str, batch: int, kind: str = "batch") -> None:
+    """Write ``df`` as batch number ``batch``, unless that batch is already whole."""
+    spark = df.sparkSession
+    if batch in committed_batches(spark, path, kind):
+        return
+    df.write.mode("overwrite").parquet(f"{path}/{kind}-{batch}")
+    if batch not in committed_batches(spark, path, kind):
+        raise RuntimeError("no _SUCCESS marker was written; enable mapreduce.fileoutputcommitter.marksuccessfuljobs")
 
 
-def key_bucket(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def upsert_latest(spark: SparkSession, path: str, incoming: DataFrame, batch: int | None = None) -> None:
+    """Add ``incoming`` to the store at ``path``.
 
+    ``batch`` makes the upsert repeatable: a number that is already stored is skipped.  Without
+    it the rows become the next batch.
+    """
+    if batch is None:
+        batch = max(committed_batches(spark, path) + committed_batches(spark, path, "merged"), default=-1) + 1
+    commit_batch(incoming.withColumn(BATCH_COLUMN, F.lit(batch).cast("long")), path, batch)
 
-def write_buckets(df: DataFrame, path: str, key: str, buckets: int) -> None:
-    """Overwrite the buckets present in ``df`` (others are kept) at ``path``."""
-    (df.withColumn(BUCKET_COLUMN, key_bucket(key, buckets))
-       .repartition(BUCKET_COLUMN)
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(BUCKET_COLUMN).parquet(path))
 
+def read_store(spark: SparkSession, path: str, schema: T.StructType, key: str, version: str,
+               before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+    """One row per key: its greatest ``version``, of equal ones the first stored.
 
-def read_store(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The stored rows (without the bucket column); empty with ``schema`` when nothing is stored."""
-    from vendora.sources.feeds import MissingInputError, read_table
-    try:
-        return read_table(spark, path).drop(BUCKET_COLUMN).select(*[f.name for f in schema.fields])
-    except MissingInputError:
+    ``before`` leaves out that batch and later ones; ``keys`` restricts the result to the keys in it.
+    An empty store gives no rows.
+    """
+    wanted = lambda kind: [n for n in committed_batches(spark, path, kind) if before is None or n < before]
+    start = wanted("merged")[-1:]
+    folders = [f"{path}/merged-{n}" for n in start]
+    folders += [f"{path}/batch-{n}" for n in wanted("batch") if not start or n > start[0]]
+    if not folders:
         return spark.createDataFrame([], schema)
+    stored = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    rows = spark.read.schema(stored).parquet(*folders)
+    if keys is not None:
+        rows = rows.join(keys.select(key), key, "left_semi")
+    return latest_by(rows, key, version, prefer_first=BATCH_COLUMN).select(*schema.fieldNames())
 
 
-def upsert_latest(spark: SparkSession, path: str, incoming: DataFrame, key: str, version: str,
-                  buckets: int = 64) -> None:
-    """Merge ``incoming`` into the store at ``path``: per key, the greatest ``version`` wins.
+def compact(spark: SparkSession, path: str, schema: T.StructType, key: str, version: str) -> None:
+    """Write the newest version of every key once more, for readers to start from.
 
-    An unseen key is inserted; an incoming row whose version is not newer than the stored
-    one changes nothing.
+    The folders it replaces are no longer read and may be deleted once no reader uses them.
     """
-    inc = incoming.withColumn(BUCKET_COLUMN, key_bucket(key, buckets))
-    touched = [r[0] for r in inc.select(BUCKET_COLUMN).distinct().collect()]  # at most ``buckets`` values
-    if not touched:
-        return
-    columns = incoming.columns + [BUCKET_COLUMN]
-    try:
-        # Filtering on the partition column prunes the untouched bucket folders at the scan.
-        old = spark.read.parquet(path).where(F.col(BUCKET_COLUMN).isin(touched)).select(*columns)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
-        old = spark.createDataFrame([], inc.schema)
-    both = (old.withColumn("__src", F.lit(0))
-            .unionByName(inc.withColumn("__src", F.lit(1))))
-    merged = latest_by(both, key, version, prefer_first="__src").drop("__src", BUCKET_COLUMN)
-    write_buckets(merged.checkpoint(), path, key, buckets)
+    batches = committed_batches(spark, path)
+    if batches:
+        rows = read_store(spark, path, schema, key, version, before=batches[-1] + 1)
+        commit_batch(rows.withColumn(BATCH_COLUMN, F.lit(batches[-1]).cast("long")), path, batches[-1], "merged")

@@ -269,10 +269,9 @@ def merge_sales_corrections(spark: SparkSession, products: DataFrame, sales: Dat
     before = sales.where(F.col("extracted_at") < F.lit(cutoff).cast("timestamp"))
     after = sales.where(F.col("extracted_at") >= F.lit(cutoff).cast("timestamp"))
     first = cleaning.clean_sales(before, costs, run_ts)
-    from vendora.operators.upsert import write_buckets
-    write_buckets(first, store_path, SALES_KEY, 64)
-    upsert_latest(spark, store_path, cleaning.clean_sales(after, costs, run_ts), SALES_KEY, SALES_VERSION)
-    return read_store(spark, store_path, first.schema)
+    upsert_latest(spark, store_path, first)
+    upsert_latest(spark, store_path, cleaning.clean_sales(after, costs, run_ts))
+    return read_store(spark, store_path, first.schema, SALES_KEY, SALES_VERSION)
 
 
 BATCH_LOG_SCHEMA = T.StructType([T.StructField("landing_date", T.DateType()),
@@ -311,17 +310,6 @@ def _record_day(spark: SparkSession, log_path: str, day: dt.date, rows: int) ->
         raise OSError(f"could not commit batch record {final}")
 
 
-def stage_by_landing_day(sales: DataFrame, stage_path: str) -> None:
-    """Write the feed once, split into one folder per landing day (UTC date of extracted_at).
-
-    Every later batch then reads only its own day's folder (partition pruning), so the
-    whole load reads the feed once instead of once per day.
-    """
-    (sales.withColumn("landing_date", F.to_date("extracted_at"))
-        .repartition("landing_date")
-        .write.mode("overwrite").partitionBy("landing_date").parquet(stage_path))
-
-
 def incremental_sales_table(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """The merged sales table of an incremental load: the newest version of every sale over
     the committed days' batches (merge on read).  A day written but not yet committed is
@@ -336,52 +324,46 @@ def incremental_sales_table(spark: SparkSession, root: str, schema: T.StructType
 
 
 def incremental_daily_load(spark: SparkSession, products: DataFrame, sales: DataFrame, root: str,
-                           run_ts=None, max_days: int | None = None, days_per_job: int = 31) -> DataFrame:
+                           run_ts=None, max_days: int | None = None) -> DataFrame:
     """Load the sales one landing day (UTC date of extracted_at) at a time, in date order,
     with a record of committed days.
 
-    The feed is first staged by landing day (``root/stage``), so every day is read from
-    its own folder.  Each day's rows are cleaned and written as that day's folder of the
-    versions store (``root/versions/landing_date=<day>``), replacing any earlier attempt
-    of the same day; then the day's record is committed to ``root/batch_log``, in date
-    order.  Readers see committed days only, and merge by sale_id on read
-    (``incremental_sales_table``): per sale the newest extracted_at wins, so a day's
-    corrections supersede earlier days' versions.  A day costs only its own rows,
-    whatever the size of the table already loaded.
-
-    To spare one Spark job per day, the folders of up to ``days_per_job`` consecutive
-    pending days are written by one job (each day still its own folder) before those
-    days are committed one by one.  A restarted run skips the committed days and rewrites
-    the others' folders, so no day is lost or applied twice.  ``max_days`` stops after
-    that many days (to resume later).  Returns the batch log.
+    The days to load are those in the feed that have no record yet, so days that land after
+    an earlier run are found whatever that run left behind.  Each day's rows are cleaned and
+    written as that day's folder of the versions store (``root/versions/landing_date=<day>``),
+    replacing any earlier attempt of the same day; then the day's record is committed to
+    ``root/batch_log``, in date order.  Readers see committed days only, and merge by sale_id
+    on read (``incremental_sales_table``): per sale the newest extracted_at wins, so a day's
+    corrections supersede earlier days' versions.
+
+    The folders of all pending days are written in one pass over their rows, usually one day's;
+    a day with many rows is written by several tasks.  A restarted run skips the committed days
+    and rewrites the others' folders, so no day is lost or applied twice.  ``max_days`` stops
+    after that many days (to resume later).  A row without a landing time belongs to no day
+    and fails the load before anything is written.  Returns the batch log.
     """
-    from pyspark.sql import Observation
     run_ts = run_ts or now_utc()
-    log_path, versions_path, stage_path = f"{root}/batch_log", f"{root}/versions", f"{root}/stage"
+    log_path = f"{root}/batch_log"
     done = {r[0] for r in committed_days(spark, log_path).select("landing_date").collect()}
-    if not _exists(spark, f"{stage_path}/_SUCCESS"):
-        stage_by_landing_day(sales, stage_path)
-    staged = spark.read.parquet(stage_path)
-    costs = cleaning.product_costs(products).checkpoint()
     # One row per landing day: a few hundred per year, independent of the data volume.
-    days = [r[0] for r in staged.select("landing_date").distinct().orderBy("landing_date").collect()]
-    pending = [d for d in days if d not in done]
-    if max_days is not None:
-        pending = pending[:max_days]
-    for start in range(0, len(pending), max(1, days_per_job)):
-        group = pending[start:start + max(1, days_per_job)]
-        obs = Observation(f"landed_{group[0].isoformat()}")
-        counts = [F.sum(F.when(F.col("landing_date") == F.lit(d), 1).otherwise(0)).alias(d.isoformat())
-                  for d in group]
-        batch = staged.where(F.col("landing_date").isin(group)).observe(obs, *counts)
-        # Every row is kept as a version (no shuffle): the newest per sale wins on read.
-        cleaned = cleaning.clean_sales(batch.drop("landing_date"), costs, run_ts, latest_only=False)
-        (cleaned.withColumn("landing_date", F.to_date("extracted_at"))
+    landed = dict(sales.groupBy(F.to_date("extracted_at")).count().collect())
+    if None in landed:
+        raise ValueError(f"{landed[None]} sales have no landing time (extracted_at)")
+    pending = sorted(landed.keys() - done)[:max_days]
+    if pending:
+        day = F.to_date("extracted_at")
+        # The range reaches the scan and skips files of other days; the list is exact.
+        batch = sales.where((F.col("extracted_at") >= F.lit(pending[0]).cast("timestamp"))
+                            & (F.col("extracted_at") < F.lit(pending[-1] + dt.timedelta(days=1)).cast("timestamp"))
+                            & day.isin(pending))
+        costs = cleaning.product_costs(products).checkpoint()
+        # Every row is kept as a version: the newest per sale wins on read.
+        (cleaning.clean_sales(batch, costs, run_ts, latest_only=False)
+            .withColumn("landing_date", day).hint("rebalance", "landing_date")
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("landing_date").parquet(versions_path))
-        landed = obs.get
-        for d in group:
-            _record_day(spark, log_path, d, int(landed[d.isoformat()] or 0))
+            .partitionBy("landing_date").parquet(f"{root}/versions"))
+        for d in pending:
+            _record_day(spark, log_path, d, landed[d])
     return committed_days(spark, log_path).select("landing_date", "rows_landed")
 
 

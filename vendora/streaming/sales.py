@@ -3,7 +3,7 @@
 The feed is read as a file stream (new files are picked up as they land) and every
 micro-batch is handled in ``foreachBatch`` with the same batch code the daily job uses:
 
-* ``ingest_latest_sales`` cleans each batch and upserts it by sale_id into a bucketed
+* ``ingest_latest_sales`` cleans each batch and upserts it by sale_id into a
   Parquet store (newest ``extracted_at`` wins, re-applying a batch changes nothing).
 * ``stream_revenue_by_day_channel`` keeps revenue per (sale_date, channel) exact under
   corrections: each batch turns the versions it supersedes into negative deltas and the
@@ -13,8 +13,8 @@ micro-batch is handled in ``foreachBatch`` with the same batch code the daily jo
 
 Progress lives in the query's checkpoint folder.  Spark replays at most the last
 uncommitted batch after a stop; every output here is written so that a replay is
-harmless: upserts and key replacements are idempotent, and running totals are stored in
-one folder per batch id, so a batch whose totals were already written is not added again.
+harmless: stored sales and running totals have one folder per batch id, which counts only
+once it is whole, so a batch is neither lost nor added twice.
 """
 
 from __future__ import annotations
@@ -23,11 +23,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from vendora import schemas
 from vendora.functions import parse_iso_date
-from vendora.operators.upsert import read_store, upsert_latest
+from vendora.operators.upsert import commit_batch, committed_batches, read_store, upsert_latest
 from vendora.plans import cleaning
 
 SALES_KEY, SALES_VERSION = "sale_id", "extracted_at"
-STORE_BUCKETS = 64
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -74,10 +73,10 @@ def ingest_latest_sales(spark: SparkSession, sales_path: str, costs: DataFrame,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         cleaned = cleaning.clean_sales(batch, costs, run_ts)
-        upsert_latest(batch.sparkSession, store_path, cleaned, SALES_KEY, SALES_VERSION, STORE_BUCKETS)
+        upsert_latest(batch.sparkSession, store_path, cleaned, batch_id)
 
     _run(stream, handle, checkpoint, "sales_ingest")
-    return read_store(spark, store_path, cleaning_schema(costs, run_ts))
+    return read_store(spark, store_path, cleaning_schema(costs, run_ts), SALES_KEY, SALES_VERSION)
 
 
 def cleaning_schema(costs: DataFrame, run_ts=None) -> T.StructType:
@@ -88,41 +87,26 @@ def cleaning_schema(costs: DataFrame, run_ts=None) -> T.StructType:
 # ------------------------------------------------------------------ versioned running totals
 
 class VersionedTotals:
-    """Running totals kept as one folder per batch id: ``<root>/batch_id=<n>``.
+    """Running totals kept as one folder per batch id; the newest whole one is current.
 
-    The current totals are the highest batch id's folder.  Writing a new version never
-    touches the folder being read, so a stop during a write leaves the previous version
-    current; and a replayed batch finds its version already written and skips it.
+    Writing a new version never touches the folder being read, so a stop during a write
+    leaves the previous version current.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
 
-    def _all(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.root)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
-
     def latest_version(self) -> int | None:
-        df = self._all()
-        if df is None:
-            return None
-        # batch_id is a partition column: Spark answers this from the folder names.
-        return df.select(F.max("batch_id")).first()[0]
+        return max(committed_batches(self.spark, self.root), default=None)
 
     def current(self) -> DataFrame:
         v = self.latest_version()
         if v is None:
             return self.spark.createDataFrame([], self.schema)
-        return (self.spark.read.schema(self.schema).parquet(f"{self.root}/batch_id={v}")
-                .select(*[f.name for f in self.schema.fields]))
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/batch-{v}")
 
     def commit(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*[f.name for f in self.schema.fields]).coalesce(8).write.mode("overwrite").parquet(
-            f"{self.root}/batch_id={batch_id}")
+        commit_batch(df.select(*self.schema.fieldNames()).coalesce(8), self.root, batch_id)
 
 
 TOTALS_SCHEMA = T.StructType([
@@ -130,16 +114,14 @@ TOTALS_SCHEMA = T.StructType([
     T.StructField("revenue_sum", T.DecimalType(30, 2)), T.StructField("sale_count", T.LongType())])
 
 
-def _version_deltas(spark: SparkSession, store_path: str, cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(winners, deltas) of a cleaned batch against the latest-version store.
+def _version_deltas(spark: SparkSession, store_path: str, cleaned: DataFrame, batch_id: int) -> DataFrame:
+    """What a cleaned batch changes against the versions that earlier batches stored.
 
-    ``winners`` are the batch rows newer than the stored version of their sale (or new
-    sales); ``deltas`` are +revenue/+1 for each winner and −revenue/−1 for the stored
-    version it replaces, per (sale_date, channel).
+    +revenue/+1 for each row newer than the stored version of its sale (or of a new sale)
+    and −revenue/−1 for the stored version it replaces, per (sale_date, channel).
     """
     cols = cleaned.columns
-    stored = read_store(spark, store_path, cleaned.schema)
-    old = stored.join(cleaned.select(SALES_KEY), SALES_KEY, "left_semi")
+    old = read_store(spark, store_path, cleaned.schema, SALES_KEY, SALES_VERSION, before=batch_id, keys=cleaned)
     old_v = old.select(SALES_KEY, F.col(SALES_VERSION).alias("_old_version"))
     winners = (cleaned.join(old_v, SALES_KEY, "left")
                .where(F.col("_old_version").isNull() | (F.col(SALES_VERSION) > F.col("_old_version")))
@@ -149,7 +131,7 @@ def _version_deltas(spark: SparkSession, store_path: str, cleaned: DataFrame) ->
                           F.lit(1).cast("long").alias("d_n"))
     minus = replaced.select("sale_date", "channel", (-F.col("revenue")).cast("decimal(30,2)").alias("d_rev"),
                             F.lit(-1).cast("long").alias("d_n"))
-    return winners, plus.unionByName(minus)
+    return plus.unionByName(minus)
 
 
 def _apply_deltas(totals: DataFrame, deltas: DataFrame) -> DataFrame:
@@ -181,9 +163,9 @@ def stream_revenue_by_day_channel(spark: SparkSession, sales_path: str, costs: D
         cleaned = cleaning.clean_sales(batch, costs, run_ts).checkpoint()
         done = totals.latest_version()
         if done is None or done < batch_id:
-            _, deltas = _version_deltas(session, store_path, cleaned)
+            deltas = _version_deltas(session, store_path, cleaned, batch_id)
             totals.commit(_apply_deltas(totals.current(), deltas), batch_id)
-        upsert_latest(session, store_path, cleaned, SALES_KEY, SALES_VERSION, STORE_BUCKETS)
+        upsert_latest(session, store_path, cleaned, batch_id)
 
     _run(stream, handle, f"{root}/checkpoint", "revenue_by_day_channel")
     return totals.current()
