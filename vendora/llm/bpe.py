@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import base64
 import re
+import struct
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -27,17 +29,18 @@ _NEVER = 1 << 62  # the rank of a pair that is no token
 class Vocabulary:
     """Tokens and ranks, with the test whether two tokens may stand side by side."""
 
-    def __init__(self, ranks: dict[bytes, int], remembered: int = 600_000):
+    def __init__(self, ranks: dict[bytes, int], remembered: int = 300_000):
         self.ranks, self.remembered = ranks, remembered
         self.tokens = {rank: token for token, rank in ranks.items()}
-        #: Lengths, from long to short, of the tokens that end in three given bytes.
-        endings: dict[bytes, set[int]] = {}
-        for token in ranks:
-            if len(token) > 2:
-                endings.setdefault(token[-3:], {1, 2}).add(len(token))
-        self.endings = {ending: sorted(lengths, reverse=True) for ending, lengths in endings.items()}
+        #: Finds all tokens in a text whose characters stand for bytes.
+        self.finder = ahocorasick.Automaton()
+        for token, rank in ranks.items():
+            self.finder.add_word(token.decode("latin-1"), (len(token), rank))
+        self.finder.make_automaton()
         self.longest = max(map(len, ranks), default=1)
-        self.known_fits: dict[tuple[int | None, int], bool] = {}
+        #: Pairs that fit and pairs that do not, as left token * 2**32 + right token; -1 is no left token.
+        self.fitting: set[int] = set()
+        self.unfitting: set[int] = set()
         self._histories: dict[int, list[tuple[int, bytes, bytes]] | None] = {}
 
     @classmethod
@@ -67,18 +70,19 @@ class Vocabulary:
             self._histories[token] = steps if steps[-1][1] == self.tokens[token] else None
         return self._histories[token]
 
-    def fits(self, left: int | None, right: int) -> bool:
+    def fits(self, left: int, right: int) -> bool:
         """Whether the encoding of both tokens' bytes together is just these two tokens.
 
-        Without a left one: whether the right token's bytes are encoded as this one token.
+        With -1 for the left one: whether the right token's bytes are encoded as this one token.
         Each side merges as it does alone until a pair across the border is the next to merge.
         """
-        if len(self.known_fits) >= self.remembered:
-            self.known_fits.clear()
-        a, b = self._history(right) if left is None else self._history(left), self._history(right)
+        for known in (self.fitting, self.unfitting):
+            if len(known) >= self.remembered:
+                known.clear()
+        a, b = self._history(right if left < 0 else left), self._history(right)
         fits = a is not None and b is not None
         i = j = 0
-        while fits and left is not None:
+        while fits and left >= 0:
             next_a = a[i + 1][0] if i + 1 < len(a) else _NEVER
             next_b = b[j + 1][0] if j + 1 < len(b) else _NEVER
             across = self.ranks.get(a[i][2] + b[j][1], _NEVER)
@@ -90,7 +94,7 @@ class Vocabulary:
                 i += 1
             else:
                 j += 1
-        self.known_fits[left, right] = fits
+        (self.fitting if fits else self.unfitting).add((left << 32) + right)
         return fits
 
 
@@ -107,20 +111,20 @@ class PrefixTable:
         self._fill(len(self.data))
 
     def _fill(self, stop: int) -> None:
-        data, last, vocabulary = self.data, self.last, self.vocabulary
-        find, known, endings = vocabulary.ranks.get, vocabulary.known_fits, vocabulary.endings
-        for end in range(len(last) + 1, stop + 1):
-            for length in endings.get(data[end - 3:end], (2, 1)) if end > 2 else (2, 1):
-                begin = end - length
-                token = find(data[begin:end]) if begin >= 0 else None
-                if token is not None:
-                    left = last[begin - 1] if begin else None
-                    fits = known.get((left, token))
-                    if fits or fits is None and vocabulary.fits(left, token):
-                        last.append(token)
-                        break
-            else:
-                raise ValueError("the vocabulary lacks a single byte")
+        last, fits = self.last, self.vocabulary.fits
+        fitting, unfitting = self.vocabulary.fitting, self.vocabulary.unfitting
+        done = len(last)
+        begin = max(0, done + 1 - self.vocabulary.longest)
+        for end, (length, token) in self.vocabulary.finder.iter(self.data[begin:stop].decode("latin-1")):
+            end += begin
+            if end == done:
+                left = last[end - length] if length <= end else -1
+                pair = (left << 32) + token
+                if pair in fitting or pair not in unfitting and fits(left, token):
+                    last.append(token)
+                    done += 1
+        if done < stop:
+            raise ValueError("the vocabulary lacks a single byte")
 
     def replace(self, start: int, end: int, data: bytes) -> None:
         """Put ``data`` in the place of bytes ``start`` to ``end``.
@@ -187,7 +191,10 @@ class Encoder:
     def _piece(self, piece: str) -> bytes:
         data = piece.encode("utf-8", "surrogatepass")
         whole = self.vocabulary.ranks.get(data)
-        return np.array([whole] if whole is not None else PrefixTable(self.vocabulary, data).ids(), "<u4").tobytes()
+        if whole is not None:
+            return struct.pack("<I", whole)
+        ids = PrefixTable(self.vocabulary, data).ids()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _pieces(self, text: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, self.split(text)))
