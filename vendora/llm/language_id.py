@@ -49,7 +49,7 @@ def count_contexts(samples: DataFrame, max_documents: int = 20000) -> pd.DataFra
                 yield pd.DataFrame({"lang": lang, "run": run.astype(np.int64), "n": n})
 
     counts = chosen.mapInPandas(count, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
-    return counts.toPandas()
+    return counts.toArrow().to_pandas()  # columns, where toPandas may hold an object for each value
 
 
 @dataclass
