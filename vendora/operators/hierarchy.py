@@ -97,6 +97,29 @@ def resolve_chains(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     return resolved, _checkpoint(cycle_nodes)
 
 
+def chain_paths(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
+    """(id, path): the ancestors of every node whose chain ends at a head, nearest first.
+
+    Paths double in length each round, so a chain of depth d takes about log2(d) joins.
+    A head has an empty path; nodes on dangling or looping chains have no row.
+    """
+    links = _checkpoint(parent_links(nodes, id_col, parent_col))
+    resolved, _ = resolve_chains(links)
+    reachable = resolved.where(F.col("kind") == HEAD)
+    state = _checkpoint(links.join(reachable.select("node"), "node").select(
+        "node", F.col("parent").alias("ptr"),
+        F.array_compact(F.array("parent")).alias("path")))
+    depth = reachable.agg(F.max("dist")).first()[0] or 0
+    covered = 1
+    while covered <= depth:
+        t = state.select(F.col("node").alias("ptr"), F.col("ptr").alias("t_ptr"), F.col("path").alias("t_path"))
+        stepped = state.where(F.col("ptr").isNotNull()).join(t, "ptr").select(
+            "node", F.col("t_ptr").alias("ptr"), F.concat("path", "t_path").alias("path"))
+        state = _checkpoint(state.where(F.col("ptr").isNull()).unionByName(stepped))
+        covered *= 2
+    return state.select(F.col("node").alias(id_col), "path")
+
+
 def _loop_ids(links: DataFrame, cycle_nodes: DataFrame) -> DataFrame:
     """(node, loop_id): each loop node with the smallest node id of its loop (min-doubling)."""
     on_loop = links.join(cycle_nodes, "node").select("node", F.col("parent").alias("ptr"))

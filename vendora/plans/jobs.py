@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vendora import schemas
 from vendora.operators.joins import heavy_keys
-from vendora.plans import checks, cleaning, estimates, orders, regional, reports, sinks, staff
+from vendora.plans import checks, cleaning, estimates, landings, orders, regional, reports, sinks, staff
 from vendora.session import work_dir
 from vendora.sources.feeds import FeedFolder
 from vendora.sources.warehouse import Warehouse
@@ -169,6 +169,33 @@ def revenue_by_category_as_coded(spark: SparkSession, folder: str) -> DataFrame:
     return reports.revenue_by_category_as_coded(SalesInputs(spark, folder).stage_sales().sales_with_product_totals())
 
 
+def revenue_by_channel_as_coded(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.revenue_by_channel_as_coded(SalesInputs(spark, folder).stage_sales().sales_with_product_totals())
+
+
+def channel_revenue_normalized(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.channel_revenue_normalized(SalesInputs(spark, folder).sales_processed())
+
+
+def category_revenue_normalized(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = SalesInputs(spark, folder)
+    return reports.category_revenue_normalized(inputs.sales_report(), inputs.feeds.categories())
+
+
+def daily_landing_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    return landings.daily_landing_lateness(FeedFolder(spark, folder).sales())
+
+
+def sales_correction_audit(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = SalesInputs(spark, folder)
+    return landings.sales_correction_audit(inputs.sales, inputs.products, inputs.hot_keys())
+
+
+def monthly_revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = SalesInputs(spark, folder)
+    return landings.monthly_revenue_restatement(inputs.sales, inputs.products, inputs.hot_keys())
+
+
 def units_by_product(spark: SparkSession, folder: str) -> DataFrame:
     return reports.units_by_product(SalesInputs(spark, folder).sales_report())
 
@@ -330,6 +357,10 @@ def employee_hierarchy_levels(spark: SparkSession, folder: str) -> DataFrame:
     return staff.employee_hierarchy_levels(FeedFolder(spark, folder).employees())
 
 
+def employee_hierarchy_paths(spark: SparkSession, folder: str) -> DataFrame:
+    return staff.employee_hierarchy_paths(FeedFolder(spark, folder).employees())
+
+
 def employee_subordinate_counts(spark: SparkSession, folder: str) -> DataFrame:
     return staff.employee_subordinate_counts(FeedFolder(spark, folder).employees())
 
@@ -349,6 +380,10 @@ def regional_revenue_by_region_month(spark: SparkSession, folder: str) -> DataFr
     return regional.regional_revenue_by_region_month(_regional_clean(spark, folder))
 
 
+def regional_revenue_by_product_region(spark: SparkSession, folder: str) -> DataFrame:
+    return regional.revenue_by_keys(_regional_clean(spark, folder), ["product_id", "region"])
+
+
 def regional_best_seller_by_region(spark: SparkSession, folder: str) -> DataFrame:
     return regional.regional_best_seller_by_region(_regional_clean(spark, folder))
 

@@ -26,13 +26,18 @@ def clean_regional_sales(regional: DataFrame) -> DataFrame:
     )
 
 
-def revenue_by_region(clean: DataFrame) -> DataFrame:
-    return (clean.where(F.col("region").isNotNull())
-            .groupBy("region")
+def revenue_by_keys(clean: DataFrame, keys: list[str]) -> DataFrame:
+    """Revenue and units per combination of ``keys`` (any columns of the feed); rows with a null key are left out."""
+    return (clean.dropna(subset=keys)
+            .groupBy(*keys)
             .agg(F.sum("revenue").cast("double").alias("total_revenue"),
                  F.sum(F.col("quantity").cast("bigint")).alias("total_quantity")))
 
 
+def revenue_by_region(clean: DataFrame) -> DataFrame:
+    return revenue_by_keys(clean, ["region"])
+
+
 def regional_revenue_by_region_month(clean: DataFrame) -> DataFrame:
     month = month_label("sale_date")
     return (clean.where(F.col("region").isNotNull() & month.isNotNull())
@@ -69,6 +74,11 @@ SELECT region, CAST(SUM(CAST(quantity * unit_price AS DECIMAL(20,2))) AS DOUBLE)
        SUM(CAST(quantity AS BIGINT)) AS total_quantity
 FROM clean WHERE region IS NOT NULL GROUP BY region
 """
+REGIONAL_REVENUE_BY_PRODUCT_REGION_SQL = _CLEAN_REGIONAL_SQL + """
+SELECT product_id, region, CAST(SUM(CAST(quantity * unit_price AS DECIMAL(20,2))) AS DOUBLE) AS total_revenue,
+       SUM(CAST(quantity AS BIGINT)) AS total_quantity
+FROM clean WHERE product_id IS NOT NULL AND region IS NOT NULL GROUP BY product_id, region
+"""
 REGIONAL_REVENUE_BY_REGION_MONTH_SQL = _CLEAN_REGIONAL_SQL + """
 SELECT region, strftime(sale_date, '%Y-%m') AS sale_month,
        CAST(SUM(CAST(quantity * unit_price AS DECIMAL(20,2))) AS DOUBLE) AS total_revenue,

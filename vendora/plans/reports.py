@@ -10,7 +10,11 @@ partial top-k on each partition before the final merge.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql.types import StringType
 
 from vendora.operators.aggregates import top_k_per_group, top_one
 from vendora.plans.cleaning import CLEANED_TABLES_SQL
@@ -32,6 +36,56 @@ def revenue_by_category_as_coded(with_totals: DataFrame) -> DataFrame:
             .groupBy("category").agg(_exact_sum("product_revenue", "total_product_revenue")))
 
 
+def revenue_by_channel_as_coded(with_totals: DataFrame) -> DataFrame:
+    """Channel revenue summed over sale rows of whole-product revenue, marking the top channel.
+
+    Sales of unknown products add 0.  A tie for the top goes to the smallest channel text.
+    """
+    sums = (with_totals.where(F.col("channel").isNotNull())
+            .groupBy("channel").agg(F.coalesce(F.sum("product_revenue"), F.lit(0)).alias("_sum")))
+    top = top_one(sums, "_sum", "channel").select("channel", F.lit(True).alias("_top"))
+    return sums.join(top, "channel", "left").select(
+        "channel", F.col("_sum").cast("double").alias("total_product_revenue"),
+        F.coalesce("_top", F.lit(False)).alias("is_top"))
+
+
+@F.pandas_udf(StringType())
+def folded_label(labels: pd.Series) -> pd.Series:
+    """Labels in lower case and composed Unicode form, with single inner and no outer white space.
+
+    Spark has no function for Unicode forms; call it on distinct labels, not on every sale.
+    """
+    return labels.map(lambda s: unicodedata.normalize("NFC", " ".join(s.lower().split())), na_action="ignore")
+
+
+def channel_revenue_normalized(processed_sales: DataFrame) -> DataFrame:
+    """Revenue of each channel text as stored, beside the total over all its spellings."""
+    stored = revenue_by_channel_exact(processed_sales).withColumn("_folded", folded_label("channel"))
+    total = F.sum("_revenue").over(Window.partitionBy("_folded"))
+    return stored.select(
+        F.col("channel").alias("stored_channel"), F.col("_folded").alias("channel"),
+        F.col("_revenue").cast("double").alias("stored_revenue"), total.cast("double").alias("total_revenue"))
+
+
+def category_revenue_normalized(report: DataFrame, categories: DataFrame) -> DataFrame:
+    """Revenue per category, spellings mapped to the names of the category table.
+
+    A label that is no name itself takes the name with the same folded form (the smallest
+    category_id if several); a label without one stays as stored.
+    """
+    stored = (report.where(F.col("category").isNotNull())
+              .groupBy("category").agg(F.sum("revenue").alias("_revenue"))
+              .withColumn("_folded", folded_label("category")))
+    names = categories.where(F.col("category_name").isNotNull()).select("category_id", "category_name")
+    exact = names.select(F.col("category_name").alias("category"), F.lit(True).alias("_exact")).distinct()
+    folded = (names.groupBy(folded_label("category_name").alias("_folded"))
+              .agg(F.min(F.struct(F.col("category_id").isNull(), "category_id", "category_name"))
+                   .getField("category_name").alias("_name")))
+    mapped = stored.join(exact, "category", "left").join(folded, "_folded", "left")
+    name = F.when(F.col("_exact"), F.col("category")).otherwise(F.coalesce("_name", "category"))
+    return mapped.groupBy(name.alias("category")).agg(_exact_sum("_revenue", "total_sales"))
+
+
 def units_by_product(report: DataFrame) -> DataFrame:
     """Units sold per known product (code and name)."""
     return (report.where(F.col("product_id").isNotNull() & F.col("product_name").isNotNull())
@@ -223,6 +277,11 @@ REVENUE_BY_CATEGORY_SQL = CLEANED_TABLES_SQL + _CATEGORY_TOTALS
 REVENUE_BY_CATEGORY_AS_CODED_SQL = CLEANED_TABLES_SQL + (
     "SELECT category, CAST(SUM(product_revenue) AS DOUBLE) AS total_product_revenue "
     "FROM sales_with_product_totals WHERE category IS NOT NULL GROUP BY category")
+REVENUE_BY_CHANNEL_AS_CODED_SQL = CLEANED_TABLES_SQL + """
+, sums AS (SELECT channel, COALESCE(SUM(product_revenue), 0) AS total FROM sales_with_product_totals
+           WHERE channel IS NOT NULL GROUP BY channel)
+SELECT channel, CAST(total AS DOUBLE) AS total_product_revenue,
+       ROW_NUMBER() OVER (ORDER BY total DESC, channel) = 1 AS is_top FROM sums"""
 UNITS_BY_PRODUCT_SQL = CLEANED_TABLES_SQL + _UNITS
 REVENUE_BY_CHANNEL_SQL = CLEANED_TABLES_SQL + (
     f"SELECT channel, CAST(revenue AS DOUBLE) AS total_revenue FROM ({_CHANNEL_TOTALS})")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from vendora.operators.hierarchy import chain_levels, descendant_totals, direct_counts
+from vendora.operators.hierarchy import chain_levels, chain_paths, descendant_totals, direct_counts
 from vendora.plans.orders import employee_order_net
 
 
@@ -14,6 +14,11 @@ def employee_hierarchy_levels(employees: DataFrame) -> DataFrame:
     return chain_levels(employees.select("employee_id", "reports_to"), "employee_id", "reports_to")
 
 
+def employee_hierarchy_paths(employees: DataFrame) -> DataFrame:
+    """Each reachable employee's managers in order, their own first and the head last."""
+    return chain_paths(employees, "employee_id", "reports_to").withColumnRenamed("path", "manager_path")
+
+
 def employee_subordinate_counts(employees: DataFrame) -> DataFrame:
     """Direct reports and everyone below each employee (members of a loop count for each other)."""
     links = employees.select("employee_id", "reports_to")
