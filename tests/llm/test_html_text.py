@@ -14,6 +14,10 @@ PAGES = {
     "<p>a<script>var t='</p>';if(a<b){}</script>b<style>p{}</style><!-- x > y -->c</p>": "abc",
     "<div hidden>x<p>y</div><p style='color:red; display: none'>z</p><span style='visibility:hidden'>w</span>seen": "seen",
     "<head><title>t</title></head><body>b<pre>  x\n\n  y</pre></body>": "b\n\n  x\n\n  y",
+    "<head><title>t</title><body><p>Hello": "Hello",
+    "<html><head><meta charset=utf-8><style>p{}</style>\n<p>One<p>Two": "One\n\nTwo",
+    "<head><title>t</title>\n<!-- c --> bare &amp; text</head><p>more": "bare & text\n\nmore",
+    "<head><noscript><img alt=pixel></noscript><template><p>x</template><link rel=a><head><html><body>seen": "seen",
     "</p></div>a < b <3 <b title='>'>c</b>": "a < b <3 c",
     "<table><tr><td><p>one<p>two</td><td>three</td></tr></table>": "one\n\ntwo\nthree",
 }

@@ -16,6 +16,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 #: Elements that are never shown.
 UNSEEN = frozenset("head script style template title noscript iframe noembed noframes datalist audio video canvas svg object".split())
+#: Elements that can stand in a head; any other one ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta title noframes noscript script style template".split())
 #: Blocks set off by an empty line, and blocks that only begin on a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre hr figure".split())
 PLAIN = frozenset("address article aside body center dd details dialog div dt fieldset figcaption footer form header hgroup html"
@@ -61,7 +63,10 @@ def walk(page: str) -> Iterator[tuple[str, str, dict[str, str]]]:
     while at < size:
         tag = _TAG.search(page, at)
         if text := page[at:tag.start() if tag else size]:
-            yield "text", html.unescape(text) if "&" in text else text, {}
+            text = html.unescape(text) if "&" in text else text
+            if opened and opened[-1] == "head" and text.strip(" \t\n\f\r"):
+                yield from close_to(len(opened) - 1)
+            yield "text", text, {}
         if not tag:
             break
         at = tag.end()
@@ -75,6 +80,8 @@ def walk(page: str) -> Iterator[tuple[str, str, dict[str, str]]]:
                 if name in ("table", "tr", "td", "th", "tbody", "thead", "tfoot") or not _CELLS & {*opened[depth + 1:]}:
                     yield from close_to(depth)
             continue
+        if opened and opened[-1] == "head" and name not in IN_HEAD:
+            yield from close_to(len(opened) - 1)
         ends, limits = IMPLIED_END.get(name, ((), ()))
         if any(count.get(x) for x in ends):
             last = None
