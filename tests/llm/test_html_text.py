@@ -18,6 +18,10 @@ PAGES = {
     "<html><head><meta charset=utf-8><style>p{}</style>\n<p>One<p>Two": "One\n\nTwo",
     "<head><title>t</title>\n<!-- c --> bare &amp; text</head><p>more": "bare & text\n\nmore",
     "<head><noscript><img alt=pixel></noscript><template><p>x</template><link rel=a><head><html><body>seen": "seen",
+    "<p>Sales<svg><title>tip</title><defs><text>d</text></defs><g><path d='M0'/><text x=1>Jan <tspan>1</tspan></text> <text>Feb</text></g></svg>end":
+        "Sales\nJan 1\nFeb\nend",
+    "a<svg/>b<svg><title/><svg><text display=none>x</text><foreignObject><div/>c<p>d</foreignObject>y</svg>z</svg>e": "ab\nc\n\nd\n\ne",
+    "<input type=Submit value='Send &amp; close'> <input type=button value=Back> <input type=hidden value=x><input type=submit>": "Send & close Back",
     "</p></div>a < b <3 <b title='>'>c</b>": "a < b <3 c",
     "<table><tr><td><p>one<p>two</td><td>three</td></tr></table>": "one\n\ntwo\nthree",
 }

@@ -15,7 +15,12 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements whose content is not markup.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 #: Elements that are never shown.
-UNSEEN = frozenset("head script style template title noscript iframe noembed noframes datalist audio video canvas svg object".split())
+UNSEEN = frozenset("head script style template title noscript iframe noembed noframes datalist audio video canvas object".split())
+#: Elements of a drawing that hold text to be shown, and those whose content is not drawn in place.
+LABELS = frozenset(["text", "foreignobject"])
+UNDRAWN = frozenset("defs symbol clippath mask marker pattern desc metadata".split())
+#: Types of input elements that show their value as a caption.
+BUTTONS = frozenset(["submit", "button", "reset"])
 #: Elements that can stand in a head; any other one ends it.
 IN_HEAD = frozenset("base basefont bgsound link meta title noframes noscript script style template".split())
 #: Blocks set off by an empty line, and blocks that only begin on a new line.
@@ -94,7 +99,8 @@ def walk(page: str) -> Iterator[tuple[str, str, dict[str, str]]]:
                 yield from close_to(last)
         found = {k.lower(): html.unescape(v.strip("\"'")) for k, v in _ATTRIBUTE.findall(tag[3])} if tag[3].strip(" /\n") else {}
         yield "open", name, found
-        if name in VOID:
+        # Only drawings have elements that a slash closes.
+        if name in VOID or tag[3].endswith("/") and (name == "svg" or count.get("svg", 0) > count.get("foreignobject", 0)):
             yield "close", name, {}
             continue
         opened.append(name)
@@ -195,21 +201,31 @@ def visible_text(page: str | None, widest: int = 80) -> str:
     """All text of a page that a reader sees.
 
     Blocks begin on new lines, paragraphs and headings after an empty one; list items have
-    their dash or number and are indented by depth; table cells stand in columns.  Left out
-    are scripts, styles, the head, media, and elements hidden by attribute or inline style.
+    their dash or number and are indented by depth; table cells stand in columns.  Each label
+    of a drawing is a line, and buttons show their captions.  Left out are scripts, styles,
+    the head, media, and elements hidden by attribute or inline style.
     A null or empty page gives an empty text.
     """
     sheets, grids, lists, hidden, kept = [Sheet()], [], [], 0, 0
+    drawn: list[str] = []  # open drawings and labels in them; text right in a drawing is not shown
     for kind, name, found in walk(page or ""):
         sheet = sheets[-1]
         if hidden:
             hidden += {"open": 1, "close": -1, "text": 0}[kind]
         elif kind == "text":
-            sheet.add(name, kept > 0)
+            if drawn[-1:] != ["svg"]:
+                sheet.add(name, kept > 0)
         elif kind == "open":
             if name in UNSEEN or "hidden" in found or name == "dialog" and "open" not in found or _HIDING.search(found.get("style", "")):
                 hidden = 1
                 continue
+            if drawn and (name in UNDRAWN or found.get("display") == "none" or found.get("visibility") in ("hidden", "collapse")):
+                hidden = 1
+                continue
+            if name == "svg" or drawn and name in LABELS:
+                drawn.append(name)
+                if name in LABELS:
+                    sheet.block(False)
             if name in BLOCKS:
                 sheet.block(name in SPACED and not (lists and name in ("ul", "ol")))
             if name == "br":
@@ -218,6 +234,8 @@ def visible_text(page: str | None, widest: int = 80) -> str:
                 sheet.add("---", True)
             elif name == "img" and found.get("alt"):
                 sheet.add(found["alt"], False)
+            elif name == "input" and found.get("type", "").lower() in BUTTONS:
+                sheet.add(found.get("value", ""), False)
             elif name in ("pre", "textarea"):
                 kept += 1
             elif name in ("ul", "ol", "menu"):
@@ -239,6 +257,10 @@ def visible_text(page: str | None, widest: int = 80) -> str:
                 sheets.append(Sheet())
                 sheets[-1].span = span
         else:
+            if drawn and name == drawn[-1]:
+                drawn.pop()
+                if name in LABELS:
+                    sheet.block(False)
             if name in ("td", "th") and len(sheets) > 1:
                 grids[-1].cell(sheets.pop().text(), *sheet.span)
             elif name == "table" and grids:
