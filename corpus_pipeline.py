@@ -30,9 +30,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the first in the table.
 
-    Rows are told apart by their place in the table, as ids may be missing or repeated.
+    Rows are told apart by their place in the table, as ids may be missing or repeated.  The
+    places are written once: another scan may divide the files differently and number anew.
     """
-    keyed = with_row_key(docs, "_row")
+    keyed = materialize(with_row_key(docs, "_row"), "keyed")
     prints = materialize(simhash.fingerprints(keyed.select(F.col("_row").alias("doc_id"), "text")), "fingerprints")
     kept = simhash.near_duplicates(prints).filter("doc_id = component_id").select(F.col("doc_id").alias("_row"))
     return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
