@@ -18,12 +18,13 @@ from vendora.llm.storage import materialize, with_row_key
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language, and name the language where it is unknown.
 
-    Only texts without any letter are rejected.  A known language stays as it is.
+    Only texts without any letter are rejected.  A known language stays as it is.  If no
+    document names one, there is nothing to learn and unknown languages stay unknown.
     """
     model = language_id.fit_contexts(language_id.count_contexts(docs))
+    if model is None:
+        return language_id.with_letters(docs)
     found = language_id.identify_languages(docs, model)
-    if model is None:  # nothing names a language, so there is nothing to learn and none to reject by
-        return docs
     return found.filter("lang_pred != 'und'").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

@@ -15,3 +15,12 @@ def test_near_duplicates_when_scans_are_divided_differently(spark, tmp_dir):
         assert sorted(r.text for r in found.collect()) == sorted(texts)
     finally:
         spark.conf.set(name, usual)
+
+
+def test_texts_without_letters_are_dropped_with_and_without_known_languages(spark, tmp_dir):
+    texts = ["plain words", "12 + 3", "", None, "\u05d0", "..."]
+    for known in (None, "en"):
+        rows = spark.createDataFrame([(i, text, known) for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+        found = corpus_pipeline.identify_language(spark, rows, tmp_dir)
+        assert found.columns == rows.columns
+        assert sorted((r.doc_id, r.lang) for r in found.collect()) == [(0, known), (4, known)]

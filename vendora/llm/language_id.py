@@ -132,13 +132,28 @@ def fit_contexts(counts: pd.DataFrame, max_costs: int = 16_000_000) -> ContextMo
     return ContextModel(languages, symbol, row.astype(np.int32), np.concatenate(costs))
 
 
+def has_letter(text: str | None) -> bool:
+    return bool(text and _LETTER.search(text))
+
+
+def with_letters(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` has a letter of any script."""
+    at = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([has_letter(text.as_py()) for text in batch.column(at)], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def predict(model: ContextModel | None, text: str | None) -> tuple[str, float]:
     """The language with the shortest code, and its share of the probability of all languages.
 
     ``und`` and 0 if the text is null or has no letter, or if nothing was learned.  Of equal
     languages the first by name is taken.
     """
-    if not model or not text or not _LETTER.search(text):
+    if not model or not has_letter(text):
         return "und", 0.0
     bits = model.bits(text)
     best = int(bits.argmin())
