@@ -2,7 +2,6 @@
 
 import random
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -53,5 +52,16 @@ def test_odd_rows(spark):
         (0, []), (1, []), (1, [(1, 0)]), (2, []), (3, [(1, 1)])]
     assert decontamination.benchmark_matches(rows.limit(0), benchmark).count() == 0
     assert all(not r.matches for r in decontamination.benchmark_matches(rows, benchmark.limit(0)).collect())
-    with pytest.raises(ValueError):
-        decontamination.benchmark_matches(rows, benchmark, max_bytes=10)
+
+
+def test_large_benchmark_is_matched_in_parts(spark):
+    items = [f"Question {i}: how many {w} are on the table in the hall?" for i, w in enumerate(["apples", "pears", "plums", "figs", "nuts"])]
+    benchmark = spark.createDataFrame([(i // 2, item) for i, item in enumerate(items)], "item_id long, text string")
+    texts = [" and ".join(items), items[3], items[3], None, "nothing", items[4].replace("hall", "halls")]
+    rows = spark.createDataFrame([(None if i == 2 else i, t, 5) for i, t in enumerate(texts)], "doc_id long, text string, row int")
+    whole = decontamination.benchmark_matches(rows, benchmark)
+    listed = lambda found: sorted(map(str, found.collect()))
+    assert len(whole.first().matches) == 5
+    for max_bytes in (10, 130):  # one and two items a part
+        found = decontamination.benchmark_matches(rows, benchmark, max_bytes=max_bytes)
+        assert found.columns == whole.columns and listed(found) == listed(whole)

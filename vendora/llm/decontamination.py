@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import ahocorasick
 import pyarrow as pa
@@ -10,7 +11,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vendora.llm.storage import materialize, with_row_key
+
 _SPACE = regex.compile(r"\s+")
+MATCHES = "array<struct<item_id:bigint,end:int,distance:int>>"
 
 
 def normalize(text: str | None) -> str:
@@ -97,6 +101,21 @@ class Matcher:
         return sorted(out)
 
 
+def item_parts(benchmark: DataFrame, max_bytes: int) -> Iterator[tuple[list[int], dict[int, str]]]:
+    """The different items in order, in parts of at most ``max_bytes`` of text or of one item: ids and even texts."""
+    ids, items, size = [], {}, 0
+    for row in benchmark.select("item_id", "text").distinct().orderBy("item_id", "text").toLocalIterator():
+        item = normalize(row["text"])
+        more = len(item.encode("utf-8", "surrogatepass"))
+        if ids and size + more > max_bytes:
+            yield ids, items
+            ids, items, size = [], {}, 0
+        items[len(ids)] = item
+        ids.append(row["item_id"])
+        size += more
+    yield ids, items
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rate: float = 0.08, max_bytes: int = 32_000_000) -> DataFrame:
     """Find the items of ``benchmark`` (``item_id``, ``text``) in the whole texts of ``docs``.
 
@@ -109,18 +128,30 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rate: float = 0.08,
     matches, and for null or empty texts.  Null and empty items match nothing; items with the
     same id count as that id.  Repeated rows each keep their row.
 
-    The benchmark is broadcast.  One larger than ``max_bytes`` is refused: match its parts in
-    separate calls.
+    The benchmark is broadcast.  One larger than ``max_bytes`` is cut into parts; the texts are
+    then written once and searched for one part after the other, so no task holds more than one.
     """
     used = benchmark.filter("item_id is not null and text is not null")
-    if (used.agg(F.sum(F.octet_length("text"))).first()[0] or 0) > max_bytes:
-        raise ValueError(f"the benchmark holds more than {max_bytes} bytes; match it in parts")
-    ids, items = [], {}
-    for number, row in enumerate(used.select("item_id", "text").distinct().orderBy("item_id", "text").collect()):
-        ids.append(row["item_id"])
-        items[number] = normalize(row["text"])
-    shared = docs.sparkSession.sparkContext.broadcast((ids, items))
     docs = docs.drop("matches")
+    parts = item_parts(used, max_bytes)
+    first, second = next(parts), next(parts, None)
+    if second is None:
+        return _search(docs, first, rate)
+    keyed = materialize(with_row_key(docs.select(F.struct(*docs.columns).alias("doc")), "row"), "keyed-texts")
+    texts = keyed.select("row", "doc.text")
+    found = None
+    for number, part in enumerate(chain([first, second], parts)):
+        matched = _search(texts, part, rate).filter("size(matches) > 0").select("row", F.lit(number).alias("part"), "matches")
+        matched = materialize(matched, "part-matches")
+        found = matched if found is None else found.union(matched)
+    listed = F.array_sort(F.collect_list(F.struct("part", "matches")))
+    found = found.groupBy("row").agg(F.flatten(F.transform(listed, lambda x: x["matches"])).alias("matches"))
+    return keyed.join(found, "row", "left").select("doc.*", F.coalesce("matches", F.array().cast(MATCHES)).alias("matches"))
+
+
+def _search(docs: DataFrame, part: tuple[list[int], dict[int, str]], rate: float) -> DataFrame:
+    """Add ``matches`` with the items of one part."""
+    shared = docs.sparkSession.sparkContext.broadcast(part)
     names, at = [*docs.columns, "matches"], docs.columns.index("text")
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("end", pa.int32()), ("distance", pa.int32())]))
 
@@ -132,5 +163,5 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rate: float = 0.08,
                      for t in batch.column(at)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, kind)], names)
 
-    schema = ", ".join(f"`{c}` {t}" for c, t in [*docs.dtypes, ("matches", "array<struct<item_id:bigint,end:int,distance:int>>")])
+    schema = ", ".join(f"`{c}` {t}" for c, t in [*docs.dtypes, ("matches", MATCHES)])
     return docs.mapInArrow(search, schema)
