@@ -44,6 +44,17 @@ def test_notices_with_changes(spark):
     assert labels == {0: {"mit"}, 1: set(), 2: {"apache-2.0"}, 3: set()}
 
 
+def test_later_parts_and_long_templates(spark):
+    disclaimer = next(text for text, label in license_scan.NOTICES if label == "mit" and text.startswith("the software is provided"))
+    long = " ".join(f"w{i}" for i in range(300))
+    texts = ["Some code. " + disclaimer.upper(), "x " + long.replace("w150 ", "") + " y", " ".join(long.split()[:200]), "a " + long]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = license_scan.scan_licenses(rows, [*license_scan.NOTICES, (long, "long")], license_scan.PHRASES | {long: "exact"})
+    spans = {r.doc_id: [(s.start, s.end, s.label, round(s.score, 3)) for s in r.spans] for r in found.collect()}
+    assert spans == {0: [(2, 2 + len(disclaimer.split()), "mit", 1.0)], 1: [(1, 300, "long", round(297 / 299, 3))], 2: [],
+                     3: [(1, 301, "exact", 1.0), (1, 301, "long", 1.0)]}
+
+
 def test_repeated_rows_nulls_and_clashing_columns(spark):
     rows = spark.createDataFrame([(1, "cc by", 1), (1, "cc by", 1), (None, "cc by", 2), (None, None, 2)], "doc_id long, text string, row int")
     found = license_scan.scan_licenses(rows)

@@ -10,8 +10,27 @@ from vendora.llm.storage import ascii_lower, with_row_key
 #: Phrases that count wherever their words stand consecutively, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Opening sentences and usual short forms of public license notices, with SPDX-like labels.
+#: Parts and usual short forms of public license notices, with SPDX-like labels.  Each part is found on its own.
 NOTICES = [
+    ("the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software", "mit"),
+    ("the software is provided as is without warranty of any kind express or implied including but not limited to the"
+     " warranties of merchantability fitness for a particular purpose and noninfringement in no event shall the authors or"
+     " copyright holders be liable for any claim damages or other liability whether in an action of contract tort or"
+     " otherwise arising from out of or in connection with the software or the use or other dealings in the software", "mit"),
+    ("redistributions in binary form must reproduce the above copyright notice this list of conditions and the following"
+     " disclaimer in the documentation and or other materials provided with the distribution", "bsd"),
+    ("this software is provided by the copyright holders and contributors as is and any express or implied warranties"
+     " including but not limited to the implied warranties of merchantability and fitness for a particular purpose are"
+     " disclaimed in no event shall the copyright holder or contributors be liable for any direct indirect incidental"
+     " special exemplary or consequential damages including but not limited to procurement of substitute goods or services"
+     " loss of use data or profits or business interruption however caused and on any theory of liability whether in"
+     " contract strict liability or tort including negligence or otherwise arising in any way out of the use of this"
+     " software even if advised of the possibility of such damage", "bsd"),
+    ("unless required by applicable law or agreed to in writing software distributed under the license is distributed on"
+     " an as is basis without warranties or conditions of any kind either express or implied see the license for the"
+     " specific language governing permissions and limitations under the license", "apache-2.0"),
+    ("this program is distributed in the hope that it will be useful but without any warranty without even the implied"
+     " warranty of merchantability or fitness for a particular purpose see the gnu general public license for more details", "gpl"),
     ("licensed under the apache license version 2 0", "apache-2.0"),
     ("you may not use this file except in compliance with the license you may obtain a copy of the license at", "apache-2.0"),
     ("released under the mit license", "mit"),
@@ -35,8 +54,8 @@ SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 def template_table(spark: SparkSession, notices: list[tuple[str, str]], phrases: dict[str, str]) -> DataFrame:
     """One row for each template: its number, words, label, number of word pairs, and whether it is a phrase."""
     listed = [(i, text, label, text.count(" "), i < len(phrases)) for i, (text, label) in enumerate([*phrases.items(), *notices])]
-    if any(not 0 < pairs <= 64 for _, _, _, pairs, _ in listed):
-        raise ValueError("a template has 2 to 65 words; give the opening sentence of a longer notice")
+    if any(pairs < 1 for _, _, _, pairs, _ in listed):
+        raise ValueError("a template has 2 words at least")
     return spark.createDataFrame(listed, "template int, words string, label string, pairs int, phrase boolean")
 
 
@@ -79,17 +98,20 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, phr
     templates = template_table(docs.sparkSession, notices, phrases)
     hits = pairs.join(F.broadcast(pair_places(templates)),
                       F.expr("pair_hash = hash and concat_ws(' ', a, b) = pair_text"), "left")
-    # Fixed-width columns only, so that the one pass over all word pairs aggregates in place.
-    votes = hits.groupBy("doc_id", "row", "template", (F.col("at") - F.col("place")).alias("diagonal")).agg(
-        F.max("at").alias("last"), F.min("at").alias("start"), F.bit_or(F.expr("shiftleft(1L, place)")).alias("places"))
+    # Fixed-width columns only, so that the one pass over all word pairs aggregates in place:
+    # each 64 places of a template have a mask of their own.
+    votes = hits.groupBy("doc_id", "row", "template", (F.col("at") - F.col("place")).alias("diagonal"), F.expr("place div 64").alias("mask")).agg(
+        F.max("at").alias("last"), F.min("at").alias("start"), F.bit_or(F.expr("shiftleft(1L, place % 64)")).alias("places"))
 
     by_row = votes.repartition("doc_id", "row").join(F.broadcast(templates.drop("words")), "template", "left")
     in_order = Window.partitionBy("doc_id", "row", "template").orderBy("diagonal")
-    apart = F.col("phrase") | (F.col("diagonal") - F.lag("diagonal").over(in_order) > drift)
+    apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.when(F.col("phrase"), 0).otherwise(drift)
     merged = (by_row.withColumn("run", F.sum(F.coalesce(apart.cast("int"), F.lit(0))).over(in_order))
-              .groupBy("doc_id", "row", "template", "label", "phrase", "pairs", "run")
+              .groupBy("doc_id", "row", "template", "label", "phrase", "pairs", "run", "mask")
               .agg(F.max("last").alias("last"), F.min("start").alias("start"), F.bit_or("places").alias("places"))
-              .withColumn("share", F.bit_count("places") / F.col("pairs")))
+              .groupBy("doc_id", "row", "template", "label", "phrase", "pairs", "run")
+              .agg(F.max("last").alias("last"), F.min("start").alias("start"), F.sum(F.bit_count("places")).alias("found"))
+              .withColumn("share", F.col("found") / F.col("pairs")))
     found = F.when(F.col("template").isNotNull() & (F.col("share") >= F.when(F.col("phrase"), 1.0).otherwise(coverage)),
                    F.struct("start", (F.col("last") + 2).alias("end"), "label", "phrase", F.col("share").alias("score")))
     return (merged.groupBy("doc_id", "row")
