@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendora.llm import bpe, decontamination, html_text, language_id, license_scan, secret_scan, sharding, simhash, vector_links, warc
+from vendora.llm import bpe, decontamination, html_text, language_id, license_scan, secret_scan, sharding, simhash, url_filter, vector_codes, vector_links, warc
 from vendora.llm.storage import materialize, shared_path
+from vendora.operators.joins import heavy_keys, lookup_join
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -103,3 +104,28 @@ def byte_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents in eight contiguous shards of nearly equal size."""
     found = sharding.balanced_shards(_table(spark, sf_dir, "documents"), 8)
     return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+#: Rules for crawled pages: host, start of the path, verdict.
+PAGE_URL_RULES = [
+    ("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"), ("net", "/fr/", "block"),
+]
+
+
+def page_url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether the rules for crawled pages allow or block each page's URL, and by which rule."""
+    rules = spark.createDataFrame(PAGE_URL_RULES, "host string, path string, verdict string")
+    return url_filter.filter_urls(_table(spark, sf_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def vector_codes_by_label(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Compress all embeddings to 16 bytes each, with the error of each vector and of all vectors of its label."""
+    vectors = _table(spark, sf_dir, "embeddings").select("vec_id", "embedding", "label")
+    found, books = vector_codes.compress_vectors(vectors)
+    # As text with a mark before it, a label can be told from a null one and joined like any other.
+    labelled = found.withColumn("label", F.coalesce(F.concat(F.lit("="), F.col("label").cast("string")), F.lit("")))
+    errors = labelled.groupBy("label").agg(F.sum("error").alias("label_error"))
+    joined = lookup_join(labelled, errors, "label", heavy_keys(labelled, "label"))
+    return joined.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+                         F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))
