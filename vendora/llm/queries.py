@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendora.llm import bpe, decontamination, html_text, language_id, license_scan, secret_scan, sharding, simhash, url_filter, vector_codes, vector_links, warc
-from vendora.llm.storage import materialize, shared_path
+from vendora.llm import bpe, decontamination, html_text, language_id, license_scan, secret_scan, sharding, simhash, token_alignment, url_filter, vector_codes, vector_links, warc
+from vendora.llm.storage import materialize, shared_path, with_row_key
 from vendora.operators.joins import heavy_keys, lookup_join
 
 
@@ -22,6 +22,15 @@ def rank_file(folder: str | None = None) -> bytes:
         return file.read()
 
 
+def tokenizer_files(folder: str | None = None) -> tuple[bytes, bytes]:
+    """The contents of the byte-level tokenizer and of the tokenizer of pieces in ``folder``, by default the one that TOKENIZER_DIR names."""
+    def content(name: str) -> bytes:
+        with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+            return file.read()
+
+    return content("byte_bpe_50k.json"), content("piece_bpe_32k.model")
+
+
 def archive_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all pages to WARC archives, read them back, and describe each capture."""
     path = shared_path(spark, "archives")
@@ -129,3 +138,14 @@ def vector_codes_by_label(spark: SparkSession, sf_dir: str) -> DataFrame:
     joined = lookup_join(labelled, errors, "label", heavy_keys(labelled, "label"))
     return joined.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
                          F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Align the tokens of two tokenizers over every document, and weigh the links by how many documents share them."""
+    files = tokenizer_files()
+    docs = with_row_key(_table(spark, sf_dir, "documents").select("doc_id", "text"), "key")
+    found = token_alignment.align_texts(docs, *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = materialize(found.withColumn("groups_sha256", digest).drop("groups"), "aligned")
+    scored = token_alignment.score_links(aligned, *token_alignment.vocabulary_sizes(*files))
+    return scored.select("row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
