@@ -10,6 +10,7 @@ map-side before the shuffle.
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -78,19 +79,39 @@ def longer_than(c: str, n: int) -> Column:
     return F.col(c).isNotNull() & (F.char_length(c) > n)
 
 
-def multiset_difference(source: DataFrame, loaded: DataFrame, columns: list[str]) -> DataFrame:
-    """One row: source_rows, loaded_rows, missing_rows and extra_rows between two row multisets.
+class RowDifference(NamedTuple):
+    """Rows on either side of a comparison, and those that the other side lacks."""
+    source_rows: int
+    loaded_rows: int
+    missing_rows: int
+    extra_rows: int
 
-    Both sides are tagged and grouped together by all ``columns`` in a single shuffle
-    (NULLs compare equal); missing counts source copies absent from ``loaded`` and extra
-    the reverse, multiplicity included.
+
+def multiset_difference(source: DataFrame, loaded: DataFrame, columns: list[str], buckets: int = 4096) -> RowDifference:
+    """Compare two row multisets over ``columns``, NULLs being equal and multiplicity counting.
+
+    Each side is first reduced to a count and two hash sums for each of ``buckets`` hash buckets,
+    so equal tables are read once and hardly shuffled.  Only the rows of buckets that differ are
+    then grouped by all columns.  Both sides must give the same rows when read twice.
     """
-    s = source.select(*columns, F.lit(1).alias("__s"), F.lit(0).alias("__l"))
-    l_ = loaded.select(*columns, F.lit(0).alias("__s"), F.lit(1).alias("__l"))
-    per_row = (s.unionByName(l_).groupBy(*columns)
-               .agg(F.sum("__s").cast("bigint").alias("s"), F.sum("__l").cast("bigint").alias("l")))
-    return per_row.agg(
-        F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("source_rows"),
-        F.coalesce(F.sum("l"), F.lit(0)).cast("bigint").alias("loaded_rows"),
-        F.coalesce(F.sum(F.greatest(F.col("s") - F.col("l"), F.lit(0))), F.lit(0)).cast("bigint").alias("missing_rows"),
-        F.coalesce(F.sum(F.greatest(F.col("l") - F.col("s"), F.lit(0))), F.lit(0)).cast("bigint").alias("extra_rows"))
+    # Hashes skip NULLs, so the places of the NULLs are hashed too.
+    values = [*columns, *[F.col(c).isNull() for c in columns]]
+    bucket = F.pmod(F.xxhash64(*values), F.lit(buckets)).cast("int")
+
+    def digest(df: DataFrame, side: str) -> DataFrame:
+        wide = lambda h: F.sum(h.cast("decimal(20,0)"))
+        return df.groupBy(bucket.alias("bucket")).agg(
+            F.count(F.lit(1)).alias("n"), wide(F.xxhash64(*values)).alias("x"), wide(F.xxhash64(F.lit(1), *values)).alias("y")
+        ).withColumn("side", F.lit(side))
+
+    sums = {"source": {}, "loaded": {}}
+    for r in digest(source, "source").unionByName(digest(loaded, "loaded")).collect():  # at most two rows a bucket
+        sums[r.side][r.bucket] = (r.n, r.x, r.y)
+    rows = {side: sum(n for n, _, _ in found.values()) for side, found in sums.items()}
+    differing = [b for b in sums["source"].keys() | sums["loaded"].keys() if sums["source"].get(b) != sums["loaded"].get(b)]
+    missing = extra = 0
+    if differing:
+        sides = [df.where(bucket.isin(differing)).select(*columns, F.lit(sign).alias("__sign")) for df, sign in ((source, 1), (loaded, -1))]
+        surplus = sides[0].unionByName(sides[1]).groupBy(*columns).agg(F.sum("__sign").alias("n"))
+        missing, extra = surplus.agg(*[F.coalesce(F.sum(F.greatest(F.col("n") * sign, F.lit(0))), F.lit(0)) for sign in (1, -1)]).first()
+    return RowDifference(rows["source"], rows["loaded"], missing, extra)

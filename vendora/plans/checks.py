@@ -6,6 +6,8 @@ on them and enforces neither, so these checks do that work before a load.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, functions as F
 
 from vendora.functions import is_blank, parse_whole, wide_decimal
@@ -13,6 +15,8 @@ from vendora.operators.quality import (dangling_references, duplicate_keys, long
                                        rule_counts)
 from vendora.plans.cleaning import latest_sales
 
+log = logging.getLogger(__name__)
+
 #: Declared widths of the product table's text columns, and the cost bound of DECIMAL(10,2).
 PRODUCT_TEXT_WIDTHS = [("product_id", 10), ("product_name", 100), ("category", 50),
                        ("supplier", 100), ("status", 20)]
@@ -30,6 +34,18 @@ def check_primary_key_products(products: DataFrame) -> DataFrame:
     return duplicate_keys(products, ["product_id"], F.count_distinct(row).alias("distinct_rows"))
 
 
+def report_repeated_products(products: DataFrame) -> int:
+    """Log the product codes the feed repeats (one row is kept per code); returns their number."""
+    dup = check_primary_key_products(products)
+    row = dup.agg(F.count(F.lit(1)).alias("keys"),
+                  F.coalesce(F.sum(F.when(F.col("distinct_rows") > 1, 1).otherwise(0)), F.lit(0))
+                  .alias("conflicting")).first()
+    if row.keys:
+        log.warning("products feed repeats %d product codes (%d with differing rows); one row is kept per code",
+                    row.keys, row.conflicting)
+    return int(row.keys)
+
+
 def check_primary_key_sales(sales: DataFrame) -> DataFrame:
     """Sale codes occurring more than once, split into distinct versions and exact copies."""
     dup = duplicate_keys(sales, ["sale_id"], F.count_distinct("extracted_at").alias("versions"))

@@ -74,11 +74,11 @@ def impute_cost_by_category(products: DataFrame) -> DataFrame:
             .drop("_cost_sum", "_cost_n"))
 
 
-def clean_products(products: DataFrame) -> DataFrame:
+def clean_products(products: DataFrame, supplier_label: str = SUPPLIER_MISSING_LABEL) -> DataFrame:
     """Distinct products with imputed cost, labelled supplier and list price (no sales totals)."""
     imputed = impute_cost_by_category(products)
     supplier = F.when(F.col("supplier").isNull() | (F.col("supplier") == ""),
-                      F.lit(SUPPLIER_MISSING_LABEL)).otherwise(F.col("supplier"))
+                      F.lit(supplier_label)).otherwise(F.col("supplier"))
     return imputed.select(
         "product_id", "product_name", "category",
         F.col("imputed_cost").alias("cost_price"),
@@ -116,10 +116,10 @@ def product_costs(products: DataFrame) -> DataFrame:
 
 
 def clean_sales(sales: DataFrame, costs: DataFrame, run_ts=None, hot_keys: list | None = None,
-                latest_only: bool = True) -> DataFrame:
+                latest_only: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Latest version of each sale in ``sales``, typed, with prices and quantities filled.
 
-    ``costs`` is ``product_costs(products)``.  A missing price is the product's imputed
+    ``costs`` is ``product_costs(products)``; its columns named in ``keep`` are added to the sales.  A missing price is the product's imputed
     cost × 1.3 (exact product_id match), else 0; a missing quantity is 0.  Sales of
     products missing from the catalog are kept.  ``latest_only=False`` cleans every row
     as it is, for stores that keep all versions and pick the newest when read.
@@ -139,7 +139,7 @@ def clean_sales(sales: DataFrame, costs: DataFrame, run_ts=None, hot_keys: list
                 "sale_id", "product_id", "quantity", "sale_price", "sale_date", "channel", "extracted_at",
                 (F.col("quantity") * F.col("sale_price")).cast("decimal(20,2)").alias("revenue"),
                 month_label("sale_date").alias("sale_month"),
-                run_timestamp(run_ts).alias("processed_at"),
+                run_timestamp(run_ts).alias("processed_at"), *keep,
             ))
 
 
@@ -149,6 +149,27 @@ def sales_processed(sales: DataFrame, products: DataFrame, run_ts=None,
     return clean_sales(sales, product_costs(products), run_ts, hot_keys)
 
 
+def sales_totals(processed_sales: DataFrame) -> DataFrame:
+    """Sums of the cleaned sales per product, channel and month, from which coarser totals can be added up."""
+    return (processed_sales.groupBy("product_id", "channel", "sale_month")
+            .agg(F.count(F.lit(1)).alias("sale_count"),
+                 F.sum(F.col("quantity").cast("bigint")).alias("total_sold"),
+                 F.sum("sale_price").cast("decimal(20,2)").alias("price_sum"),
+                 F.sum("revenue").cast("decimal(28,2)").alias("revenue")))
+
+
+def rollup_of_totals(totals: DataFrame) -> DataFrame:
+    """What ``sales_rollup`` gives for the sales behind ``sales_totals``, with their revenue."""
+    return _with_mean_price(
+        totals.where(F.col("product_id").isNotNull()).groupBy("product_id")
+        .agg(F.sum("sale_count").alias("sale_count"), F.sum("total_sold").alias("total_sold"),
+             F.sum("price_sum").cast("decimal(20,2)").alias("price_sum"), F.sum("revenue").alias("revenue")))
+
+
+def _with_mean_price(rollup: DataFrame) -> DataFrame:
+    return rollup.withColumn("avg_sale_price", half_up_div("price_sum", "sale_count").cast("decimal(10,2)"))
+
+
 def sales_rollup(processed_sales: DataFrame) -> DataFrame:
     """Per product code of the cleaned sales: number of sales, units, price sum and mean price.
 
@@ -156,23 +177,28 @@ def sales_rollup(processed_sales: DataFrame) -> DataFrame:
     rounded half-up from the exact sum and count.  Grouping is a partial + final
     aggregate, so a product holding a large share of the sales is combined map-side.
     """
-    return (processed_sales.where(F.col("product_id").isNotNull())
-            .groupBy("product_id")
-            .agg(F.count(F.lit(1)).alias("sale_count"),
-                 F.sum(F.col("quantity").cast("bigint")).alias("total_sold"),
-                 F.sum("sale_price").cast("decimal(20,2)").alias("price_sum"))
-            .withColumn("avg_sale_price", half_up_div("price_sum", "sale_count").cast("decimal(10,2)")))
+    return _with_mean_price(
+        processed_sales.where(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("sale_count"),
+             F.sum(F.col("quantity").cast("bigint")).alias("total_sold"),
+             F.sum("sale_price").cast("decimal(20,2)").alias("price_sum")))
+
+
+def products_processed(products: DataFrame, processed_sales: DataFrame, run_ts=None,
+                       supplier_label: str = SUPPLIER_MISSING_LABEL) -> DataFrame:
+    """Cleaned products with the totals of their cleaned sales."""
+    return products_with_totals(clean_products(products, supplier_label), sales_rollup(processed_sales), run_ts)
 
 
-def products_processed(products: DataFrame, processed_sales: DataFrame, run_ts=None) -> DataFrame:
-    """Cleaned products with their sales totals.
+def products_with_totals(cleaned_products: DataFrame, rollup: DataFrame, run_ts=None) -> DataFrame:
+    """Cleaned products beside their row of ``sales_rollup``.
 
     total_sold is 0 and avg_sale_price the list price for unsold products;
     product_revenue = units × the unrounded mean price, half-up to cents.  Each side is
     one row per product code, so the join neither fans out nor meets a hot key.
     """
-    rollup = sales_rollup(processed_sales)
-    joined = clean_products(products).join(rollup, "product_id", "left")
+    joined = cleaned_products.join(rollup, "product_id", "left")
     revenue = half_up_div(F.col("total_sold").cast("decimal(20,0)") * F.col("price_sum"), "sale_count")
     return joined.select(
         "product_id", "product_name", "category", "cost_price", "supplier", "status", "list_price",
@@ -192,10 +218,20 @@ def sales_report(processed_sales: DataFrame, processed_products: DataFrame, run_
     """
     dims = processed_products.select("product_id", "product_name", "category",
                                      F.col("cost_price").alias("_cost"))
-    joined = lookup_join(processed_sales, dims, "product_id", hot_keys)
-    return joined.select(
+    return _report_columns(lookup_join(processed_sales, dims, "product_id", hot_keys), run_ts)
+
+
+def sales_report_of_feeds(sales: DataFrame, products: DataFrame, run_ts=None, hot_keys: list | None = None) -> DataFrame:
+    """The sales report straight from the feeds: one lookup gives cost, name and category of each sale."""
+    facts = clean_products(products).select("product_id", "product_name", "category", F.col("cost_price").alias("product_cost"))
+    cleaned = clean_sales(sales, facts, run_ts, hot_keys, keep=("product_name", "category", "product_cost"))
+    return _report_columns(cleaned.withColumnRenamed("product_cost", "_cost"), run_ts)
+
+
+def _report_columns(sales_with_product: DataFrame, run_ts) -> DataFrame:
+    return sales_with_product.select(
         "sale_id", "product_id", "product_name", "category", "quantity", "revenue",
-        (F.col("sale_price") - F.col("_cost")).cast("decimal(10,2)").alias("unit_margin"),
+        (F.col("sale_price") - F.col("_cost")).try_cast("decimal(10,2)").alias("unit_margin"),
         "channel", "sale_month",
         run_timestamp(run_ts).alias("processed_at"),
     )

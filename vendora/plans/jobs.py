@@ -72,6 +72,8 @@ class SalesInputs:
         return cleaning.products_processed(self.products, self.sales_processed(), self.run_ts)
 
     def sales_report(self) -> DataFrame:
+        if self._staged_sales is None:
+            return cleaning.sales_report_of_feeds(self.sales, self.products, self.run_ts, self.hot_keys())
         return cleaning.sales_report(self.sales_processed(), self.products_processed(),
                                      self.run_ts, self.hot_keys())
 
@@ -112,18 +114,6 @@ def _load_and_read(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     return wh.table(name)
 
 
-def report_repeated_products(products: DataFrame) -> int:
-    """Log the product codes the feed repeats (one row is kept per code); returns their number."""
-    dup = checks.check_primary_key_products(products)
-    row = dup.agg(F.count(F.lit(1)).alias("keys"),
-                  F.coalesce(F.sum(F.when(F.col("distinct_rows") > 1, 1).otherwise(0)), F.lit(0))
-                  .alias("conflicting")).first()
-    if row.keys:
-        log.warning("products feed repeats %d product codes (%d with differing rows); one row is kept per code",
-                    row.keys, row.conflicting)
-    return int(row.keys)
-
-
 def sales_processed(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the sales and write them as table sales_processed; returns the table."""
     inputs = SalesInputs(spark, folder, sinks.now_utc())
@@ -134,14 +124,14 @@ def products_processed(spark: SparkSession, folder: str) -> DataFrame:
     """Report repeated product codes, clean the products with their sales totals and write
     them as table products_processed; returns the table."""
     inputs = SalesInputs(spark, folder, sinks.now_utc())
-    report_repeated_products(inputs.products)
+    checks.report_repeated_products(inputs.products)
     return _load_and_read(spark, "products_processed", inputs.products_processed())
 
 
 def sales_report(spark: SparkSession, folder: str) -> DataFrame:
     """Build the per-sale report and write it as table sales_report; returns the table."""
     inputs = SalesInputs(spark, folder, sinks.now_utc())
-    return _load_and_read(spark, "sales_report", inputs.sales_report())
+    return _load_and_read(spark, "sales_report", sinks.fitting_report(inputs.sales_report()))
 
 
 def sales_with_product_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,15 +246,10 @@ def category_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_summary(spark: SparkSession, folder: str) -> DataFrame:
-    inputs = SalesInputs(spark, folder).stage_sales()
-    report = inputs.sales_report()
-    return reports.report_summary(
-        reports.revenue_by_category(report),
-        reports.best_selling_product(reports.units_by_product(report)),
-        reports.top_channel(inputs.sales_processed()),
-        reports.avg_markup_by_category(inputs.product_markup()),
-    )
-
+    """The daily report.  All sections come from one table of totals, so the sales are cleaned once."""
+    inputs = SalesInputs(spark, folder)
+    totals = cleaning.sales_totals(inputs.sales_processed()).checkpoint()
+    return reports.summary_of_totals(totals, cleaning.clean_products(inputs.products).checkpoint())
 
 
 # ---------------------------------------------------------------- data-quality checks

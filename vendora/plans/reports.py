@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import StringType
 
 from vendora.operators.aggregates import top_k_per_group, top_one
-from vendora.plans.cleaning import CLEANED_TABLES_SQL
+from vendora.plans.cleaning import CLEANED_TABLES_SQL, product_markup, products_with_totals, rollup_of_totals
 
 
 def _exact_sum(col: str, alias: str) -> F.Column:
@@ -257,6 +257,17 @@ def report_summary(by_category: DataFrame, best: DataFrame, channel: DataFrame,
     return out
 
 
+def summary_of_totals(totals: DataFrame, cleaned_products: DataFrame) -> DataFrame:
+    """The report sections from ``cleaning.sales_totals`` and ``cleaning.clean_products``, both read several times."""
+    rollup = rollup_of_totals(totals)
+    sold = rollup.join(cleaned_products.select("product_id", "product_name", "category"), "product_id").withColumn("quantity", F.col("total_sold"))
+    return report_summary(
+        revenue_by_category(sold),
+        best_selling_product(units_by_product(sold)),
+        top_channel(totals),
+        avg_markup_by_category(product_markup(products_with_totals(cleaned_products, rollup))))
+
+
 # ---------------------------------------------------------------- reference SQL
 #
 # Each report as plain SQL over the cleaned tables of ``cleaning.CLEANED_TABLES_SQL``,

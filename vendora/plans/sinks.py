@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from vendora import schemas
 from vendora.operators.dedupe import latest_by
+from vendora.operators.joins import heavy_keys
 from vendora.operators.quality import multiset_difference
 from vendora.operators.upsert import read_store, upsert_latest
 from vendora.plans import checks, cleaning, regional, reports
 from vendora.sources import csv_stage
-from vendora.sources.feeds import FeedFolder, read_table
+from vendora.sources.feeds import FeedFolder, MissingInputError, read_table
 from vendora.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -63,56 +64,90 @@ def extract_product_sales(spark: SparkSession, folder: str, stage_root: str) ->
 
 # ---------------------------------------------------------------- warehouse load
 
-def processed_tables(products: DataFrame, sales: DataFrame, run_ts, hot_keys=None) -> dict[str, DataFrame]:
-    """The three warehouse tables' source queries, stamped with one run time."""
-    sp = cleaning.sales_processed(sales, products, run_ts, hot_keys)
-    pp = cleaning.products_processed(products, sp, run_ts)
-    sr = cleaning.sales_report(sp, pp, run_ts, hot_keys)
-    return {"products_processed": pp, "sales_processed": sp, "sales_report": sr}
+#: Where sales are listed whose revenue is too large for the sales_report table.
+OVERSIZED_SALES_DDL = [("sale_id", "STRING"), ("product_id", "STRING"), ("quantity", "INT"),
+                       ("sale_price", "DECIMAL(10,2)"), ("revenue", "DECIMAL(20,2)")]
 
 
-def load_processed_tables(warehouse: Warehouse, products: DataFrame, sales: DataFrame, run_ts,
-                          hot_keys=None) -> dict[str, DataFrame]:
-    """Load the three warehouse tables, cleaning the sales feed once.
-
-    sales_processed is written first; the products and report tables are then built from
-    that written table (same columns and types as the cleaning plan), so the sales
-    dedupe, parsing and price lookup run once rather than once per table.  Returns each
-    table's source query, for ``reconcile``.
-    """
-    sp = cleaning.sales_processed(sales, products, run_ts, hot_keys)
-    warehouse.refresh("sales_processed", sp, schemas.WAREHOUSE_TABLES["sales_processed"])
-    loaded = warehouse.table("sales_processed")
-    pp = cleaning.products_processed(products, loaded, run_ts)
-    warehouse.refresh("products_processed", pp, schemas.WAREHOUSE_TABLES["products_processed"])
-    sr = cleaning.sales_report(loaded, pp, run_ts, hot_keys)
-    warehouse.refresh("sales_report", sr, schemas.WAREHOUSE_TABLES["sales_report"])
-    return {"products_processed": pp, "sales_processed": sp, "sales_report": sr}
+def fitting_report(report: DataFrame) -> DataFrame:
+    """The sales report with its declared types; a revenue that does not fit is null, and the sale stays."""
+    declared = dict(schemas.WAREHOUSE_TABLES["sales_report"])
+    return report.withColumn("revenue", F.col("revenue").try_cast(declared["revenue"]))
 
 
-def load_tables(warehouse: Warehouse, sources: dict[str, DataFrame]) -> None:
-    """Create the declared tables if absent and replace their rows."""
-    for name, df in sources.items():
-        warehouse.refresh(name, df, schemas.WAREHOUSE_TABLES[name])
+def load_processed_tables(warehouse: Warehouse, products: DataFrame, sales: DataFrame, run_ts, hot_keys=None,
+                          supplier_label: str = cleaning.SUPPLIER_MISSING_LABEL) -> DataFrame:
+    """Replace the rows of the three warehouse tables, all at once, and return their reconciliation.
 
+    The rows are written beside the tables, cleaning the sales feed once: the products and report
+    tables are built from the written sales.  They are compared with their source queries, and only
+    when all three are whole and equal do the tables change.  Whatever fails before that leaves the
+    earlier rows of all three readable.
 
-def reconcile(warehouse: Warehouse, sources: dict[str, DataFrame], fail: bool = True) -> DataFrame:
+    A sale whose revenue is too large for the report table is listed in table ``oversized_sales``
+    with its full revenue and logged; one such sale does not stop the load.
+    """
+    ddls = schemas.WAREHOUSE_TABLES
+    sources = {"sales_processed": cleaning.sales_processed(sales, products, run_ts, hot_keys)}
+    folders = {"sales_processed": warehouse.stage("sales_processed", sources["sales_processed"], ddls["sales_processed"])}
+    staged = warehouse.staged(folders["sales_processed"], ddls["sales_processed"])
+    sources["products_processed"] = cleaning.products_processed(products, staged, run_ts, supplier_label)
+    folders["products_processed"] = warehouse.stage("products_processed", sources["products_processed"], ddls["products_processed"])
+    known = warehouse.staged(folders["products_processed"], ddls["products_processed"])
+    sources["sales_report"] = fitting_report(cleaning.sales_report(staged, known, run_ts, hot_keys))
+    folders["sales_report"] = warehouse.stage("sales_report", sources["sales_report"], ddls["sales_report"])
+    oversized = staged.where(F.col("revenue").isNotNull() & F.col("revenue").try_cast(dict(ddls["sales_report"])["revenue"]).isNull())
+    folders["oversized_sales"] = warehouse.stage("oversized_sales", oversized, OVERSIZED_SALES_DDL)
+    result = reconcile({name: warehouse.staged(folders[name], ddls[name]) for name in ddls}, {name: sources[name] for name in ddls})
+    warehouse.publish(folders, {**ddls, "oversized_sales": OVERSIZED_SALES_DDL})
+    large = warehouse.count("oversized_sales")
+    if large:
+        log.warning("%d sales have a revenue too large for sales_report; see table oversized_sales", large)
+    return result
+
+
+def reconcile(loaded: dict[str, DataFrame], sources: dict[str, DataFrame], fail: bool = True) -> DataFrame:
     """Compare each loaded table with its source query as row multisets (processed_at left out)."""
-    parts = []
-    for name, src in sources.items():
-        cols = [c for c in schemas.column_names(schemas.WAREHOUSE_TABLES[name]) if c != "processed_at"]
-        ddl = dict(schemas.WAREHOUSE_TABLES[name])
-        typed_src = src.select(*[F.col(c).cast(ddl[c]).alias(c) for c in cols])
-        diff = multiset_difference(typed_src, warehouse.table(name).select(*cols), cols)
-        parts.append(diff.select(F.lit(name).alias("table_name"), "*"))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    rows = result.collect()  # one row per table
-    bad = [r for r in rows if r.missing_rows or r.extra_rows or r.source_rows != r.loaded_rows]
+    rows = []
+    for name, source in sources.items():
+        typed = [(c, t) for c, t in schemas.WAREHOUSE_TABLES[name] if c != "processed_at"]
+        difference = multiset_difference(source.select(*[F.col(c).cast(t).alias(c) for c, t in typed]),
+                                         loaded[name], [c for c, _ in typed])
+        rows.append((name, *difference))
+    bad = [r for r in rows if r[3] or r[4]]
     if bad and fail:
-        raise ReconciliationError(f"loaded tables differ from their sources: {bad}")
-    return warehouse.spark.createDataFrame(rows, result.schema)
+        raise ReconciliationError(f"loaded tables differ from their sources (source, loaded, missing and extra rows): {bad}")
+    spark = next(iter(sources.values())).sparkSession
+    return spark.createDataFrame(rows, "table_name string, source_rows bigint, loaded_rows bigint, missing_rows bigint, extra_rows bigint")
+
+
+def first_load(spark: SparkSession, products_path: str, sales_path: str, warehouse_root: str, run_ts=None,
+               on_missing_sales: str = "fail", supplier_label: str = cleaning.SUPPLIER_MISSING_LABEL) -> DataFrame:
+    """Load a new warehouse from the two feeds; returns the loaded products.
+
+    A missing sales feed fails the load.  With ``on_missing_sales="continue"`` it is logged and the
+    products are loaded as if there were no sales; sales_processed and sales_report are then created
+    without rows, with the columns and types of their queries.
+    """
+    if on_missing_sales not in ("fail", "continue"):
+        raise ValueError("on_missing_sales must be 'fail' or 'continue'")
+    run_ts = run_ts or now_utc()
+    products = read_table(spark, products_path, schemas.PRODUCT_FEED_COLUMNS)
+    warehouse = Warehouse(spark, warehouse_root)
+    try:
+        sales = read_table(spark, sales_path, schemas.SALES_FEED_COLUMNS)
+    except MissingInputError:
+        if on_missing_sales == "fail":
+            raise
+        log.warning("sales feed %s is missing; loading products without sales", sales_path)
+        sold = cleaning.sales_processed(spark.createDataFrame([], schemas.SALES_FEED), products, run_ts)
+        loaded = cleaning.products_processed(products, sold, run_ts, supplier_label)
+        warehouse.refresh("products_processed", loaded, schemas.WAREHOUSE_TABLES["products_processed"])
+        warehouse.create_as("sales_processed", sold)
+        warehouse.create_as("sales_report", fitting_report(cleaning.sales_report(sold, loaded, run_ts)))
+    else:
+        load_processed_tables(warehouse, products, sales, run_ts, heavy_keys(sales, "product_id"), supplier_label)
+    return warehouse.table("products_processed")
 
 
 def table_counts(warehouse: Warehouse, names: list[str]) -> DataFrame:
@@ -126,24 +161,17 @@ def table_counts(warehouse: Warehouse, names: list[str]) -> DataFrame:
 
 
 def load_warehouse(spark: SparkSession, folder: str, warehouse_root: str, run_ts=None) -> DataFrame:
-    """Refresh the three warehouse tables, reconcile them (failing on a difference) and count them."""
-    from vendora.plans.jobs import SalesInputs
-    inputs = SalesInputs(spark, folder)
-    run_ts = run_ts or now_utc()
-    wh = Warehouse(spark, warehouse_root)
-    sources = load_processed_tables(wh, inputs.products, inputs.sales, run_ts, inputs.hot_keys())
-    reconcile(wh, sources)
-    return table_counts(wh, list(sources))
+    """Refresh the three warehouse tables, reconciled with their sources, and count their rows."""
+    load_reconciliation(spark, folder, warehouse_root, run_ts)
+    return table_counts(Warehouse(spark, warehouse_root), list(schemas.WAREHOUSE_TABLES))
 
 
 def load_reconciliation(spark: SparkSession, folder: str, warehouse_root: str, run_ts=None) -> DataFrame:
     """Load the three tables and return the reconciliation of each with its source."""
-    from vendora.plans.jobs import SalesInputs
-    inputs = SalesInputs(spark, folder)
-    run_ts = run_ts or now_utc()
-    wh = Warehouse(spark, warehouse_root)
-    sources = load_processed_tables(wh, inputs.products, inputs.sales, run_ts, inputs.hot_keys())
-    return reconcile(wh, sources)
+    feeds = FeedFolder(spark, folder)
+    sales = feeds.sales()
+    return load_processed_tables(Warehouse(spark, warehouse_root), feeds.products(), sales, run_ts or now_utc(),
+                                 heavy_keys(sales, "product_id"))
 
 
 # ---------------------------------------------------------------- exports
@@ -226,31 +254,18 @@ def full_refresh(spark: SparkSession, folder: str, out_root: str, run_ts=None) -
     same tables, summary and export.  Processing reads the feeds themselves; the staged
     CSVs are the extract's record and are rewritten on every run, so no stale stage is used.
     """
-    from vendora.plans.jobs import SalesInputs
     run_ts = run_ts or now_utc()
     extract_products(spark, folder, f"{out_root}/stage")
     extract_product_sales(spark, folder, f"{out_root}/stage")
-    inputs = SalesInputs(spark, folder)
-    dup = checks.check_primary_key_products(inputs.products)
-    repeated = dup.agg(F.count(F.lit(1)).alias("keys"),
-                       F.coalesce(F.sum(F.when(F.col("distinct_rows") > 1, 1).otherwise(0)), F.lit(0)).alias("conflicting")
-                       ).collect()[0]
-    if repeated.keys:
-        log.warning("products feed repeats %d product codes (%d with differing rows); one row is kept per code",
-                    repeated.keys, repeated.conflicting)
+    feeds = FeedFolder(spark, folder)
+    products, sales = feeds.products(), feeds.sales()
+    checks.report_repeated_products(products)
     wh = Warehouse(spark, f"{out_root}/warehouse")
-    sources = load_processed_tables(wh, inputs.products, inputs.sales, run_ts, inputs.hot_keys())
-    reconcile(wh, sources)
-    report = wh.table("sales_report")
-    summary = reports.report_summary(
-        reports.revenue_by_category(report),
-        reports.best_selling_product(reports.units_by_product(report)),
-        reports.top_channel(wh.table("sales_processed")),
-        reports.avg_markup_by_category(cleaning.product_markup(wh.table("products_processed"))),
-    )
-    wh.replace("report_summary", summary)
-    export_category_report(spark, report, f"{out_root}/export/category_report")
-    return table_counts(wh, list(sources))
+    load_processed_tables(wh, products, sales, run_ts, heavy_keys(sales, "product_id"))
+    totals = cleaning.sales_totals(wh.table("sales_processed")).checkpoint()
+    wh.replace("report_summary", reports.summary_of_totals(totals, cleaning.clean_products(products).checkpoint()))
+    export_category_report(spark, wh.table("sales_report"), f"{out_root}/export/category_report")
+    return table_counts(wh, list(schemas.WAREHOUSE_TABLES))
 
 
 # ---------------------------------------------------------------- upserts
@@ -266,11 +281,12 @@ def merge_sales_corrections(spark: SparkSession, products: DataFrame, sales: Dat
     """
     run_ts = run_ts or now_utc()
     costs = cleaning.product_costs(products).checkpoint()
+    hot = heavy_keys(sales, "product_id")
     before = sales.where(F.col("extracted_at") < F.lit(cutoff).cast("timestamp"))
     after = sales.where(F.col("extracted_at") >= F.lit(cutoff).cast("timestamp"))
-    first = cleaning.clean_sales(before, costs, run_ts)
+    first = cleaning.clean_sales(before, costs, run_ts, hot)
     upsert_latest(spark, store_path, first)
-    upsert_latest(spark, store_path, cleaning.clean_sales(after, costs, run_ts))
+    upsert_latest(spark, store_path, cleaning.clean_sales(after, costs, run_ts, hot))
     return read_store(spark, store_path, first.schema, SALES_KEY, SALES_VERSION)
 
 
@@ -280,11 +296,11 @@ BATCH_LOG_SCHEMA = T.StructType([T.StructField("landing_date", T.DateType()),
 
 
 def committed_days(spark: SparkSession, log_path: str) -> DataFrame:
-    """The batch log: one JSON record file per committed landing day."""
+    """The batch log: the last record of each committed landing day."""
     if not _exists(spark, log_path):
         return spark.createDataFrame([], BATCH_LOG_SCHEMA)
-    return (spark.read.schema(BATCH_LOG_SCHEMA).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-            .json(log_path).select(*[f.name for f in BATCH_LOG_SCHEMA.fields]))
+    records = spark.read.schema(BATCH_LOG_SCHEMA).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(log_path)
+    return records.groupBy("landing_date").agg(F.max("rows_landed").alias("rows_landed"), F.max("committed_at").alias("committed_at"))
 
 
 def _record_day(spark: SparkSession, log_path: str, day: dt.date, rows: int) -> None:
@@ -297,8 +313,8 @@ def _record_day(spark: SparkSession, log_path: str, day: dt.date, rows: int) ->
                        "committed_at": now_utc().strftime("%Y-%m-%dT%H:%M:%S.%f")})
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    final = jvm.org.apache.hadoop.fs.Path(f"{log_path}/{day.isoformat()}.json")
-    temp = jvm.org.apache.hadoop.fs.Path(f"{log_path}/_{day.isoformat()}.json.tmp")
+    final = jvm.org.apache.hadoop.fs.Path(f"{log_path}/{day.isoformat()}-{rows}.json")
+    temp = jvm.org.apache.hadoop.fs.Path(f"{log_path}/_{day.isoformat()}-{rows}.json.tmp")
     fs = final.getFileSystem(conf)
     out = fs.create(temp, True)
     out.write(bytearray((line + "\n").encode("utf-8")))
@@ -328,8 +344,8 @@ def incremental_daily_load(spark: SparkSession, products: DataFrame, sales: Data
     """Load the sales one landing day (UTC date of extracted_at) at a time, in date order,
     with a record of committed days.
 
-    The days to load are those in the feed that have no record yet, so days that land after
-    an earlier run are found whatever that run left behind.  Each day's rows are cleaned and
+    The days to load are those in the feed that have no record yet, or a record of fewer rows
+    than the feed has by now, so nothing that lands after an earlier run is missed.  Each day's rows are cleaned and
     written as that day's folder of the versions store (``root/versions/landing_date=<day>``),
     replacing any earlier attempt of the same day; then the day's record is committed to
     ``root/batch_log``, in date order.  Readers see committed days only, and merge by sale_id
@@ -344,12 +360,12 @@ def incremental_daily_load(spark: SparkSession, products: DataFrame, sales: Data
     """
     run_ts = run_ts or now_utc()
     log_path = f"{root}/batch_log"
-    done = {r[0] for r in committed_days(spark, log_path).select("landing_date").collect()}
+    done = dict(committed_days(spark, log_path).select("landing_date", "rows_landed").collect())
     # One row per landing day: a few hundred per year, independent of the data volume.
     landed = dict(sales.groupBy(F.to_date("extracted_at")).count().collect())
     if None in landed:
         raise ValueError(f"{landed[None]} sales have no landing time (extracted_at)")
-    pending = sorted(landed.keys() - done)[:max_days]
+    pending = sorted(day for day, rows in landed.items() if rows > done.get(day, 0))[:max_days]
     if pending:
         day = F.to_date("extracted_at")
         # The range reaches the scan and skips files of other days; the list is exact.
@@ -358,7 +374,7 @@ def incremental_daily_load(spark: SparkSession, products: DataFrame, sales: Data
                             & day.isin(pending))
         costs = cleaning.product_costs(products).checkpoint()
         # Every row is kept as a version: the newest per sale wins on read.
-        (cleaning.clean_sales(batch, costs, run_ts, latest_only=False)
+        (cleaning.clean_sales(batch, costs, run_ts, heavy_keys(batch, "product_id"), latest_only=False)
             .withColumn("landing_date", day).hint("rebalance", "landing_date")
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("landing_date").parquet(f"{root}/versions"))

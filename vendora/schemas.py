@@ -30,12 +30,12 @@ PRODUCTS_PROCESSED_DDL = [
     ("product_id", "STRING"), ("product_name", "STRING"), ("category", "STRING"),
     ("cost_price", "DECIMAL(10,2)"), ("supplier", "STRING"), ("status", "STRING"),
     ("list_price", "DECIMAL(10,2)"), ("total_sold", "BIGINT"), ("avg_sale_price", "DECIMAL(10,2)"),
-    ("product_revenue", "DECIMAL(12,2)"), ("processed_at", "TIMESTAMP"),
+    ("product_revenue", "DECIMAL(20,2)"), ("processed_at", "TIMESTAMP"),
 ]
 SALES_PROCESSED_DDL = [
     ("sale_id", "STRING"), ("product_id", "STRING"), ("quantity", "INT"),
     ("sale_price", "DECIMAL(10,2)"), ("sale_date", "DATE"), ("channel", "STRING"),
-    ("extracted_at", "TIMESTAMP"), ("revenue", "DECIMAL(10,2)"), ("sale_month", "STRING"),
+    ("extracted_at", "TIMESTAMP"), ("revenue", "DECIMAL(20,2)"), ("sale_month", "STRING"),
     ("processed_at", "TIMESTAMP"),
 ]
 SALES_REPORT_DDL = [
