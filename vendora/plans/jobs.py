@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vendora import schemas
 from vendora.operators.joins import heavy_keys
-from vendora.plans import checks, cleaning, estimates, landings, orders, regional, reports, sinks, staff
+from vendora.plans import baskets, checks, cleaning, estimates, forecast, landings, mart, monitoring, orders, regional, reports, sinks, staff
 from vendora.session import work_dir
 from vendora.sources.feeds import FeedFolder
 from vendora.sources.warehouse import Warehouse
@@ -252,6 +252,21 @@ def report_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.summary_of_totals(totals, cleaning.clean_products(inputs.products).checkpoint())
 
 
+def build_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the sales mart (month, category and channel in one form) as a table; returns the table."""
+    inputs = SalesInputs(spark, folder)
+    return mart.build_sales_mart(inputs.sales, inputs.products, inputs.feeds.categories(),
+                                 _scratch_warehouse(spark, "mart"), inputs.hot_keys())
+
+
+def forecast_daily_units(spark: SparkSession, folder: str, start: dt.date = dt.date(2024, 12, 1)) -> DataFrame:
+    """Units each category is expected to sell on each of the 31 days from ``start``, beside those sold."""
+    inputs = SalesInputs(spark, folder)
+    facts = cleaning.clean_products(inputs.products).select("product_id", "category", F.col("cost_price").alias("product_cost"))
+    sales = cleaning.clean_sales(inputs.sales, facts, hot_keys=inputs.hot_keys(), keep=("category",))
+    return forecast.forecast_daily_units(forecast.daily_units(sales).checkpoint(), start)
+
+
 # ---------------------------------------------------------------- data-quality checks
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,6 +317,21 @@ def check_column_rules_order_details(spark: SparkSession, folder: str) -> DataFr
     return checks.check_column_rules_order_details(FeedFolder(spark, folder).order_details())
 
 
+def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Run all checks above over the folder's tables and write their outcome as one table."""
+    return monitoring.data_quality_report(FeedFolder(spark, folder), _scratch_warehouse(spark, "quality"))
+
+
+def feed_completeness_check(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.feed_completeness_check(FeedFolder(spark, folder).sales())
+
+
+def quarantine_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the sales with prices far from their product's usual price to their own table; returns it."""
+    feeds = FeedFolder(spark, folder)
+    return monitoring.quarantine_price_outliers(feeds.sales(), feeds.products(), _scratch_warehouse(spark, "outliers"))
+
+
 def quarantine_bad_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Write the current sales with unreadable fields to table quarantined_sales; returns it."""
     wh = _scratch_warehouse(spark, "quarantine")
@@ -338,6 +368,21 @@ def freight_by_shipper_month(spark: SparkSession, folder: str) -> DataFrame:
     return orders.freight_by_shipper_month(FeedFolder(spark, folder).shop_orders())
 
 
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.customer_cohort_retention(FeedFolder(spark, folder).shop_orders())
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product, the five products most often ordered together with it."""
+    feeds = FeedFolder(spark, folder)
+    return baskets.products_bought_together(feeds.order_details(), feeds.shop_orders())
+
+
+def product_profit_after_freight(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = FeedFolder(spark, folder)
+    return orders.product_profit_after_freight(feeds.order_details(), feeds.shop_orders(), cleaning.product_costs(feeds.products()))
+
+
 def employee_hierarchy_levels(spark: SparkSession, folder: str) -> DataFrame:
     return staff.employee_hierarchy_levels(FeedFolder(spark, folder).employees())
 

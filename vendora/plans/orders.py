@@ -11,7 +11,7 @@ Money here is the stored float/double values, computed in double.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from vendora.functions import month_label
 
@@ -101,6 +101,43 @@ def freight_by_shipper_month(shop_orders: DataFrame) -> DataFrame:
             .withColumn("avg_freight", F.col("total_freight") / F.col("order_count")))
 
 
+def product_profit_after_freight(order_details: DataFrame, shop_orders: DataFrame, costs: DataFrame) -> DataFrame:
+    """Per product of the store's orders: net revenue less purchase cost and its share of the freight.
+
+    An order's freight is divided over its lines in proportion to their net value, or equally if
+    that adds up to 0.  Lines of unknown orders are left out.  ``costs`` is ``product_costs``; the
+    profit of a product without a cost is null.
+    """
+    totals = order_line_totals(order_details).select("order_id", "line_count", F.col("net").alias("order_net"))
+    freights = shop_orders.select("order_id", "freight").join(totals, "order_id")
+    lines = order_details.select("order_id", "product_id", "quantity", line_net().alias("net")).join(freights, "order_id")
+    share = F.col("freight") * F.when(F.col("order_net") == 0, 1 / F.col("line_count")).otherwise(F.try_divide("net", "order_net"))
+    products = lines.groupBy("product_id").agg(F.sum(F.col("quantity").cast("bigint")).alias("total_units"),
+                                               F.sum("net").alias("net_revenue"), F.sum(share).alias("freight_share"))
+    cost = F.col("total_units") * F.col("product_cost").cast("double")
+    return products.join(costs, "product_id", "left").select(
+        "product_id", "total_units", "net_revenue", cost.alias("product_cost"), "freight_share",
+        (F.col("net_revenue") - cost - F.col("freight_share")).alias("profit"))
+
+
+def customer_cohort_retention(shop_orders: DataFrame) -> DataFrame:
+    """Of the customers who first ordered in a month, how many ordered in each later month.
+
+    A customer becomes one row with the months of their orders, combined map-side, so one who places
+    many orders gathers nothing.  Everyone orders in their first month, which gives a cohort's size.
+    """
+    month = F.trunc("order_date", "MM")
+    customers = (shop_orders.where(F.col("customer_code").isNotNull() & F.col("order_date").isNotNull())
+                 .groupBy("customer_code").agg(F.min(month).alias("cohort"), F.collect_set(month).alias("months")))
+    active = (customers.select("cohort", F.explode("months").alias("month"))
+              .groupBy("cohort", F.months_between("month", "cohort").cast("int").alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("active_customers")))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort"))
+    return active.withColumn("cohort_size", size).select(
+        F.date_format("cohort", "yyyy-MM").alias("cohort_month"), "months_since", "cohort_size", "active_customers",
+        (F.col("active_customers") * 100 / F.col("cohort_size")).alias("retention_pct"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _ORDER_NET_SQL = """
@@ -140,3 +177,11 @@ SELECT ship_via, strftime(order_date, '%Y-%m') AS order_month, COUNT(*) AS order
        SUM(freight) / COUNT(*) AS avg_freight
 FROM shop_orders GROUP BY 1, 2
 """
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH months AS (SELECT DISTINCT customer_code, date_trunc('month', order_date) AS m FROM shop_orders),
+cohorts AS (SELECT customer_code, MIN(m) AS c FROM months GROUP BY 1),
+sizes AS (SELECT c, COUNT(*) AS n FROM cohorts GROUP BY 1)
+SELECT strftime(c, '%Y-%m') AS cohort_month, CAST(date_diff('month', c, m) AS INTEGER) AS months_since, n AS cohort_size,
+       COUNT(*) AS active_customers, COUNT(*) * 100.0 / n AS retention_pct
+FROM months JOIN cohorts USING (customer_code) JOIN sizes USING (c) GROUP BY c, m, n
+"""

@@ -73,17 +73,20 @@ def category_revenue_normalized(report: DataFrame, categories: DataFrame) -> Dat
     A label that is no name itself takes the name with the same folded form (the smallest
     category_id if several); a label without one stays as stored.
     """
-    stored = (report.where(F.col("category").isNotNull())
-              .groupBy("category").agg(F.sum("revenue").alias("_revenue"))
-              .withColumn("_folded", folded_label("category")))
+    stored = report.where(F.col("category").isNotNull()).groupBy("category").agg(F.sum("revenue").alias("_revenue"))
+    return with_category_names(stored, categories).groupBy("category").agg(_exact_sum("_revenue", "total_sales"))
+
+
+def with_category_names(stored: DataFrame, categories: DataFrame) -> DataFrame:
+    """Replace each ``category`` by the category table's name for it; meant for sums, not for every sale."""
     names = categories.where(F.col("category_name").isNotNull()).select("category_id", "category_name")
     exact = names.select(F.col("category_name").alias("category"), F.lit(True).alias("_exact")).distinct()
     folded = (names.groupBy(folded_label("category_name").alias("_folded"))
               .agg(F.min(F.struct(F.col("category_id").isNull(), "category_id", "category_name"))
                    .getField("category_name").alias("_name")))
-    mapped = stored.join(exact, "category", "left").join(folded, "_folded", "left")
+    mapped = stored.withColumn("_folded", folded_label("category")).join(exact, "category", "left").join(folded, "_folded", "left")
     name = F.when(F.col("_exact"), F.col("category")).otherwise(F.coalesce("_name", "category"))
-    return mapped.groupBy(name.alias("category")).agg(_exact_sum("_revenue", "total_sales"))
+    return mapped.withColumn("category", name).drop("_folded", "_exact", "_name")
 
 
 def units_by_product(report: DataFrame) -> DataFrame:
