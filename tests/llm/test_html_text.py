@@ -23,6 +23,8 @@ PAGES = {
     "a<svg/>b<svg><title/><svg><text display=none>x</text><foreignObject><div/>c<p>d</foreignObject>y</svg>z</svg>e": "ab\nc\n\nd\n\ne",
     "<input type=Submit value='Send &amp; close'> <input type=button value=Back> <input type=hidden value=x><input type=submit>": "Send & close Back",
     "</p></div>a < b <3 <b title='>'>c</b>": "a < b <3 c",
+    '<p class=a">Hello</p><p class=b">World</p>': "Hello\n\nWorld", "<a title = 'x>y' href=a'b>c</a> it's": "c it's", "a</br>b": "a\nb",
+    "<p>a<table><td><p>b<i><div>c</i>d</table>e": "a\n\nb\n\ncd\n\ne",
     "<table><tr><td><p>one<p>two</td><td>three</td></tr></table>": "one\n\ntwo\nthree",
 }
 
@@ -38,6 +40,25 @@ def test_very_deep_and_long_pages():
     assert visible_text("<a title='" * 2000) == ""
 
 
+@pytest.mark.parametrize("page, words, length", [
+    ("<i>" * 40000 + "<b>x</b>" * 40000, 1, 40000),
+    ("<p><table><td>" + "<i>" * 40000 + "<div>x</div></b>" * 40000, 40000, 80000),
+    ("<table>" + "<tr><td colspan=1000 rowspan=60000>x" * 20000, 20000, 40000),
+    ("<ul><li>a" * 20000, 40000, 1200000),
+    ("<table><tr>" + f"<td>{'y' * 70}" * 1000 + "<tr><td colspan=900><td>x" * 5000, 6000, 6000000)])
+def test_pages_that_nest_or_span_without_end(page, words, length):
+    """Each takes about a second or less, and its text does not grow out of proportion."""
+    text = visible_text(page)
+    assert len(text.split()) == words and len(text) <= length
+
+
+def test_numbers_with_very_many_digits():
+    long, zeros = "9" * 5000, "0" * 5000
+    assert visible_text(f"&#{long};a&#{zeros}65;&#{zeros};") == "\ufffdaA\ufffd"
+    assert visible_text(f"<ol start={zeros}7><li>a</ol><ol start={long}><li>b</ol>") == "7. a\n\n2147483647. b"
+    assert visible_text(f"<table><tr><td colspan={long} rowspan={long}>a<td>b</table>") == "a  b"
+
+
 def test_rows(spark):
     rows = spark.createDataFrame([(1, "<p>a", "old"), (1, "<p>a", "old"), (None, None, None)], "page_id long, html string, text string")
     found = render_pages(rows)

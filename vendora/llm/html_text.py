@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -43,10 +45,25 @@ IMPLIED_END = {
     block: (frozenset(["p"]), frozenset(["td", "th", "li", "table", "button", "caption", "blockquote", "div"]))
     for block in BLOCKS - {"li", "dt", "dd", "option", "tr", "thead", "tbody", "tfoot", "html", "body", "caption"}}
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)(?:>|\Z)""", re.S)
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 _HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
 _SPACE = re.compile(r"[ \t\n\f\r]+")
+_LONG_REFERENCE = re.compile(r"&#[0-9]{8,}")
+
+#: Lists are indented up to this depth, and tables aligned up to these numbers of columns and characters,
+#: so that the text of a page cannot grow far beyond the page itself.
+INDENTED_LISTS, ALIGNED_COLUMNS, ALIGNED_WIDTH = 20, 200, 1000
+
+
+def unescape(text: str) -> str:
+    """Characters for their references; a number beyond all characters gives the replacement character."""
+    return html.unescape(_LONG_REFERENCE.sub(lambda m: f"&#{m[0][2:].lstrip('0')[:8] or 0}", text))
+
+
+def whole_number(text: str, otherwise: int, most: int) -> int:
+    """A number of ASCII digits, at most ``most``; ``otherwise`` for any other text."""
+    return min(int(text.lstrip("0")[:10] or 0), most) if text.isascii() and text.isdigit() else otherwise
 
 
 def walk(page: str) -> Iterator[tuple[str, str, dict[str, str]]]:
@@ -56,19 +73,20 @@ def walk(page: str) -> Iterator[tuple[str, str, dict[str, str]]]:
     An end tag without its start tag is ignored.
     """
     opened: list[str] = []
-    count: dict[str, int] = {}
+    places: defaultdict[str, list[int]] = defaultdict(list)  # where in ``opened`` each name stands
+    innermost = lambda names: max((places[x][-1] for x in names if places.get(x)), default=-1)
 
     def close_to(depth: int) -> Iterator[tuple[str, str, dict[str, str]]]:
         while len(opened) > depth:
             name = opened.pop()
-            count[name] -= 1
+            places[name].pop()
             yield "close", name, {}
 
     at, size = 0, len(page)
     while at < size:
         tag = _TAG.search(page, at)
         if text := page[at:tag.start() if tag else size]:
-            text = html.unescape(text) if "&" in text else text
+            text = unescape(text) if "&" in text else text
             if opened and opened[-1] == "head" and text.strip(" \t\n\f\r"):
                 yield from close_to(len(opened) - 1)
             yield "text", text, {}
@@ -78,38 +96,34 @@ def walk(page: str) -> Iterator[tuple[str, str, dict[str, str]]]:
         if not tag[2]:
             continue
         name = tag[2].lower()
-        if tag[1]:
-            if count.get(name):
-                depth = len(opened) - 1 - opened[::-1].index(name)
+        if tag[1] and name != "br":  # an end tag of a line break is one, too
+            if places.get(name):
+                depth = places[name][-1]
                 # The end of an element inside a cell does not end the cell around it.
-                if name in ("table", "tr", "td", "th", "tbody", "thead", "tfoot") or not _CELLS & {*opened[depth + 1:]}:
+                if name in ("table", "tr", "td", "th", "tbody", "thead", "tfoot") or innermost(_CELLS) <= depth:
                     yield from close_to(depth)
             continue
         if opened and opened[-1] == "head" and name not in IN_HEAD:
             yield from close_to(len(opened) - 1)
         ends, limits = IMPLIED_END.get(name, ((), ()))
-        if any(count.get(x) for x in ends):
-            last = None
-            for depth in range(len(opened) - 1, -1, -1):
-                if opened[depth] in limits:
-                    break
-                if opened[depth] in ends:
-                    last = depth
-            if last is not None:
-                yield from close_to(last)
-        found = {k.lower(): html.unescape(v.strip("\"'")) for k, v in _ATTRIBUTE.findall(tag[3])} if tag[3].strip(" /\n") else {}
+        if any(places.get(x) for x in ends):
+            limit = innermost(limits)
+            inside = [places[x][i] for x in ends if places.get(x) and (i := bisect_right(places[x], limit)) < len(places[x])]
+            if inside:
+                yield from close_to(min(inside))
+        found = {k.lower(): unescape(v.strip("\"'")) for k, v in _ATTRIBUTE.findall(tag[3])} if tag[3].strip(" /\n") else {}
         yield "open", name, found
         # Only drawings have elements that a slash closes.
-        if name in VOID or tag[3].endswith("/") and (name == "svg" or count.get("svg", 0) > count.get("foreignobject", 0)):
+        if name in VOID or tag[3].endswith("/") and (name == "svg" or len(places["svg"]) > len(places["foreignobject"])):
             yield "close", name, {}
             continue
+        places[name].append(len(opened))
         opened.append(name)
-        count[name] = count.get(name, 0) + 1
         if name in RAW:
             end = re.compile(rf"</{name}(?=[\s/>])", re.I).search(page, at)
             stop = end.start() if end else size
             if name == "textarea":
-                yield "text", html.unescape(page[at:stop]), {}
+                yield "text", unescape(page[at:stop]), {}
             at = stop
     yield from close_to(0)
 
@@ -158,21 +172,23 @@ class Grid:
 
     def __init__(self):
         self.rows: list[list[tuple[int, int, list[str]]]] = []
-        self.taken: dict[int, int] = {}  # rows for which a cell above still fills the column
+        self.taken: dict[int, int] = {}  # the row in which each column is free again from the cells above
+        self.free = 0
 
     def row(self) -> None:
-        self.taken = {column: left - 1 for column, left in self.taken.items() if left > 1}
         self.rows.append([])
+        self.free = 0
 
     def cell(self, lines: list[str], columns: int, rows: int) -> None:
         if not self.rows:
             self.row()
-        at = max((c + n for c, n, _ in self.rows[-1]), default=0)
-        while at in self.taken:
+        at, row = self.free, len(self.rows)
+        while self.taken.get(at, 0) > row:
             at += 1
         self.rows[-1].append((at, columns, lines))
+        self.free = at + columns
         if rows > 1:
-            self.taken |= dict.fromkeys(range(at, at + columns), rows)
+            self.taken |= dict.fromkeys(range(at, min(self.free, ALIGNED_COLUMNS)), row + rows)
 
     def text(self, widest: int) -> list[str]:
         """Aligned columns; if a cell has several lines or over ``widest`` characters, one cell after the other."""
@@ -185,6 +201,8 @@ class Grid:
                 widths[column] = max(widths.get(column, 0), len(lines[0]))
         starts, at = {}, 0
         for column in sorted(widths):
+            if at > ALIGNED_WIDTH:
+                break
             starts[column], at = at, at + widths[column] + 2
         out = []
         for row in self.rows:
@@ -239,9 +257,8 @@ def visible_text(page: str | None, widest: int = 80) -> str:
             elif name in ("pre", "textarea"):
                 kept += 1
             elif name in ("ul", "ol", "menu"):
-                lists.append(int(found["start"]) if name == "ol" and found.get("start", "").isascii() and found["start"].isdigit()
-                             else 1 if name == "ol" else 0)
-                sheet.indent = 2 * (len(lists) - 1)
+                lists.append(whole_number(found.get("start", ""), 1, 2**31 - 1) if name == "ol" else 0)
+                sheet.indent = 2 * min(len(lists) - 1, INDENTED_LISTS)
             elif name == "li":
                 number = lists[-1] if lists else 0
                 sheet.prefix = f"{number}. " if number else "- "
@@ -252,8 +269,7 @@ def visible_text(page: str | None, widest: int = 80) -> str:
             elif name == "tr" and grids:
                 grids[-1].row()
             elif name in ("td", "th") and grids:
-                span = [min(int(v), most) if (v := found.get(k, "")).isascii() and v.isdigit() and int(v) else 1
-                        for k, most in (("colspan", 1000), ("rowspan", 65534))]
+                span = [whole_number(found.get(k, ""), 1, most) or 1 for k, most in (("colspan", 1000), ("rowspan", 65534))]
                 sheets.append(Sheet())
                 sheets[-1].span = span
         else:
@@ -269,7 +285,7 @@ def visible_text(page: str | None, widest: int = 80) -> str:
                     sheet.end_line(True)
             elif name in ("ul", "ol", "menu") and lists:
                 lists.pop()
-                sheet.indent = 2 * max(len(lists) - 1, 0)
+                sheet.indent = 2 * min(max(len(lists) - 1, 0), INDENTED_LISTS)
             elif name in ("pre", "textarea"):
                 kept -= 1
             if name == "li":
