@@ -30,12 +30,16 @@ def _with_context(text: str) -> np.ndarray:
 def count_contexts(samples: DataFrame, max_documents: int = 20000) -> pd.DataFrame:
     """Count each run of four bytes for each language in ``samples`` (``text``, ``lang``).
 
-    About ``max_documents`` rows at most are used, chosen by a hash of the text, which also
-    bounds the number of counts.  Counts are summed inside each task first.
+    About ``max_documents`` rows at most are used, which also bounds the number of counts.  Each
+    language gives an equal part, or all of its rows if they are fewer, so that a rare one is
+    learned as well; a hash of the text chooses the rows.  Counts are summed inside each task first.
     """
     rows = samples.filter("text is not null and lang is not null").select("text", "lang")
-    number = rows.count()
-    share = min(1.0, max_documents / max(number, 1))
+    sizes = rows.groupBy("lang").count().collect()  # the model has a column for each language, too
+    share = F.lit(1.0)
+    for lang, number in sizes:
+        if number * len(sizes) > max_documents:
+            share = F.when(F.col("lang") == lang, max_documents / len(sizes) / number).otherwise(share)
     chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -54,12 +58,19 @@ def count_contexts(samples: DataFrame, max_documents: int = 20000) -> pd.DataFra
 
 @dataclass
 class ContextModel:
-    """Costs in bits of each byte in each context, for all languages side by side."""
+    """Costs in bits of each byte in each context, for all languages side by side.
+
+    Only bytes that followed a context in some language have costs there.  For any other byte the
+    context has the costs of its escape, and the next shorter context those of the byte.
+    """
 
     languages: list[str]
     symbol: np.ndarray  # numbers the bytes that training saw; 0 stands for all others
     row: np.ndarray  # of each context of three symbols, the number of the longest known part of it
-    cost: np.ndarray  # (rows * symbols) x languages
+    shorter: np.ndarray  # of each row, the row of the context without its first byte
+    escape: np.ndarray  # rows x languages
+    place: np.ndarray  # of each row and symbol, where its costs are, or -1
+    cost: np.ndarray  # places x languages
 
     def bits(self, text: str) -> np.ndarray:
         """The text's code length under each language."""
@@ -67,21 +78,28 @@ class ContextModel:
         data = _with_context(text)
         for start in range(0, len(data) - ORDER, 1 << 20):  # bounds memory for very long texts
             s = self.symbol[data[start:start + (1 << 20) + ORDER]]
-            row = self.row[(s[:-3] * size + s[1:-2]) * size + s[2:-1]]
-            total += self.cost[row * size + s[3:]].sum(0, dtype=float)
+            row, last = self.row[(s[:-3] * size + s[1:-2]) * size + s[2:-1]], s[3:]
+            while len(row):
+                place = self.place[row * size + last]
+                unseen = place < 0
+                total += self.cost[place[~unseen]].sum(0, dtype=float)
+                row, last = row[unseen], last[unseen]
+                total += self.escape[row].sum(0, dtype=float)
+                row = self.shorter[row]
         return total
 
 
-def fit_contexts(counts: pd.DataFrame, max_costs: int = 16_000_000) -> ContextModel | None:
+def fit_contexts(counts: pd.DataFrame) -> ContextModel | None:
     """Work out all costs from the counts of runs of four bytes (``lang``, ``run``, ``n``).
 
     In a context seen n times with d different next bytes, an escape has probability
     d / (n + d) and a byte seen c times has c / (n + d).  After an escape, the shorter context
     chooses among the bytes not seen in the longer one, so each context's probabilities add
-    up to one.  The shortest context falls back on all 256 bytes alike.
+    up to one.  The shortest context falls back on all 256 bytes alike.  Without counts there
+    is no model.
 
-    Of the longest contexts, the most frequent are kept as far as ``max_costs`` numbers go;
-    the others count as unseen.  Without counts there is no model.
+    No context is left out.  The model has a number for each language and each different run of
+    up to four bytes that the sample holds.
     """
     if counts.empty:
         return None
@@ -94,42 +112,43 @@ def fit_contexts(counts: pd.DataFrame, max_costs: int = 16_000_000) -> ContextMo
     symbol[seen] = np.arange(1, len(seen) + 1)
     size, s = len(seen) + 1, symbol[parts]
 
-    even = np.full(size, 1 / 256)
-    even[0] = 1 - len(seen) / 256
-    shorter, known, costs = np.tile(even, (1, len(languages), 1)), np.zeros(1, np.int64), []
-    row, rows = np.zeros(1, np.int64), 0
+    # Before any context, all bytes are alike; symbol 0 has the share of those that training did not see.
+    pairs, chance = np.arange(size), np.full((size, len(languages)), 1 / 256)
+    chance[0] = 1 - len(seen) / 256
+    row, rows, known = np.zeros(1, np.int64), 0, np.zeros(1, np.int64)
+    shorter, escapes, places, costs = [], [], [], []
     for order in range(ORDER + 1):
         context = np.zeros(len(s), np.int64)
         for k in range(ORDER - order, ORDER):
             context = context * size + s[:, k]
-        keys, at = np.unique(context, return_inverse=True)
-        if order == ORDER:
-            most = max(1, max_costs // (size * len(languages)))
-            keys = np.sort(keys[np.argsort(-np.bincount(at, n), kind="stable")[:most]])
-        use = np.flatnonzero(np.isin(context, keys))
-        use = use[np.argsort(context[use], kind="stable")]
-        exact = []
-        for start in range(0, len(keys), 1000):  # bounds the memory beside the result
-            part = keys[start:start + 1000]
-            own = use[slice(*np.searchsorted(context[use], [part[0], part[-1] + 1]))]
-            table = np.zeros((len(part), len(languages), size))
-            np.add.at(table, (np.searchsorted(part, context[own]), lang[own], s[own, ORDER]), n[own])
-            total, different = table.sum(2, keepdims=True), (table > 0).sum(2, keepdims=True)
-            free = np.where(table > 0, 0, shorter[np.searchsorted(known, part % size ** max(order - 1, 0))])
-            left = free.sum(2, keepdims=True)
-            escape = np.where(total > 0, different / np.maximum(total + different, 1), 1)
-            table = table / np.maximum(total + different, 1) + np.divide(free, left, out=np.zeros_like(free), where=left > 0) * escape
-            table /= table.sum(2, keepdims=True)  # a context that every byte has followed has no escape
-            if order < ORDER:
-                exact.append(table.copy())
-            table[:, :, 0] /= max(256 - len(seen), 1)  # one of the unseen bytes
-            costs.append(-np.log2(np.maximum(table, 1e-30)).transpose(0, 2, 1).astype(np.float32).reshape(-1, len(languages)))
+        before, before_chance = pairs, chance
+        # The last resort, the empty context, has every symbol.
+        pairs, at = np.unique(context * size + s[:, ORDER], return_inverse=True) if order else (np.arange(size), s[:, ORDER])
+        count = np.zeros((len(pairs), len(languages)))
+        np.add.at(count, (at, lang), n)
+        keys, first, own = np.unique(pairs // size, return_index=True, return_inverse=True)
+        cut = size ** max(order - 1, 0) * size
+        below = before_chance[np.searchsorted(before, pairs % cut)]
+        summed = lambda values: np.add.reduceat(values, first)
+        total, different, used = summed(count), summed((count > 0).astype(float)), summed(np.where(count > 0, below, 0))
+        left = np.maximum(1 - used, 0)
+        full = left <= 1e-12  # a context that every byte has followed has no escape
+        weight = np.maximum(np.where(full, total, total + different), 1)
+        scale = np.divide(np.where(total > 0, different / weight, 1), left, out=np.zeros_like(left), where=~full)
+        chance = np.where(count > 0, count / weight[own], scale[own] * below)
+        bits = lambda p: -np.log2(np.maximum(p, 1e-30)).astype(np.float32)
+        place = np.full(len(keys) * size, -1, np.int32)
+        place[own * size + pairs % size] = sum(map(len, costs)) + np.arange(len(pairs))
+        alone = np.where(pairs % size == 0, max(256 - len(seen), 1), 1)[:, None]  # one of the unseen bytes
+        costs.append(bits(chance / alone))
+        places.append(place)
+        escapes.append(bits(scale))
+        shorter.append(np.searchsorted(known, keys % (cut // size)) + rows - len(known) if order else np.zeros(1, np.int64))
         row = np.tile(row, size) if order else row
         row[keys] = rows + np.arange(len(keys))
-        rows += len(keys)
-        if order < ORDER:
-            shorter, known = np.concatenate(exact), keys
-    return ContextModel(languages, symbol, row.astype(np.int32), np.concatenate(costs))
+        rows, known = rows + len(keys), keys
+    return ContextModel(languages, symbol, row.astype(np.int32), np.concatenate(shorter), np.concatenate(escapes),
+                        np.concatenate(places), np.concatenate(costs))
 
 
 def has_letter(text: str | None) -> bool:
