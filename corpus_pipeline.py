@@ -15,6 +15,16 @@ from vendora.llm.queries import rank_file
 from vendora.llm.storage import materialize, with_row_key
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``text`` beside all other columns in one, ``row``, so that none of them meets a name that an operator uses."""
+    return docs.select(F.struct(*[f"`{c}`" for c in docs.columns if c != "text"]).alias("row"), "text")
+
+
+def _unpacked(found: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns of the documents again, in their order."""
+    return found.select(*[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in columns])
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language, and name the language where it is unknown.
 
@@ -24,8 +34,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     model = language_id.fit_contexts(language_id.count_contexts(docs))
     if model is None:
         return language_id.with_letters(docs)
-    found = language_id.identify_languages(docs, model)
-    return found.filter("lang_pred != 'und'").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    found = language_id.identify_languages(_packed(docs), model).filter("lang_pred != 'und'")
+    return _unpacked(found.withColumn("row", F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,16 +44,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows are told apart by their place in the table, as ids may be missing or repeated.  The
     places are written once: another scan may divide the files differently and number anew.
     """
-    keyed = materialize(with_row_key(docs, "_row"), "keyed")
-    prints = materialize(simhash.fingerprints(keyed.select(F.col("_row").alias("doc_id"), "text")), "fingerprints")
-    kept = simhash.near_duplicates(prints).filter("doc_id = component_id").select(F.col("doc_id").alias("_row"))
-    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
+    keyed = materialize(with_row_key(_packed(docs), "place"), "keyed")
+    prints = materialize(simhash.fingerprints(keyed.select(F.col("place").alias("doc_id"), "text")), "fingerprints")
+    kept = simhash.near_duplicates(prints).filter("doc_id = component_id").select(F.col("doc_id").alias("place"))
+    return _unpacked(keyed.join(kept, "place", "left_semi"), docs.columns)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return decontamination.benchmark_matches(docs, benchmark).filter("size(matches) = 0").select(*docs.columns)
+    found = decontamination.benchmark_matches(_packed(docs), benchmark)
+    return _unpacked(found.filter("size(matches) = 0"), docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +65,15 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document in the place of its text."""
-    ranks = rank_file()
-    return bpe.encode_texts(docs, ranks).withColumn("n_tokens", F.expr("octet_length(ids) div 4"))
+    """Token ids of each document (``ids``, ``n_tokens``) in the place of its text.
+
+    If the documents have a column of such a name, it stays and the new one is called ``text_ids``
+    or ``text_n_tokens``.
+    """
+    found = bpe.encode_texts(_packed(docs), rank_file())
+    others = [c for c in docs.columns if c != "text"]
+    free = lambda name: f"text_{name}" if name in others else name
+    return found.select("row.*", F.col("ids").alias(free("ids")), F.expr("octet_length(ids) div 4").alias(free("n_tokens")))
 
 
 STAGES = [
