@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from vendora import schemas
-from vendora.plans import baskets, jobs, monitoring, orders
+from vendora.plans import baskets, jobs, mart, monitoring, orders, reports
 from vendora.sources.feeds import FeedFolder
 from vendora.sources.warehouse import Warehouse
 
@@ -82,11 +82,12 @@ def test_price_outliers_at_the_limits(spark):
 
 @pytest.mark.parametrize("job, sql", [
     (jobs.feed_completeness_check, monitoring.FEED_COMPLETENESS_SQL), (jobs.quarantine_price_outliers, monitoring.PRICE_OUTLIERS_SQL),
-    (jobs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL), (jobs.customer_cohort_retention, orders.CUSTOMER_COHORT_RETENTION_SQL)])
+    (jobs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL), (jobs.customer_cohort_retention, orders.CUSTOMER_COHORT_RETENTION_SQL),
+    (jobs.classify_products_abc, reports.PRODUCTS_ABC_SQL), (jobs.consolidate_sales_sources, mart.CONSOLIDATED_SALES_SQL)])
 def test_job_matches_reference_sql(spark, sf001, job, sql):
     with duckdb.connect() as db:
         db.execute("SET TimeZone='UTC'")
-        for name in ("products", "product_sales", "shop_orders", "order_details"):
+        for name in ("products", "product_sales", "regional_sales", "shop_orders", "order_details"):
             db.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(sf001, name + '.parquet')}')")
         expected = db.execute(sql).fetchall()
     rows = lambda found: sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in found), key=str)

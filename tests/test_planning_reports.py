@@ -7,9 +7,11 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from vendora import schemas
-from vendora.plans import baskets, cleaning, forecast, jobs, mart, orders
+from vendora.operators.aggregates import running_totals
+from vendora.plans import baskets, cleaning, forecast, jobs, mart, orders, reports
 from vendora.sources.warehouse import Warehouse
 
 
@@ -95,3 +97,23 @@ def test_profit_after_freight(spark):
     costs = spark.createDataFrame([("P1", Decimal("2.00"))], "product_id string, product_cost decimal(10,2)")
     found = orders.product_profit_after_freight(lines, placed, costs)
     assert {tuple(r) for r in found.collect()} == {("P1", 4, 30.0, 8.0, 7.5, 14.5), ("P2", 2, 10.0, None, 3.5, None)}
+
+
+def test_abc_classes_at_the_limits(spark):
+    money = Decimal
+    sales = [("P1", money(80)), ("P2", money(10)), ("P3", money(5)), ("P4", money(5)), ("gone", money(900)), (None, money(900))]
+    sold = spark.createDataFrame(sales, "product_id string, revenue decimal(20,2)")
+    products = spark.createDataFrame([(f"P{i}",) for i in range(1, 7)], "product_id string")
+    found = reports.classify_products_abc(products, sold).orderBy("revenue_rank").collect()
+    assert [(r.product_id, r.revenue_rank, r.abc_class, round(r.cumulative_share, 9)) for r in found] == [
+        ("P1", 1, "A", 0.8), ("P2", 2, "B", 0.9), ("P3", 3, "B", 0.95), ("P4", 4, "C", 1.0), ("P5", 5, "C", 1.0), ("P6", 6, "C", 1.0)]
+    unsold = reports.classify_products_abc(products, sold.limit(0)).collect()
+    assert {(r.abc_class, r.cumulative_share) for r in unsold} == {("C", None)}
+
+
+def test_running_totals_over_several_ranges(spark):
+    numbers = list(range(1, 500))
+    random.seed(1)
+    random.shuffle(numbers)
+    found = running_totals(spark.createDataFrame([(n,) for n in numbers], "n long").repartition(7), "n", [F.desc("n")]).collect()
+    assert sorted((r.position, r.n, r.before) for r in found) == [(i + 1, 499 - i, sum(range(499 - i + 1, 500))) for i in range(499)]

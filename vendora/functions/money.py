@@ -1,4 +1,4 @@
-"""Exact money arithmetic and the derived per-sale and per-product measures.
+"""Exact money arithmetic and month labels.
 
 Money is DECIMAL throughout.  Spark rounds decimals half-up; divisions, however, are
 carried to a limited number of places first, which can move a value that sits just
@@ -40,21 +40,6 @@ def half_up_div(numerator, denominator, scale: int = 2) -> Column:
     return F.when(den > 0, result)
 
 
-def scale_price(cost, factor: str = "1.3", precision: int = 10, scale: int = 2) -> Column:
-    """cost × factor, rounded half-up to cents, with an exact decimal factor."""
-    return F.round(_col(cost) * F.lit(Decimal(factor)), scale).try_cast(T.DecimalType(precision, scale))
-
-
-def markup_pct(price, cost) -> Column:
-    """(price − cost) / cost × 100 as double; NULL when cost is NULL or zero."""
-    p, c = _col(price), _col(cost)
-    return F.when(c != 0, ((p - c) / c * 100).cast("double"))
-
-
 def month_label(date) -> Column:
     """yyyy-MM of a date; NULL with it."""
     return F.date_format(_col(date), "yyyy-MM")
-
-
-def to_double(c) -> Column:
-    return _col(c).cast("double")

@@ -1,30 +1,27 @@
-"""Grouped totals with report null rules, and ranking helpers.
-
-Report groupings drop rows whose grouping key is NULL, and the sum of a group whose
-values are all NULL is 0 (Spark's SUM gives NULL).  All aggregations here are
-partial + final hash aggregates, so a hot group is combined map-side before any
-shuffle and never gathered into one task.
-"""
+"""Ranking helpers and running totals that no single task has to compute."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
-def drop_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    return df.dropna(subset=keys) if keys else df
-
-
-def zero_sum(c) -> Column:
-    """SUM that yields 0 for a group whose values are all NULL."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.sum(col), F.lit(0))
+def running_totals(df: DataFrame, measure: str, order: list[Column]) -> DataFrame:
+    """Number the rows from 1 in ``order`` (``position``), with the sum of ``measure`` before each (``before``).
 
-
-def grouped(df: DataFrame, keys: list[str], *aggs: Column, keep_null_keys: bool = False) -> DataFrame:
-    """groupBy(keys).agg(aggs), dropping NULL-keyed rows unless asked to keep them."""
-    source = df if keep_null_keys else drop_null_keys(df, keys)
-    return source.groupBy(*keys).agg(*aggs)
+    The rows are dealt into ranges of the order, so no task sorts them all: each range counts from
+    where the ranges before it end.  ``order`` must tell all rows apart.  The ranges are written
+    once, since their borders come from a sample.
+    """
+    ranges = df.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()).checkpoint()
+    sums = ranges.groupBy("__range").agg(F.count(F.lit(1)).alias("n"), F.sum(measure).alias("total"))  # one row a range
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select("__range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("__n"),
+                         F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("__total"))
+    inside = Window.partitionBy("__range").orderBy(*order)
+    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranges.join(starts, "__range").withColumns({
+        "position": F.col("__n") + F.row_number().over(inside),
+        "before": F.col("__total") + F.sum(measure).over(upto) - F.col(measure)}).drop("__range", "__n", "__total")
 
 
 def top_one(df: DataFrame, measure: str, tie_key: str | list[str]) -> DataFrame:

@@ -259,6 +259,20 @@ def build_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
                                  _scratch_warehouse(spark, "mart"), inputs.hot_keys())
 
 
+def consolidate_sales_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the sales of both feeds and of the store's orders into one table, reported per source, month and category."""
+    inputs = SalesInputs(spark, folder)
+    feeds = inputs.feeds
+    records = mart.sales_records(inputs.sales_processed(), feeds.regional_sales(), feeds.shop_orders(), feeds.order_details(),
+                                 inputs.products, inputs.hot_keys())
+    return mart.consolidate_sales_sources(records, _scratch_warehouse(spark, "sources"))
+
+
+def classify_products_abc(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = SalesInputs(spark, folder)
+    return reports.classify_products_abc(cleaning.distinct_products(inputs.products), inputs.sales_processed())
+
+
 def forecast_daily_units(spark: SparkSession, folder: str, start: dt.date = dt.date(2024, 12, 1)) -> DataFrame:
     """Units each category is expected to sell on each of the 31 days from ``start``, beside those sold."""
     inputs = SalesInputs(spark, folder)

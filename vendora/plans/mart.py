@@ -1,10 +1,12 @@
-"""The sales mart that reporting tools read: one row per month, category and channel."""
+"""The sales mart that reporting tools read, and the sales of all sources in one table."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from vendora.plans import cleaning, reports
+from vendora.functions import month_label
+from vendora.operators.joins import lookup_join
+from vendora.plans import cleaning, orders, regional, reports
 from vendora.sources.warehouse import Warehouse
 
 SALES_MART_DDL = [("sale_month", "STRING"), ("category", "STRING"), ("channel", "STRING"), ("sale_count", "BIGINT"),
@@ -56,3 +58,44 @@ def build_sales_mart(sales: DataFrame, products: DataFrame, categories: DataFram
     """Write the mart as table ``sales_mart``, replacing its rows, and return the table."""
     warehouse.refresh("sales_mart", sales_mart(sales, products, categories, hot_keys), SALES_MART_DDL)
     return warehouse.table("sales_mart")
+
+
+SALES_RECORDS_DDL = [("source", "STRING"), ("product_id", "STRING"), ("category", "STRING"), ("sale_month", "STRING"),
+                     ("quantity", "BIGINT"), ("revenue", "DOUBLE")]
+
+
+def sales_records(processed_sales: DataFrame, regional_sales: DataFrame, shop_orders: DataFrame, order_details: DataFrame,
+                  products: DataFrame, hot_keys: list | None = None) -> DataFrame:
+    """The records of the sales feed, the regional feed and the store's orders in one form, with categories as stored.
+
+    The sources hold different sales, so nothing is matched between them.  Lines of unknown orders are left out.
+    """
+    placed = shop_orders.select("order_id", F.col("order_date").alias("sale_date"))
+    lines = order_details.join(placed, "order_id").withColumn("revenue", orders.line_net())
+    parts = [df.select(F.lit(source).alias("source"), "product_id", month_label("sale_date").alias("sale_month"),
+                       F.col("quantity").cast("bigint").alias("quantity"), F.col("revenue").cast("double").alias("revenue"))
+             for source, df in [("sales_feed", processed_sales), ("regional_feed", regional.clean_regional_sales(regional_sales)),
+                                ("store_orders", lines)]]
+    categories = cleaning.distinct_products(products).select("product_id", "category")
+    return lookup_join(parts[0].unionByName(parts[1]).unionByName(parts[2]), categories, "product_id", hot_keys)
+
+
+def consolidate_sales_sources(records: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Write ``sales_records`` as a table of that name, and report it per source, month and category."""
+    warehouse.refresh("sales_records", records, SALES_RECORDS_DDL)
+    return warehouse.table("sales_records").groupBy("source", "sale_month", "category").agg(
+        F.count(F.lit(1)).alias("record_count"), F.sum("quantity").alias("total_units"), F.sum("revenue").alias("total_revenue"))
+
+
+CONSOLIDATED_SALES_SQL = cleaning.CLEANED_TABLES_SQL + f"""
+, regional AS (SELECT product_id, {cleaning._date_sql('sale_date')} AS sale_date, COALESCE({cleaning._whole_sql('quantity')}, 0) AS quantity,
+                      COALESCE({cleaning._money_sql('unit_price')}, 0) AS price FROM regional_sales),
+records AS (
+  SELECT 'sales_feed' AS source, product_id, sale_month, quantity, CAST(revenue AS DOUBLE) AS revenue FROM sales_processed
+  UNION ALL SELECT 'regional_feed', product_id, strftime(sale_date, '%Y-%m'), quantity, CAST(quantity * price AS DOUBLE) FROM regional
+  UNION ALL SELECT 'store_orders', d.product_id, strftime(o.order_date, '%Y-%m'), d.quantity,
+                   CAST(d.unit_price AS DOUBLE) * d.quantity * (1 - CAST(d.discount AS DOUBLE))
+            FROM order_details d JOIN shop_orders o ON d.order_id = o.order_id)
+SELECT r.source, r.sale_month, p.category, COUNT(*) AS record_count, SUM(CAST(r.quantity AS BIGINT)) AS total_units, SUM(r.revenue) AS total_revenue
+FROM records r LEFT JOIN distinct_products p ON r.product_id = p.product_id GROUP BY 1, 2, 3
+"""

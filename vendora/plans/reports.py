@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import StringType
 
-from vendora.operators.aggregates import top_k_per_group, top_one
+from vendora.operators.aggregates import running_totals, top_k_per_group, top_one
 from vendora.plans.cleaning import CLEANED_TABLES_SQL, product_markup, products_with_totals, rollup_of_totals
 
 
@@ -219,6 +219,27 @@ def revenue_gap_by_product(processed_sales: DataFrame, processed_products: DataF
         (F.col("true_revenue") - F.col("product_revenue")).cast("decimal(20,2)").alias("gap"))
 
 
+def classify_products_abc(products: DataFrame, processed_sales: DataFrame) -> DataFrame:
+    """Products by revenue, in class A while the better ones hold under 80% of it, B under 95%, else C.
+
+    ``products`` has one row per product.  The product that crosses a limit still gets the better
+    class; unsold ones are C, and so is everything where there is no revenue to divide.
+    """
+    sold = (processed_sales.where(F.col("product_id").isNotNull())
+            .groupBy("product_id").agg(F.sum("revenue").cast("decimal(20,2)").alias("total_revenue")))
+    totals = products.select("product_id").join(sold, "product_id", "left").withColumn(
+        "total_revenue", F.coalesce("total_revenue", F.lit(0).cast("decimal(20,2)")))
+    ranked = running_totals(totals, "total_revenue", [F.desc("total_revenue"), F.asc("product_id")]).withColumnRenamed("position", "revenue_rank")
+    whole = ranked.agg(F.sum("total_revenue")).first()[0] or 0
+    before = F.col("before") * 100
+    if whole > 0:
+        share = (F.col("before") + F.col("total_revenue")).cast("double") / F.lit(float(whole))
+        label = F.when(before < F.lit(80 * whole), "A").when(before < F.lit(95 * whole), "B").otherwise("C")
+    else:
+        share, label = F.lit(None).cast("double"), F.lit("C")
+    return ranked.select("product_id", "total_revenue", "revenue_rank", share.alias("cumulative_share"), label.alias("abc_class"))
+
+
 def low_performers(processed_products_raw: DataFrame, processed_sales: DataFrame,
                    measure: str = "sales", threshold: int = 2) -> DataFrame:
     """Distinct products with fewer than ``threshold`` sales (or units), unsold ones included.
@@ -382,3 +403,14 @@ EXPORTED_CATEGORY_TOTALS_SQL = CLEANED_TABLES_SQL + (
 REVENUE_BY_DAY_CHANNEL_SQL = CLEANED_TABLES_SQL + (
     "SELECT sale_date, channel, CAST(SUM(revenue) AS DOUBLE) AS total_revenue, COUNT(*) AS sale_count "
     "FROM sales_processed WHERE sale_date IS NOT NULL AND channel IS NOT NULL GROUP BY sale_date, channel")
+PRODUCTS_ABC_SQL = CLEANED_TABLES_SQL + """
+, totals AS (SELECT p.product_id, COALESCE(SUM(s.revenue), 0) AS total_revenue FROM distinct_products p
+             LEFT JOIN sales_processed s ON p.product_id = s.product_id GROUP BY 1),
+ranked AS (SELECT *, ROW_NUMBER() OVER w AS revenue_rank, SUM(total_revenue) OVER w AS upto, SUM(total_revenue) OVER () AS whole
+           FROM totals WINDOW w AS (ORDER BY total_revenue DESC, product_id ROWS UNBOUNDED PRECEDING))
+SELECT product_id, CAST(total_revenue AS DECIMAL(20,2)) AS total_revenue, revenue_rank,
+       CASE WHEN whole > 0 THEN CAST(upto AS DOUBLE) / CAST(whole AS DOUBLE) END AS cumulative_share,
+       CASE WHEN whole <= 0 THEN 'C' WHEN (upto - total_revenue) * 100 < whole * 80 THEN 'A'
+            WHEN (upto - total_revenue) * 100 < whole * 95 THEN 'B' ELSE 'C' END AS abc_class
+FROM ranked
+"""
