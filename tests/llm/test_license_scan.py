@@ -44,6 +44,27 @@ def test_notices_with_changes(spark):
     assert labels == {0: {"mit"}, 1: set(), 2: {"apache-2.0"}, 3: set()}
 
 
+def test_relatives_keep_their_own_labels(spark):
+    texts = ["Licensed under the GNU General Public License version 2.", "Licensed under the GNU General Public License, version 3",
+             "licensed under a Creative Commons Attribution 4.0 International License",
+             "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+             "licensed under the GNU General Public License version 2 and licensed under the GNU General Public License version 3"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = {r.doc_id: [s.label for s in r.spans if not s.phrase] for r in license_scan.scan_licenses(rows).collect()}
+    assert labels == {0: ["gpl-2.0"], 1: ["gpl-3.0"], 2: ["cc-by-4.0"], 3: ["cc-by-sa-4.0"], 4: ["gpl-2.0", "gpl-3.0"]}
+
+
+def test_scattered_pairs_are_no_notice(spark):
+    """Every pair of a notice stands in the text, each a little farther from its place than the one before."""
+    notice = next(text for text, label in license_scan.NOTICES if label == "apache-2.0" and text.startswith("unless")).split()
+    scattered = " ".join(f"{a} {b} x{i} x" for i, (a, b) in enumerate(zip(notice, notice[1:])))
+    backwards = " ".join(f"{a} {b}" for a, b in reversed(list(zip(notice[::2], notice[1::2]))))
+    inserted = " ".join(notice[:20] + ["one", "two", "three"] + notice[20:])
+    rows = spark.createDataFrame(list(enumerate([scattered, backwards, inserted])), "doc_id long, text string")
+    spans = {r.doc_id: [(s.start, s.end, s.label) for s in r.spans] for r in license_scan.scan_licenses(rows).collect()}
+    assert spans == {0: [], 1: [], 2: [(0, len(notice) + 3, "apache-2.0")]}
+
+
 def test_later_parts_and_long_templates(spark):
     disclaimer = next(text for text, label in license_scan.NOTICES if label == "mit" and text.startswith("the software is provided"))
     long = " ".join(f"w{i}" for i in range(300))

@@ -47,38 +47,48 @@ NOTICES = [
     ("licensed under a creative commons attribution sharealike 4 0 international license", "cc-by-sa-4.0"),
 ]
 
+#: Words that tell a license from its relatives.  A notice that has them counts only where they stand in the text too.
+DISTINCTIONS = {"gpl-2.0": "version 2", "gpl-3.0": "version 3", "cc-by-4.0": "attribution 4 0", "cc-by-sa-4.0": "attribution sharealike 4 0"}
+
 #: Runs of characters outside words: everything in ASCII but digits and lower-case letters.
 SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def template_table(spark: SparkSession, notices: list[tuple[str, str]], phrases: dict[str, str]) -> DataFrame:
-    """One row for each template: its number, words, label, number of word pairs, and whether it is a phrase."""
-    listed = [(i, text, label, text.count(" "), i < len(phrases)) for i, (text, label) in enumerate([*phrases.items(), *notices])]
-    if any(pairs < 1 for _, _, _, pairs, _ in listed):
-        raise ValueError("a template has 2 words at least")
-    return spark.createDataFrame(listed, "template int, words string, label string, pairs int, phrase boolean")
+def template_table(spark: SparkSession, notices: list[tuple[str, str]], phrases: dict[str, str],
+                   distinctions: dict[str, str]) -> DataFrame:
+    """One row for each template: its number, words, label, number of word pairs, whether it is a phrase, and its distinction."""
+    listed = [(i, text, label, text.count(" "), i < len(phrases), None if i < len(phrases) else distinctions.get(label))
+              for i, (text, label) in enumerate([*phrases.items(), *notices])]
+    if any(pairs < 1 for _, _, _, pairs, _, _ in listed) or any(" " not in words for words in distinctions.values()):
+        raise ValueError("a template or distinction has 2 words at least")
+    return spark.createDataFrame(listed, "template int, words string, label string, pairs int, phrase boolean, distinction string")
 
 
 def pair_places(templates: DataFrame) -> DataFrame:
-    """One row for each word pair of each template, with its hash and its place."""
+    """One row for each word pair of each template, with its hash, its place and whether it belongs to the distinction."""
     words = F.split("words", " ")
-    return (templates.select("template", F.posexplode(F.arrays_zip(
+    return (templates.select("template", "distinction", F.posexplode(F.arrays_zip(
                 words.alias("a"), F.slice(words, 2, 1 << 30).alias("b"))).alias("place", "pair"))
             .filter("pair.b is not null")
-            .select("template", "place", F.xxhash64("pair.a", "pair.b").alias("hash"),
-                    F.concat_ws(" ", "pair.a", "pair.b").alias("pair_text")))
+            .withColumn("pair_text", F.concat_ws(" ", "pair.a", "pair.b"))
+            .select("template", "place", F.xxhash64("pair.a", "pair.b").alias("hash"), "pair_text",
+                    F.expr("coalesce(contains(concat(' ', distinction, ' '), concat(' ', pair_text, ' ')), false)").alias("telling")))
 
 
 def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, phrases: dict[str, str] = PHRASES,
-                  coverage: float = 0.8, drift: int = 3) -> DataFrame:
+                  coverage: float = 0.8, drift: int = 3, distinctions: dict[str, str] = DISTINCTIONS) -> DataFrame:
     """Find license phrases and notices in every row of ``docs`` (``doc_id``, ``text``).
 
     Words are runs of digits, ASCII letters (in lower case) and non-ASCII characters.  The
     hashes of all pairs of neighbouring words are joined to the places of the templates'
     pairs, and each hit votes for the diagonal "place in the text minus place in the
     template".  A phrase stands where all of its pairs agree on one diagonal.  A notice may
-    have words inserted or left out: diagonals at most ``drift`` apart are merged, and a span
-    counts if at least ``coverage`` of the notice's different pairs are found in it.
+    have words inserted or left out: votes of diagonals at most ``drift`` apart count together.
+    They do so in bands of twice that width which overlap by half, so a span is never much
+    longer than its template, and its words stand in order but for as many places.  A span is
+    verified by the different pairs of the notice in it: at least ``coverage`` of all, and every
+    pair of the label's words in ``distinctions`` if the notice has them.  Of bands that overlap,
+    the best counts; a short notice that follows itself at once may be one span.
 
     The templates are given by the caller and join as a broadcast; texts are never shuffled,
     only their hits and one count a row are.
@@ -95,25 +105,35 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, phr
         F.col("words").alias("a"), F.slice("words", 2, 1 << 30).alias("b"))).alias("at", "pair"))
     pairs = pairs.select("doc_id", "row", "at", F.xxhash64("pair.a", "pair.b").alias("pair_hash"),
                          F.col("pair.a").alias("a"), F.col("pair.b").alias("b"))
-    templates = template_table(docs.sparkSession, notices, phrases)
-    hits = pairs.join(F.broadcast(pair_places(templates)),
+    templates = template_table(docs.sparkSession, notices, phrases, distinctions)
+    places = pair_places(templates)
+    needed = places.groupBy("template").agg(F.sum(F.col("telling").cast("int")).alias("needed"))
+    hits = pairs.join(F.broadcast(places),
                       F.expr("pair_hash = hash and concat_ws(' ', a, b) = pair_text"), "left")
     # Fixed-width columns only, so that the one pass over all word pairs aggregates in place:
     # each 64 places of a template have a mask of their own.
     votes = hits.groupBy("doc_id", "row", "template", (F.col("at") - F.col("place")).alias("diagonal"), F.expr("place div 64").alias("mask")).agg(
-        F.max("at").alias("last"), F.min("at").alias("start"), F.bit_or(F.expr("shiftleft(1L, place % 64)")).alias("places"))
-
-    by_row = votes.repartition("doc_id", "row").join(F.broadcast(templates.drop("words")), "template", "left")
-    in_order = Window.partitionBy("doc_id", "row", "template").orderBy("diagonal")
-    apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.when(F.col("phrase"), 0).otherwise(drift)
-    merged = (by_row.withColumn("run", F.sum(F.coalesce(apart.cast("int"), F.lit(0))).over(in_order))
-              .groupBy("doc_id", "row", "template", "label", "phrase", "pairs", "run", "mask")
-              .agg(F.max("last").alias("last"), F.min("start").alias("start"), F.bit_or("places").alias("places"))
-              .groupBy("doc_id", "row", "template", "label", "phrase", "pairs", "run")
-              .agg(F.max("last").alias("last"), F.min("start").alias("start"), F.sum(F.bit_count("places")).alias("found"))
-              .withColumn("share", F.col("found") / F.col("pairs")))
-    found = F.when(F.col("template").isNotNull() & (F.col("share") >= F.when(F.col("phrase"), 1.0).otherwise(coverage)),
-                   F.struct("start", (F.col("last") + 2).alias("end"), "label", "phrase", F.col("share").alias("score")))
+        F.max("at").alias("last"), F.min("at").alias("start"), F.bit_or(F.expr("shiftleft(1L, place % 64)")).alias("places"),
+        F.bit_or(F.expr("if(telling, shiftleft(1L, place % 64), 0L)")).alias("telling"))
+
+    known = templates.join(needed, "template").drop("words", "distinction")
+    by_row = votes.repartition("doc_id", "row").join(F.broadcast(known), "template", "left")
+    half = F.floor(F.col("diagonal") / max(drift, 1))
+    bands = F.when(F.col("phrase"), F.array("diagonal")).when(F.col("template").isNotNull(), F.array(half - 1, half)).otherwise(F.array(F.lit(0)))
+    span = ["doc_id", "row", "template", "label", "phrase", "pairs", "needed", "band"]
+    merged = (by_row.withColumn("band", F.explode(bands))
+              .groupBy(*span, "mask")
+              .agg(F.max("last").alias("last"), F.min("start").alias("start"), F.bit_or("places").alias("places"), F.bit_or("telling").alias("telling"))
+              .groupBy(*span)
+              .agg(F.max("last").alias("last"), F.min("start").alias("start"), F.sum(F.bit_count("places")).alias("found"),
+                   F.sum(F.bit_count("telling")).alias("told"))
+              .withColumn("share", F.col("found") / F.col("pairs"))
+              .withColumn("whole", (F.col("share") >= F.when(F.col("phrase"), 1.0).otherwise(coverage)) & (F.col("told") == F.col("needed"))))
+    in_order = Window.partitionBy("doc_id", "row", "template").orderBy("band")
+    rival = lambda shift: F.when(shift("whole").over(in_order) & (F.abs(shift("band").over(in_order) - F.col("band")) == 1), shift("share").over(in_order))
+    best = F.col("phrase") | ((F.col("share") > F.coalesce(rival(F.lag), F.lit(0.0))) & (F.col("share") >= F.coalesce(rival(F.lead), F.lit(0.0))))
+    merged = merged.withColumn("best", F.col("whole") & best)
+    found = F.when(F.col("best"), F.struct("start", (F.col("last") + 2).alias("end"), "label", "phrase", F.col("share").alias("score")))
     return (merged.groupBy("doc_id", "row")
             .agg(F.coalesce(F.max("last") + 1, F.lit(0)).cast("long").alias("n_words"),
                  F.array_sort(F.collect_list(found)).alias("spans"),
