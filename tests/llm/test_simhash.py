@@ -62,6 +62,22 @@ def test_pivot_filter_loses_no_pair():
     assert set(zip(q.tolist(), m.tolist())) == set(zip(*(x.tolist() for x in np.nonzero(close))))
 
 
+def test_comparisons_grow_slower_than_all_pairs():
+    """Fingerprints of made-up texts: four times as many need about eight times the comparisons, not sixteen."""
+    chance = np.random.default_rng(11)
+    work = []
+    for size in (4000, 16000, 64000):
+        values = chance.integers(0, 1 << 64, size, dtype=np.uint64)
+        refs = simhash.references(simhash.reference_count(size))
+        residents, guests = np.zeros(len(refs)), np.zeros(len(refs))
+        for at in range(0, size, 1000):
+            _, cells, home = simhash.visits(values[at:at + 1000], refs, 2)
+            residents += np.bincount(cells[home], minlength=len(refs))
+            guests += np.bincount(cells[~home], minlength=len(refs))
+        work.append(size * len(refs) + (residents * (guests + residents)).sum())
+    assert work[1] < 12 * work[0] and work[2] < 12 * work[1], work
+
+
 def test_odd_rows(spark):
     text = "the same words stand here twice over and over"
     rows = spark.createDataFrame([(5, text, "a"), (5, text, "a"), (3, text, None), (None, text, "b"), (7, None, "b"), (8, "", "b")], ROWS)

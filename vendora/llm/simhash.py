@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -110,15 +111,27 @@ def spanning_links(values: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np
     return values[own], values[label[own]]
 
 
-def near_duplicates(prints: DataFrame, distance: int = 2, pivots: int = 1024, coordinates: int = 8, block: int = 20000) -> DataFrame:
+def reference_count(values: int) -> int:
+    """How many references keep the comparisons of ``values`` different fingerprints few.
+
+    Each fingerprint is compared with every reference, and with the residents of some twenty
+    cells.  Both take equal time if the references grow with the square root of the table, so
+    the work grows with its power of one and a half.
+    """
+    return max(8, math.isqrt(20 * values))
+
+
+def near_duplicates(prints: DataFrame, distance: int = 2, pivots: int | None = None, coordinates: int = 8, block: int = 20000) -> DataFrame:
     """Give each row of ``prints`` (``doc_id``, ``fingerprint``) its ``component_id``.
 
     Fingerprints at most ``distance`` bits apart are linked; a row's component is the smallest
     ``doc_id`` reachable by links, its own included.  Every link between different
     fingerprints is found.
 
-    Equal fingerprints are first reduced to one.  Each goes to its nearest reference and, as a
-    guest, to the references where a linked fingerprint can be at home (``visits``).  A cell of
+    Equal fingerprints are first reduced to one.  There are ``pivots`` references, by default
+    as many as suit the number of different fingerprints (``reference_count``).  Each
+    fingerprint goes to its nearest reference and, as a guest, to the references where a linked
+    fingerprint can be at home (``visits``).  A cell of
     more than ``block`` residents is cut into blocks, its guests into parts, and each block
     meets each part in a task of its own, so no task grows with a hot group.  A task returns no more links than it has fingerprints.
 
@@ -126,14 +139,15 @@ def near_duplicates(prints: DataFrame, distance: int = 2, pivots: int = 1024, co
     all of its ids are null.  An empty table gives an empty result.
     """
     spark = prints.sparkSession
-    refs = references(pivots)
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    refs = references(pivots or reference_count(distinct.count()))
+    at_once = max(1, (1 << 21) // len(refs))  # bounds memory
 
     def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             values = frame["fingerprint"].to_numpy().view(np.uint64)
-            for at in range(0, len(values), 2048):
-                part = values[at:at + 2048]
+            for at in range(0, len(values), at_once):
+                part = values[at:at + at_once]
                 rows, cells, home = visits(part, refs, distance)
                 yield pd.DataFrame({"fingerprint": part[rows].view(np.int64), "cell": cells, "home": home})
 
