@@ -57,3 +57,11 @@ def test_table_and_odd_rows(spark, sf001):
     odd = spark.createDataFrame([(None, [1.0, 1.0], 1), (4, [1.0, 1.0], 1), (4, [1.0, 1.0], 1)], SCHEMA)
     assert sorted((r.vec_id or 0, r.n_links, r.component_id) for r in vector_links.near_duplicate_vectors(odd).collect()) == [
         (0, 2, 4), (4, 2, 4), (4, 2, 4)]
+
+
+def test_dense_group_counts_every_link(spark):
+    """Two thousand different vectors that are all linked with each other: two million pairs in one task."""
+    chance = np.random.default_rng(2)
+    rows = [(i, (1 + chance.normal(size=6) * 0.01).tolist(), 1) for i in range(2000)]
+    found = vector_links.near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r.n_links, r.component_id) for r in found} == {(1999, 0)}

@@ -168,6 +168,9 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, block: int
             np.add.at(links, j, weight[i])
             a.append(i)
             b.append(j)
+            if sum(map(len, a)) > 4 * len(frame) + (1 << 20):  # bounds memory: the links counted so far connect no more than these
+                i, j = spanning_links(np.arange(len(frame)), np.concatenate(a), np.concatenate(b))
+                a, b = [i], [j]
         member, root = spanning_links(np.arange(len(frame)), np.concatenate(a), np.concatenate(b))
         leads = np.arange(len(frame))
         leads[member] = root
