@@ -116,7 +116,7 @@ def item_parts(benchmark: DataFrame, max_bytes: int) -> Iterator[tuple[list[int]
     yield ids, items
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rate: float = 0.08, max_bytes: int = 32_000_000) -> DataFrame:
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rate: float = 0.08, max_bytes: int = 4_000_000) -> DataFrame:
     """Find the items of ``benchmark`` (``item_id``, ``text``) in the whole texts of ``docs``.
 
     An item is in a text if some part of the text is within ``rate`` times the item's length
@@ -130,6 +130,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rate: float = 0.08,
 
     The benchmark is broadcast.  One larger than ``max_bytes`` is cut into parts; the texts are
     then written once and searched for one part after the other, so no task holds more than one.
+    The search tables of a part take some sixty times its text in memory.
     """
     used = benchmark.filter("item_id is not null and text is not null")
     docs = docs.drop("matches")
