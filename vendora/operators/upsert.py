@@ -46,7 +46,7 @@ def upsert_latest(spark: SparkSession, path: str, incoming: DataFrame, batch: in
     commit_batch(incoming.withColumn(BATCH_COLUMN, F.lit(batch).cast("long")), path, batch)
 
 
-def read_store(spark: SparkSession, path: str, schema: T.StructType, key: str, version: str,
+def read_store(spark: SparkSession, path: str, schema: T.StructType, key: str | list[str], version: str,
                before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
     """One row per key: its greatest ``version``, of equal ones the first stored.
 

@@ -505,6 +505,17 @@ def merge_sales_corrections(spark: SparkSession, folder: str,
                                          work_dir(spark, "merge") + "/sales", cutoff)
 
 
+def incremental_mart_refresh(spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2024, 12, 1)) -> DataFrame:
+    """Totals per month and channel of the sales landed before ``cutoff``, brought up to date with those landed since."""
+    inputs = SalesInputs(spark, folder)
+    costs = cleaning.product_costs(inputs.products).checkpoint()
+    root = work_dir(spark, "channel-totals")
+    since = F.col("extracted_at") >= F.lit(cutoff).cast("timestamp")
+    for number, landed in enumerate([inputs.sales.where(~since), inputs.sales.where(since)]):
+        mart.refresh_channel_totals(spark, root, landed, costs, number, inputs.hot_keys())
+    return mart.channel_totals(spark, root, number=1)
+
+
 def incremental_daily_load(spark: SparkSession, folder: str) -> DataFrame:
     feeds = FeedFolder(spark, folder)
     return sinks.incremental_daily_load(spark, feeds.products(), feeds.sales(), work_dir(spark, "incremental"))

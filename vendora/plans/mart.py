@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from vendora.functions import month_label
 from vendora.operators.joins import lookup_join
+from vendora.operators.upsert import read_store, upsert_latest
 from vendora.plans import cleaning, orders, regional, reports
 from vendora.sources.warehouse import Warehouse
 
@@ -60,6 +61,66 @@ def build_sales_mart(sales: DataFrame, products: DataFrame, categories: DataFram
     return warehouse.table("sales_mart")
 
 
+CHANNEL_TOTALS_SCHEMA = T.StructType([
+    T.StructField("sale_month", T.StringType()), T.StructField("channel", T.StringType()), T.StructField("sale_count", T.LongType()),
+    T.StructField("total_units", T.LongType()), T.StructField("total_revenue", T.DecimalType(38, 2)), T.StructField("refresh", T.LongType())])
+_MONTH_CHANNEL = ["sale_month", "channel"]
+
+
+def refresh_channel_totals(spark: SparkSession, root: str, landed: DataFrame, costs: DataFrame, number: int,
+                           hot_keys: list | None = None) -> None:
+    """Take the sales rows in ``landed`` into the stored totals per month and channel below ``root``.
+
+    The cleaned sales are stored beside the totals.  Each landed sale's earlier version is taken
+    off the totals of its month and channel and its newest one is added, so only the landed
+    sales are added up.  All totals of the months they touch are written as refresh ``number``;
+    those of other months stay as they are.  Rows that were taken in before change no total.
+
+    Refreshes are numbered in order.  One that stopped part way is repeated under its number; one
+    that is complete is not done again.
+    """
+    sales = cleaning.clean_sales(landed, costs, hot_keys=hot_keys)
+    upsert_latest(spark, f"{root}/sales", sales, number)
+    stored = lambda before: read_store(spark, f"{root}/sales", sales.schema, "sale_id", "extracted_at", before, landed.select("sale_id"))
+    versions = stored(number).withColumn("sign", F.lit(-1)).unionByName(stored(number + 1).withColumn("sign", F.lit(1)))
+    changes = versions.groupBy(*_MONTH_CHANNEL).agg(
+        F.sum(F.col("sign").cast("bigint")).alias("sale_count"), F.sum(F.col("sign") * F.col("quantity").cast("bigint")).alias("total_units"),
+        F.sum(F.when(F.col("sign") > 0, F.col("revenue")).otherwise(-F.col("revenue"))).alias("total_revenue")).checkpoint()
+    months = changes.select(F.col("sale_month").alias("month")).distinct()
+    earlier = read_store(spark, f"{root}/totals", CHANNEL_TOTALS_SCHEMA, _MONTH_CHANNEL, "refresh", number)
+    touched = earlier.join(months, F.col("sale_month").eqNullSafe(F.col("month")), "left_semi").drop("refresh")
+    totals = touched.unionByName(changes).groupBy(*_MONTH_CHANNEL).agg(
+        *[F.sum(c).cast(CHANNEL_TOTALS_SCHEMA[c].dataType).alias(c) for c in ("sale_count", "total_units", "total_revenue")])
+    upsert_latest(spark, f"{root}/totals", totals.withColumn("refresh", F.lit(number).cast("bigint")), number)
+
+
+def channel_totals(spark: SparkSession, root: str, number: int) -> DataFrame:
+    """The stored totals per month and channel after refresh ``number``, and whether it touched their month.
+
+    A month and channel that lost all of its sales is stored with a count of zero and left out here.
+    """
+    rows = read_store(spark, f"{root}/totals", CHANNEL_TOTALS_SCHEMA, _MONTH_CHANNEL, "refresh", number + 1)
+    return rows.where("sale_count > 0").select(
+        *_MONTH_CHANNEL, "sale_count", "total_units", F.col("total_revenue").cast("double").alias("total_revenue"),
+        (F.col("refresh") == number).alias("refreshed"))
+
+
+#: The totals after the sales landed since December 2024 were taken in.
+REFRESHED_CHANNEL_TOTALS_SQL = cleaning.CLEANED_TABLES_SQL + f"""
+, landed AS (SELECT DISTINCT sale_id FROM product_sales WHERE extracted_at >= TIMESTAMP '2024-12-01'),
+earlier AS (
+  SELECT sale_id, strftime({cleaning._date_sql('sale_date')}, '%Y-%m') AS sale_month FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY sale_id ORDER BY extracted_at DESC) AS rn
+    FROM product_sales WHERE extracted_at < TIMESTAMP '2024-12-01') WHERE rn = 1),
+touched AS (
+  SELECT sale_month FROM earlier JOIN landed USING (sale_id) UNION SELECT sale_month FROM sales_processed JOIN landed USING (sale_id))
+SELECT s.sale_month, s.channel, COUNT(*) AS sale_count, SUM(CAST(s.quantity AS BIGINT)) AS total_units,
+       CAST(SUM(s.revenue) AS DOUBLE) AS total_revenue,
+       COALESCE(s.sale_month, '') IN (SELECT COALESCE(sale_month, '') FROM touched) AS refreshed
+FROM sales_processed s GROUP BY 1, 2
+"""
+
+
 SALES_RECORDS_DDL = [("source", "STRING"), ("product_id", "STRING"), ("category", "STRING"), ("sale_month", "STRING"),
                      ("quantity", "BIGINT"), ("revenue", "DOUBLE")]
 
