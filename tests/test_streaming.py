@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from vendora import schemas
+from vendora.operators.dedupe import latest_by
 from vendora.plans import cleaning
 from vendora.streaming import sales as streaming
 
@@ -63,3 +64,11 @@ def test_late_rows_are_dropped_and_landing_counts(spark, tmp_dir):
               for r in streaming.stream_landing_counts(spark, feed, f"{tmp_dir}/land").collect()}
     assert counts == {2: (2, 0, 2), 3: (1, 1, 0), 4: (1, 1, 0)}
     assert streaming.stream_landing_counts(spark, feed, f"{tmp_dir}/land").agg(F.sum("landed_rows")).first()[0] == 4
+
+
+def test_latest_version_sorts_no_whole_input_split(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1)], "k string, v int")
+    latest = latest_by(rows, "k", "v")
+    before_shuffle = latest._jdf.queryExecution().executedPlan().toString().split("Exchange")[1]
+    assert "Sort" not in before_shuffle
+    assert sorted(map(tuple, latest.collect())) == [("a", 2), ("b", 1)]

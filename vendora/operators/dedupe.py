@@ -1,9 +1,10 @@
 """Latest-version selection: one row per key, the one with the greatest version column.
 
 Planned as a hash shuffle on the key followed by a per-partition sort and a top-1
-window; Spark adds a partial top-1 (WindowGroupLimit) before the shuffle, so superseded
-versions and exact copies are dropped map-side.  No key group is collected anywhere:
-a key with many versions is only sorted, never buffered.
+window.  The rows are dealt by key first: most keys have one row, so looking for the top one
+before the shuffle would sort whole input splits, which is more than a task's memory holds,
+and drop next to nothing.  No key group is collected anywhere: a key with many versions is
+only sorted, never buffered.
 """
 
 from __future__ import annotations
@@ -23,6 +24,6 @@ def latest_by(df: DataFrame, key: str | list[str], version: str, *, prefer_first
     if prefer_first:
         order.append(F.col(prefer_first).asc())
     w = Window.partitionBy(*keys).orderBy(*order)
-    return (df.withColumn("__rank", F.row_number().over(w))
+    return (df.repartition(*keys).withColumn("__rank", F.row_number().over(w))
               .where(F.col("__rank") == 1)
               .drop("__rank"))
