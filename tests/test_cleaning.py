@@ -95,3 +95,15 @@ def test_quarantine_flags_only_unreadable_text(spark):
     assert set(bad) == {"V3", "V4"}
     assert bad["V3"].bad_date and not bad["V3"].bad_quantity and not bad["V3"].bad_price
     assert bad["V4"].bad_price
+
+
+def test_only_sales_without_a_price_are_looked_up(spark, tmp_dir):
+    landed = dt.datetime(2024, 3, 1)
+    rows = [("V1", "P1", "1", "10.00", None, None, landed), ("V2", "P1", "1", None, None, None, landed),
+            ("V1", "P1", "1", None, None, None, landed + dt.timedelta(days=1))]
+    spark.createDataFrame(rows, schemas.SALES_FEED).write.parquet(f"{tmp_dir}/sales")
+    costs = spark.createDataFrame([("P1", Decimal("2.00"))], "product_id string, product_cost decimal(10,2)")
+    cleaned = cleaning.clean_sales(spark.read.parquet(f"{tmp_dir}/sales"), costs)
+    looked_up = cleaned._jdf.queryExecution().optimizedPlan().toString().split("Join LeftOuter")[1]
+    assert "Filter isnull(" in looked_up
+    assert {(r.sale_id, r.sale_price) for r in cleaned.collect()} == {("V1", Decimal("2.60")), ("V2", Decimal("2.60"))}

@@ -124,17 +124,25 @@ def clean_sales(sales: DataFrame, costs: DataFrame, run_ts=None, hot_keys: list
     products missing from the catalog are kept.  ``latest_only=False`` cleans every row
     as it is, for stores that keep all versions and pick the newest when read.
 
+    Unless ``keep`` asks for product columns, only the rows without a price take part in the
+    lookup, before the latest versions are picked, so the other rows are shuffled once.  The
+    sales are then read twice and must give the same rows both times.
+
     Revenue is wide enough for any quantity and price.  Loading a table with a narrower
     column fails on a value that does not fit, so no revenue goes missing.
     """
-    current = conform_sales_types(latest_sales(sales) if latest_only else sales)
-    joined = lookup_join(current, costs, "product_id", hot_keys)
+    typed = conform_sales_types(sales)
+    latest = latest_sales if latest_only else lambda rows: rows
     price = F.coalesce("sale_price", price_from_cost("product_cost"),
                        F.lit(Decimal("0.00")).cast("decimal(10,2)"))
-    quantity = F.coalesce("quantity", F.lit(0))
-    return (joined
-            .withColumn("sale_price", price)
-            .withColumn("quantity", quantity)
+    if keep:
+        priced = lookup_join(latest(typed), costs, "product_id", hot_keys).withColumn("sale_price", price)
+    else:
+        unpriced = lookup_join(typed.where(F.col("sale_price").isNull()), costs.select("product_id", "product_cost"), "product_id", hot_keys)
+        filled = unpriced.withColumn("sale_price", price).select(*typed.columns)
+        priced = latest(typed.where(F.col("sale_price").isNotNull()).unionByName(filled))
+    return (priced
+            .withColumn("quantity", F.coalesce("quantity", F.lit(0)))
             .select(
                 "sale_id", "product_id", "quantity", "sale_price", "sale_date", "channel", "extracted_at",
                 (F.col("quantity") * F.col("sale_price")).cast("decimal(20,2)").alias("revenue"),
@@ -218,17 +226,23 @@ def sales_report(processed_sales: DataFrame, processed_products: DataFrame, run_
     """
     dims = processed_products.select("product_id", "product_name", "category",
                                      F.col("cost_price").alias("_cost"))
-    return _report_columns(lookup_join(processed_sales, dims, "product_id", hot_keys), run_ts)
+    return report_columns(lookup_join(processed_sales, dims, "product_id", hot_keys), run_ts)
 
 
 def sales_report_of_feeds(sales: DataFrame, products: DataFrame, run_ts=None, hot_keys: list | None = None) -> DataFrame:
     """The sales report straight from the feeds: one lookup gives cost, name and category of each sale."""
+    return report_columns(sales_with_product(sales, products, run_ts, hot_keys), run_ts)
+
+
+def sales_with_product(sales: DataFrame, products: DataFrame, run_ts=None, hot_keys: list | None = None) -> DataFrame:
+    """The cleaned sales with their product's name, category and cost (``_cost``), found by one lookup."""
     facts = clean_products(products).select("product_id", "product_name", "category", F.col("cost_price").alias("product_cost"))
     cleaned = clean_sales(sales, facts, run_ts, hot_keys, keep=("product_name", "category", "product_cost"))
-    return _report_columns(cleaned.withColumnRenamed("product_cost", "_cost"), run_ts)
+    return cleaned.withColumnRenamed("product_cost", "_cost")
 
 
-def _report_columns(sales_with_product: DataFrame, run_ts) -> DataFrame:
+def report_columns(sales_with_product: DataFrame, run_ts=None) -> DataFrame:
+    """The sales report from cleaned sales that have their product's columns beside them."""
     return sales_with_product.select(
         "sale_id", "product_id", "product_name", "category", "quantity", "revenue",
         (F.col("sale_price") - F.col("_cost")).try_cast("decimal(10,2)").alias("unit_margin"),
