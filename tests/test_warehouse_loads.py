@@ -172,3 +172,16 @@ def test_equal_tables_need_no_second_run_of_their_queries(spark, tmp_dir, feeds,
     with pytest.raises(sinks.ReconciliationError):
         sinks.reconcile({"sales_processed": sold.limit(1)}, {"sales_processed": sold}, digests=other)
     assert len(compared) == 1
+
+
+def test_report_of_a_load_needs_no_second_lookup(spark, tmp_dir, feeds, monkeypatch):
+    products, sales = feeds
+    lookups = []
+    lookup = cleaning.lookup_join
+    monkeypatch.setattr(cleaning, "lookup_join", lambda *a, **b: lookups.append(a) or lookup(*a, **b))
+    warehouse = Warehouse(spark, tmp_dir)
+    sinks.load_processed_tables(warehouse, products, sales, RUN)
+    assert len(lookups) == 1
+    assert {(r.sale_id, r.product_name, r.unit_margin) for r in warehouse.table("sales_report").collect()} == {
+        ("V1", "A", Decimal("5.00")), ("V2", None, None)}
+    assert warehouse.table("sales_processed").columns == [c for c, _ in schemas.WAREHOUSE_TABLES["sales_processed"]]
