@@ -185,3 +185,11 @@ def test_report_of_a_load_needs_no_second_lookup(spark, tmp_dir, feeds, monkeypa
     assert {(r.sale_id, r.product_name, r.unit_margin) for r in warehouse.table("sales_report").collect()} == {
         ("V1", "A", Decimal("5.00")), ("V2", None, None)}
     assert warehouse.table("sales_processed").columns == [c for c, _ in schemas.WAREHOUSE_TABLES["sales_processed"]]
+
+
+def test_load_looks_for_products_with_many_sales(spark, tmp_dir, feeds, monkeypatch):
+    found = []
+    heavy = sinks.heavy_keys
+    monkeypatch.setattr(sinks, "heavy_keys", lambda *a: found.extend(heavy(*a)) or found)
+    sinks.load_processed_tables(Warehouse(spark, tmp_dir), *feeds, RUN)
+    assert set(found) == {"P1", "gone"}
