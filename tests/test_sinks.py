@@ -167,3 +167,11 @@ def test_jdbc_roundtrip_on_embedded_database(spark, tmp_dir):
     sinks.jdbc_sales_report_roundtrip(report, url, "REPORT_T", partitions=3, properties=props)
     back = sinks.jdbc_sales_report_roundtrip(report, url, "REPORT_T", partitions=3, properties=props)
     assert sorted(back.collect()) == sorted(report.drop("processed_at").collect())
+
+
+def test_staged_files_hold_a_bounded_number_of_rows(spark, tmp_dir):
+    feed = spark.range(5).coalesce(1).select(F.col("id").cast("string").alias("code"), F.lit("a\nb").alias("text"))
+    csv_stage.stage_extract(feed, f"{tmp_dir}/staged", "codes", rows_per_file=2)
+    assert len(list(pathlib.Path(f"{tmp_dir}/staged").glob("part-*"))) == 3
+    back = csv_stage.read_csv(spark, f"{tmp_dir}/staged", ["code", "text"])
+    assert sorted(map(tuple, back.collect())) == [(str(i), "a\nb") for i in range(5)]

@@ -41,9 +41,13 @@ _READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+#: Rows of one staged file.  Texts may hold line breaks, so a file is read by a single task.
+STAGED_ROWS_PER_FILE = 500_000
+
+
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", **options) -> None:
     """Write ``df`` as headed CSV part files under ``path`` (replacing earlier output)."""
-    df.write.mode(mode).options(**_WRITE_OPTIONS).csv(path)
+    df.write.mode(mode).options(**_WRITE_OPTIONS, **options).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, columns: list[str],
@@ -67,15 +71,17 @@ def read_csv(spark: SparkSession, path: str, columns: list[str],
     return df.select(*out)
 
 
-def stage_extract(df: DataFrame, stage_path: str, name: str) -> dict:
+def stage_extract(df: DataFrame, stage_path: str, name: str, rows_per_file: int = STAGED_ROWS_PER_FILE) -> dict:
     """Overwrite the staging CSV for ``name`` from ``df`` and log its row and column counts.
 
+    The files are compressed with gzip and hold ``rows_per_file`` rows at most.
+
     The row count is gathered by an observation during the write itself, so the input is
     read once.  Returns the counts.
     """
     obs = Observation(f"extract_{name}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    write_csv(observed, stage_path)
+    write_csv(observed, stage_path, compression="gzip", maxRecordsPerFile=rows_per_file)
     counts = {"rows": int(obs.get["rows"]), "columns": len(df.columns)}
     log.info("extracted %s: %d rows, %d columns", name, counts["rows"], counts["columns"])
     return counts
