@@ -193,3 +193,11 @@ def test_load_looks_for_products_with_many_sales(spark, tmp_dir, feeds, monkeypa
     monkeypatch.setattr(sinks, "heavy_keys", lambda *a: found.extend(heavy(*a)) or found)
     sinks.load_processed_tables(Warehouse(spark, tmp_dir), *feeds, RUN)
     assert set(found) == {"P1", "gone"}
+
+
+def test_summary_totals_have_one_row_per_product_and_channel(spark, feeds):
+    products, sales = feeds
+    later = sales.withColumn("sale_id", F.concat("sale_id", F.lit("b"))).withColumn("sale_date", F.lit("2024-01-05"))
+    totals = cleaning.sales_totals(cleaning.sales_processed(sales.union(later), products, RUN))
+    assert {(r.product_id, r.channel, r.sale_count) for r in totals.collect()} == {("P1", "E-commerce", 2), ("gone", None, 2)}
+    assert totals.count() == 2

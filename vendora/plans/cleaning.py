@@ -158,8 +158,8 @@ def sales_processed(sales: DataFrame, products: DataFrame, run_ts=None,
 
 
 def sales_totals(processed_sales: DataFrame) -> DataFrame:
-    """Sums of the cleaned sales per product, channel and month, from which coarser totals can be added up."""
-    return (processed_sales.groupBy("product_id", "channel", "sale_month")
+    """Sums of the cleaned sales per product and channel, from which coarser totals can be added up."""
+    return (processed_sales.groupBy("product_id", "channel")
             .agg(F.count(F.lit(1)).alias("sale_count"),
                  F.sum(F.col("quantity").cast("bigint")).alias("total_sold"),
                  F.sum("sale_price").cast("decimal(20,2)").alias("price_sum"),
