@@ -82,3 +82,13 @@ def test_job_matches_a_full_computation(spark, sf001):
     found = jobs.incremental_mart_refresh(spark, sf001).collect()
     assert rows(found) == rows(expected)
     assert {r.refreshed for r in found} == {True, False}
+
+
+def test_changes_of_a_refresh_need_one_shuffle_of_the_stored_sales(spark, tmp_dir):
+    costs = cleaning.product_costs(spark.createDataFrame([("P1", "A", "C", "1.00", None, None)], schemas.PRODUCT_FEED))
+    for number, rows in enumerate([FIRST, LATER]):
+        mart.refresh_channel_totals(spark, tmp_dir, landed(spark, rows, number), costs, number)
+    changes = mart._replaced_and_new(spark, f"{tmp_dir}/sales", cleaning.clean_sales(landed(spark, FIRST, 0), costs).schema, 1)
+    assert changes._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r.sale_id, r.sign) for r in changes.collect()) == [
+        ("V2", -1), ("V2", 1), ("V3", -1), ("V3", 1), ("V4", -1), ("V4", 1), ("V6", 1)]

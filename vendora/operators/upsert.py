@@ -46,6 +46,16 @@ def upsert_latest(spark: SparkSession, path: str, incoming: DataFrame, batch: in
     commit_batch(incoming.withColumn(BATCH_COLUMN, F.lit(batch).cast("long")), path, batch)
 
 
+def stored_versions(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame | None:
+    """All rows that ``read_store`` chooses from, with the number of their batch; None if there are none."""
+    wanted = lambda kind: [n for n in committed_batches(spark, path, kind) if before is None or n < before]
+    start = wanted("merged")[-1:]
+    folders = [f"{path}/merged-{n}" for n in start]
+    folders += [f"{path}/batch-{n}" for n in wanted("batch") if not start or n > start[0]]
+    stored = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    return spark.read.schema(stored).parquet(*folders) if folders else None
+
+
 def read_store(spark: SparkSession, path: str, schema: T.StructType, key: str | list[str], version: str,
                before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
     """One row per key: its greatest ``version``, of equal ones the first stored.
@@ -53,14 +63,9 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType, key: str |
     ``before`` leaves out that batch and later ones; ``keys`` restricts the result to the keys in it.
     An empty store gives no rows.
     """
-    wanted = lambda kind: [n for n in committed_batches(spark, path, kind) if before is None or n < before]
-    start = wanted("merged")[-1:]
-    folders = [f"{path}/merged-{n}" for n in start]
-    folders += [f"{path}/batch-{n}" for n in wanted("batch") if not start or n > start[0]]
-    if not folders:
+    rows = stored_versions(spark, path, schema, before)
+    if rows is None:
         return spark.createDataFrame([], schema)
-    stored = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
-    rows = spark.read.schema(stored).parquet(*folders)
     if keys is not None:
         rows = rows.join(keys.select(key), key, "left_semi")
     return latest_by(rows, key, version, prefer_first=BATCH_COLUMN).select(*schema.fieldNames())

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
 from vendora.functions import month_label
 from vendora.operators.joins import lookup_join
-from vendora.operators.upsert import read_store, upsert_latest
+from vendora.operators.upsert import BATCH_COLUMN, read_store, stored_versions, upsert_latest
 from vendora.plans import cleaning, orders, regional, reports
 from vendora.sources.warehouse import Warehouse
 
@@ -81,9 +81,7 @@ def refresh_channel_totals(spark: SparkSession, root: str, landed: DataFrame, co
     """
     sales = cleaning.clean_sales(landed, costs, hot_keys=hot_keys)
     upsert_latest(spark, f"{root}/sales", sales, number)
-    stored = lambda before: read_store(spark, f"{root}/sales", sales.schema, "sale_id", "extracted_at", before, landed.select("sale_id"))
-    versions = stored(number).withColumn("sign", F.lit(-1)).unionByName(stored(number + 1).withColumn("sign", F.lit(1)))
-    changes = versions.groupBy(*_MONTH_CHANNEL).agg(
+    changes = _replaced_and_new(spark, f"{root}/sales", sales.schema, number).groupBy(*_MONTH_CHANNEL).agg(
         F.sum(F.col("sign").cast("bigint")).alias("sale_count"), F.sum(F.col("sign") * F.col("quantity").cast("bigint")).alias("total_units"),
         F.sum(F.when(F.col("sign") > 0, F.col("revenue")).otherwise(-F.col("revenue"))).alias("total_revenue")).checkpoint()
     months = changes.select(F.col("sale_month").alias("month")).distinct()
@@ -94,6 +92,27 @@ def refresh_channel_totals(spark: SparkSession, root: str, landed: DataFrame, co
     upsert_latest(spark, f"{root}/totals", totals.withColumn("refresh", F.lit(number).cast("bigint")), number)
 
 
+def _replaced_and_new(spark: SparkSession, path: str, schema: T.StructType, number: int) -> DataFrame:
+    """Of every sale in batch ``number`` of the store: its version before (sign -1), if any, and after that batch (sign 1).
+
+    One shuffle of the columns that the totals need; a first batch needs none.
+    """
+    columns = ["sale_id", "extracted_at", "sale_month", "channel", "quantity", "revenue"]
+    incoming = spark.read.schema(schema).parquet(f"{path}/batch-{number}").select(*columns, F.lit(number).cast("bigint").alias(BATCH_COLUMN))
+    earlier = stored_versions(spark, path, schema, before=number)
+    if earlier is None:
+        return incoming.withColumn("sign", F.lit(1))
+    sale = Window.partitionBy("sale_id")
+    landed_now = F.col(BATCH_COLUMN) == number
+    newest = [F.col("extracted_at").desc_nulls_last(), F.col(BATCH_COLUMN)]
+    ranked = (earlier.select(*columns, BATCH_COLUMN).unionByName(incoming).repartition("sale_id")
+              .withColumn("after", F.row_number().over(sale.orderBy(*newest)) == 1)
+              .withColumn("before", ~landed_now & (F.row_number().over(sale.orderBy(landed_now, *newest)) == 1))
+              .withColumn("landed", F.max(landed_now).over(sale)))
+    signs = F.array_compact(F.array(F.when(F.col("before"), -1), F.when(F.col("after"), 1)))
+    return ranked.where("landed AND (before OR after)").withColumn("sign", F.explode(signs))
+
+
 def channel_totals(spark: SparkSession, root: str, number: int) -> DataFrame:
     """The stored totals per month and channel after refresh ``number``, and whether it touched their month.
 
