@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from vendora import schemas
-from vendora.plans import baskets, jobs, mart, monitoring, orders, reports
+from vendora.plans import baskets, checks, jobs, mart, monitoring, orders, reports
 from vendora.sources.feeds import FeedFolder
 from vendora.sources.warehouse import Warehouse
 
@@ -92,3 +92,11 @@ def test_job_matches_reference_sql(spark, sf001, job, sql):
         expected = db.execute(sql).fetchall()
     rows = lambda found: sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in found), key=str)
     assert rows(job(spark, sf001).collect()) == rows(expected)
+
+
+def test_sale_codes_are_counted_after_they_are_dealt_to_tasks(spark):
+    first, second = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    rows = [("V1", first), ("V1", first), ("V1", second), ("V2", first), ("V3", first), ("V3", first)]
+    repeats = checks.check_primary_key_sales(spark.createDataFrame(rows, "sale_id string, extracted_at timestamp"), rows_per_task=2)
+    assert "Aggregate" not in repeats._jdf.queryExecution().executedPlan().toString().split("Exchange")[1]
+    assert sorted(map(tuple, repeats.collect())) == [("V1", 3, 2, 1), ("V3", 2, 1, 1)]

@@ -15,6 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 
+def tasks_for(rows: int, rows_per_task: int) -> int:
+    """Number of partitions in which a table of ``rows`` rows has about ``rows_per_task`` in each."""
+    return max(1, -(-rows // rows_per_task))
+
+
 def heavy_keys(df: DataFrame, key: str, min_share: float = 0.01) -> list:
     """Keys of ``df`` that occur in at least ``min_share`` of its rows (NULL excluded).
 

@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame, functions as F
 
 from vendora.functions import is_blank, parse_whole, wide_decimal
+from vendora.operators.joins import tasks_for
 from vendora.operators.quality import (dangling_references, duplicate_keys, longer_than, null_profile,
                                        rule_counts)
 from vendora.plans.cleaning import latest_sales
@@ -46,9 +47,15 @@ def report_repeated_products(products: DataFrame) -> int:
     return int(row.keys)
 
 
-def check_primary_key_sales(sales: DataFrame) -> DataFrame:
-    """Sale codes occurring more than once, split into distinct versions and exact copies."""
-    dup = duplicate_keys(sales, ["sale_id"], F.count_distinct("extracted_at").alias("versions"))
+def check_primary_key_sales(sales: DataFrame, rows_per_task: int = 250_000) -> DataFrame:
+    """Sale codes occurring more than once, split into distinct versions and exact copies.
+
+    Most codes occur once, so counting them before the shuffle would keep nearly every row of an
+    input split in memory.  The rows are dealt by code first, about ``rows_per_task`` to a task.
+    """
+    landed = sales.select("sale_id", "extracted_at")
+    dealt = landed.repartition(tasks_for(landed.count(), rows_per_task), "sale_id")
+    dup = duplicate_keys(dealt, ["sale_id"], F.count_distinct("extracted_at").alias("versions"))
     return dup.select("sale_id", "row_count", "versions", (F.col("row_count") - F.col("versions")).alias("copies"))
 
 
