@@ -117,3 +117,10 @@ def test_running_totals_over_several_ranges(spark):
     random.shuffle(numbers)
     found = running_totals(spark.createDataFrame([(n,) for n in numbers], "n long").repartition(7), "n", [F.desc("n")]).collect()
     assert sorted((r.position, r.n, r.before) for r in found) == [(i + 1, 499 - i, sum(range(499 - i + 1, 500))) for i in range(499)]
+
+
+def test_products_bought_together_in_many_tasks(spark):
+    lines = spark.createDataFrame([(order, f"P{name}") for order in range(20) for name in range(order % 5 + 1)], "order_id long, product_id string")
+    placed = lines.select("order_id").distinct()
+    found = baskets.products_bought_together(lines, placed, lines_per_task=7, pairs_per_task=11)
+    assert sorted(found.collect()) == sorted(baskets.products_bought_together(lines, placed).collect())

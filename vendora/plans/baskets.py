@@ -5,28 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from vendora.operators.aggregates import top_k_per_group
+from vendora.operators.joins import tasks_for
 
 
 def products_bought_together(order_details: DataFrame, shop_orders: DataFrame, k: int = 5,
-                             slice_size: int = 1000) -> DataFrame:
+                             slice_size: int = 1000, lines_per_task: int = 250_000, pairs_per_task: int = 1_000_000) -> DataFrame:
     """For each product, the ``k`` others found in most orders with it (ties: smaller product code).
 
     An order holds a product once, however many lines name it; lines of unknown orders are left
     out.  Each unordered pair is counted once and combined map-side, so a product that is in many
     orders adds one row per companion and task to the shuffle.  The products of an order with more
     than ``slice_size`` of them are dealt into slices, each paired with the whole order by another
-    task.
+    task.  The number of tasks follows from the lines and pairs there are, so the memory that one
+    needs does not grow with the tables.
     """
     placed = shop_orders.select("order_id").where(F.col("order_id").isNotNull())
     lines = (order_details.select("order_id", "product_id").where(F.col("product_id").isNotNull())
+             .repartition(tasks_for(order_details.count(), lines_per_task), "order_id", "product_id")
              .join(placed, "order_id", "left_semi").distinct().checkpoint())
-    large = (lines.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / slice_size).cast("int").alias("slices"))
-             .where(F.col("slices") > 1))
+    sizes = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    tasks = tasks_for(sizes.agg(F.coalesce(F.sum(F.col("n") * F.col("n")), F.lit(0))).first()[0], pairs_per_task)
+    large = sizes.select("order_id", F.ceil(F.col("n") / slice_size).cast("int").alias("slices")).where(F.col("slices") > 1)
     sliced = lines.join(large, "order_id", "left").withColumn("slices", F.coalesce("slices", F.lit(1)))
     left = sliced.select("order_id", "product_id", F.pmod(F.xxhash64("product_id"), "slices").cast("int").alias("slice"))
     right = sliced.select("order_id", F.col("product_id").alias("companion_id"),
                           F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
-    pairs = (left.join(right, ["order_id", "slice"]).where(F.col("product_id") < F.col("companion_id"))
+    pairs = (left.repartition(tasks, "order_id", "slice").join(right.repartition(tasks, "order_id", "slice"), ["order_id", "slice"]).where(F.col("product_id") < F.col("companion_id"))
              .groupBy("product_id", "companion_id").agg(F.count(F.lit(1)).alias("order_count")))
     both = pairs.union(pairs.select("companion_id", "product_id", "order_count"))
     best = top_k_per_group(both, "product_id", "order_count", "companion_id", k)
