@@ -158,6 +158,12 @@ def test_partitioned_export_prunes_by_month(spark, tmp_dir):
     assert spark.read.parquet(out).count() == 3
 
 
+def test_exported_months_are_compressed_with_zstd(spark, tmp_dir):
+    products, sales = _feed(spark)
+    sinks.export_sales_partitioned(cleaning.sales_processed(sales, products, RUN), f"{tmp_dir}/by_month")
+    assert {"".join(f.suffixes) for f in _files(f"{tmp_dir}/by_month")} == {".zstd.parquet"}
+
+
 def test_jdbc_roundtrip_on_embedded_database(spark, tmp_dir):
     products, sales = _feed(spark)
     sp = cleaning.sales_processed(sales, products, RUN)

@@ -235,7 +235,7 @@ def export_sales_partitioned(processed_sales: DataFrame, out_path: str) -> DataF
     cols = [c for c in processed_sales.columns if c != "processed_at"]
     (processed_sales.select(*cols)
         .hint("rebalance", "sale_month")
-        .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("sale_month").parquet(out_path))
+        .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("sale_month").parquet(out_path, compression="zstd"))
     schema = T.StructType([f for f in processed_sales.select(*cols).schema.fields])
     spark = processed_sales.sparkSession
     return spark.read.schema(schema).parquet(out_path).select(*cols)
