@@ -65,3 +65,13 @@ def test_lookup_join_matches_plain_join(spark):
         want = sorted(facts.join(dim, "k", how).select("id", "k", "v").collect())
         got = sorted(lookup_join(facts, dim, "k", hot, how).select("id", "k", "v").collect())
         assert got == want
+
+
+def test_columns_of_hot_keys_are_added_after_the_shuffle(spark):
+    from vendora.operators.joins import lookup_join
+    facts = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n int")
+    dim = spark.createDataFrame([("a", "A"), ("b", "B")], "k string, v string")
+    joined = lookup_join(facts, dim, "k", ["a"])
+    assert sorted(map(tuple, joined.collect())) == [("a", 1, "A"), ("b", 2, "B")]
+    joins = [line for line in joined._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join LeftOuter" in line]
+    assert ["__hot_key" in line for line in joins] == [True, False]

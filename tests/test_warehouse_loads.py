@@ -2,6 +2,7 @@
 
 import datetime as dt
 import logging
+import pathlib
 from decimal import Decimal
 
 import pytest
@@ -73,6 +74,11 @@ def test_value_that_does_not_fit_keeps_the_earlier_rows(spark, tmp_dir):
     assert [r.x for r in warehouse.table("t").collect()] == [Decimal("1.50")]
 
 
+def test_table_files_are_compressed_with_zstd(spark, tmp_dir):
+    folder = Warehouse(spark, tmp_dir).stage("t", spark.range(3), [("id", "BIGINT")])
+    assert {"".join(f.suffixes) for f in pathlib.Path(folder).glob("*.parquet")} == {".zstd.parquet"}
+
+
 def test_replace_changes_rows_and_schema(spark, tmp_dir):
     warehouse = Warehouse(spark, tmp_dir)
     warehouse.replace("t", spark.createDataFrame([(1,)], "x int"))

@@ -15,6 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 
+#: Number of keys over which the rows of hot keys are spread: many for each task of a shuffle.
+SPREAD_KEYS = 100_000
+
+
 def tasks_for(rows: int, rows_per_task: int) -> int:
     """Number of partitions in which a table of ``rows`` rows has about ``rows_per_task`` in each."""
     return max(1, -(-rows // rows_per_task))
@@ -65,10 +69,11 @@ def lookup_join(facts: DataFrame, dim: DataFrame, key: str, hot_keys: list | Non
     cold_dim = (dim.where(~F.col(key).isin(hot))
                 .select(F.col(key).alias("__cold_key"), *[F.col(c).alias(f"__c_{c}") for c in dim_cols]))
     # A leading NUL byte keeps the spread keys apart from every real key.
-    spread = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in facts.columns]).cast("string"))
+    spread = F.concat(F.lit("\u0000"), F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(SPREAD_KEYS)).cast("string"))
     staged = facts.withColumn("__join_key", F.when(in_hot, spread).otherwise(F.col(key)))
-    joined = (staged.join(hot_dim, F.col(key) == F.col("__hot_key"), "left")
-              .join(cold_dim, F.col("__join_key") == F.col("__cold_key"), "left"))
+    # The broadcast join comes last, so its columns are not shuffled.
+    joined = (staged.join(cold_dim, F.col("__join_key") == F.col("__cold_key"), "left")
+              .join(hot_dim, F.col(key) == F.col("__hot_key"), "left"))
     if how == "inner":
         joined = joined.where(F.col("__hot_key").isNotNull() | F.col("__cold_key").isNotNull())
     return joined.select(*facts.columns, *[F.when(in_hot, F.col(f"__h_{c}")).otherwise(F.col(f"__c_{c}")).alias(c)

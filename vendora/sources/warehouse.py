@@ -56,7 +56,7 @@ class Warehouse:
         Columns are bound by name and cast to the declared types.
         """
         folder = f"{self.location(name)}/load-{uuid.uuid4().hex}"
-        df.select(*[F.col(c).cast(t).alias(c) for c, t in ddl]).write.parquet(folder)
+        df.select(*[F.col(c).cast(t).alias(c) for c, t in ddl]).write.parquet(folder, compression="zstd")
         return folder
 
     def staged(self, folder: str, ddl: list[tuple[str, str]]) -> DataFrame:
