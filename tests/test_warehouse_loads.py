@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from vendora import schemas
-from vendora.operators.quality import multiset_difference
+from vendora.operators.quality import multiset_difference, row_digest, row_hash
 from vendora.plans import cleaning, sinks
 from vendora.sources.feeds import MissingInputError
 from vendora.sources.warehouse import Warehouse
@@ -148,6 +148,13 @@ def test_row_difference_counts_copies_and_places_of_nulls(spark, buckets):
     assert difference(frame(("x", "y")), frame()) == (1, 0, 1, 0)
 
 
+def test_row_digest_needs_no_decimals_and_tells_rows_apart(spark):
+    digest = lambda *rows: spark.createDataFrame(list(rows), "a string, b string").agg(*row_digest(row_hash(["a", "b"])))
+    assert digest(("x", None)).dtypes == [("n", "bigint"), ("x", "bigint"), ("y", "bigint")]
+    found = [digest(*rows).first() for rows in ([("x", None)], [(None, "x")], [("x", None)] * 3, [("x", "y"), ("z", "z")], [("x", "z"), ("z", "y")])]
+    assert len(set(found)) == 5 and digest(("z", "z"), ("x", "y")).first() == found[3]
+
+
 def test_day_is_loaded_again_when_more_rows_land(spark, tmp_dir, feeds):
     products, sales = feeds
     sinks.incremental_daily_load(spark, products, sales.where("sale_id = 'V1'"), tmp_dir, RUN)

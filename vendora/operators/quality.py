@@ -87,12 +87,18 @@ class RowDifference(NamedTuple):
     extra_rows: int
 
 
-def row_digest(columns: list[str]) -> list[Column]:
-    """Aggregates that tell row multisets apart: the number of rows and two sums of row hashes."""
-    # Hashes skip NULLs, so the places of the NULLs are hashed too.
-    values = [*columns, *[F.col(c).isNull() for c in columns]]
-    wide = lambda h: F.sum(h.cast("decimal(20,0)"))
-    return [F.count(F.lit(1)).alias("n"), wide(F.xxhash64(*values)).alias("x"), wide(F.xxhash64(F.lit(1), *values)).alias("y")]
+def row_hash(columns: list[str]) -> Column:
+    """64-bit hash of a row.  Hashes skip NULLs, so the places of the NULLs are hashed too."""
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+
+
+def row_digest(hashed: Column) -> list[Column]:
+    """Aggregates of ``row_hash`` that tell row multisets apart: the number of rows and a sum for each half of the hash.
+
+    The halves are signed 32-bit numbers, so their sums fit a BIGINT for two billion copies of one row.
+    """
+    low = F.shiftright(F.shiftleft(hashed, 32), 32)
+    return [F.count(F.lit(1)).alias("n"), F.sum(F.shiftright(hashed, 32)).alias("x"), F.sum(low).alias("y")]
 
 
 def multiset_difference(source: DataFrame, loaded: DataFrame, columns: list[str], buckets: int = 4096) -> RowDifference:
@@ -102,11 +108,10 @@ def multiset_difference(source: DataFrame, loaded: DataFrame, columns: list[str]
     so equal tables are read once and hardly shuffled.  Only the rows of buckets that differ are
     then grouped by all columns.  Both sides must give the same rows when read twice.
     """
-    values = [*columns, *[F.col(c).isNull() for c in columns]]
-    bucket = F.pmod(F.xxhash64(*values), F.lit(buckets)).cast("int")
+    bucket = F.pmod(row_hash(columns), F.lit(buckets)).cast("int")
 
     def digest(df: DataFrame, side: str) -> DataFrame:
-        return df.groupBy(bucket.alias("bucket")).agg(*row_digest(columns)).withColumn("side", F.lit(side))
+        return df.groupBy(bucket.alias("bucket")).agg(*row_digest(row_hash(columns))).withColumn("side", F.lit(side))
 
     sums = {"source": {}, "loaded": {}}
     for r in digest(source, "source").unionByName(digest(loaded, "loaded")).collect():  # at most two rows a bucket

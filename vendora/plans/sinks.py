@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, ty
 from vendora import schemas
 from vendora.operators.dedupe import latest_by
 from vendora.operators.joins import heavy_keys
-from vendora.operators.quality import multiset_difference, row_digest
+from vendora.operators.quality import multiset_difference, row_digest, row_hash
 from vendora.operators.upsert import read_store, upsert_latest
 from vendora.plans import checks, cleaning, regional, reports
 from vendora.sources import csv_stage
@@ -88,7 +88,8 @@ def _stage_observed(warehouse: Warehouse, name: str, source: DataFrame, more=())
     ddl = [*schemas.WAREHOUSE_TABLES[name], *more]
     seen = Observation()
     typed = source.select(*[F.col(c).cast(t).alias(c) for c, t in ddl])
-    return warehouse.stage(name, typed.observe(seen, *row_digest(compared_columns(name))), ddl), seen
+    hashed = typed.withColumn("_row_hash", row_hash(compared_columns(name)))
+    return warehouse.stage(name, hashed.observe(seen, *row_digest(F.col("_row_hash"))), ddl), seen
 
 
 def load_processed_tables(warehouse: Warehouse, products: DataFrame, sales: DataFrame, run_ts, hot_keys=None,
@@ -140,7 +141,7 @@ def reconcile(loaded: dict[str, DataFrame], sources: dict[str, DataFrame], fail:
     rows = []
     for name, source in sources.items():
         digest = (digests or {}).get(name)
-        if digest and loaded[name].agg(*row_digest(compared_columns(name))).first().asDict() == digest:
+        if digest and loaded[name].agg(*row_digest(row_hash(compared_columns(name)))).first().asDict() == digest:
             rows.append((name, digest["n"], digest["n"], 0, 0))
             continue
         typed = [(c, t) for c, t in schemas.WAREHOUSE_TABLES[name] if c != "processed_at"]
