@@ -161,7 +161,7 @@ def test_partitioned_export_prunes_by_month(spark, tmp_dir):
 def test_exported_months_are_compressed_with_zstd(spark, tmp_dir):
     products, sales = _feed(spark)
     sinks.export_sales_partitioned(cleaning.sales_processed(sales, products, RUN), f"{tmp_dir}/by_month")
-    assert {"".join(f.suffixes) for f in _files(f"{tmp_dir}/by_month")} == {".zstd.parquet"}
+    assert {"".join(f.suffixes) for f in _files(f"{tmp_dir}/by_month")} == {".c000.zstd.parquet"}
 
 
 def test_jdbc_roundtrip_on_embedded_database(spark, tmp_dir):
